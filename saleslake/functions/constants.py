@@ -1,0 +1,12 @@
+"""Put a model's parameters into a plan."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array, sent to the JVM in one call where `F.lit` needs several per element."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")

@@ -1,0 +1,9 @@
+"""Refer to columns whose names come from outside, such as CSV headers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
