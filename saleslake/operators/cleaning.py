@@ -1,4 +1,4 @@
-"""Turn joined source rows or staged text into typed sales.
+"""Turn joined source rows or staged text into the sales that the lake stores.
 
 Each rule applies only if its column exists, and unknown columns pass through. Cleaning divides
 amounts by 100, so rows must go through it exactly once.
@@ -13,8 +13,6 @@ from saleslake.functions import parsing
 from saleslake.functions.money import CENTS, cents_to_units
 from saleslake.schema import REQUIRED_COLUMNS, UNKNOWN_METHOD
 
-Rule = Callable[[Column], Column]
-
 
 def method_label(payment_method: Column) -> Column:
     """The label untouched, or `unknown` if there is none."""
@@ -26,55 +24,60 @@ def reader_flag(flag: Column) -> Column:
     return F.coalesce(F.abs(flag.cast("double")) >= 1, F.lit(False))
 
 
-# How a column is read if it arrives as text.
-_PARSERS: dict[str, Rule] = {
+# For values that have a database's types. The casts widen those to the lake's.
+_TYPED_RULES: dict[str, Callable[[Column], Column]] = {
+    "transaction_id": lambda value: value.cast("bigint"),
+    "sold_at": lambda value: value.try_cast("timestamp_ntz"),
+    "total": cents_to_units,
+    "truck_id": lambda value: value.cast("bigint"),
+    "has_card_reader": reader_flag,
+    "fsa_rating": lambda value: value.cast("int"),
+    "payment_method_id": lambda value: value.cast("bigint"),
+    "payment_method": method_label,
+}
+
+# For values that have been through a CSV file.
+_TEXT_RULES: dict[str, Callable[[Column], Column]] = {
     "transaction_id": parsing.parse_whole,
     "sold_at": parsing.parse_time,
-    "total": lambda text: parsing.parse_number(text, CENTS),
+    "total": lambda text: cents_to_units(parsing.parse_number(text, CENTS)),
     "truck_id": parsing.parse_whole,
     "truck_name": parsing.without_null_tokens,
     "has_card_reader": parsing.parse_flag,
     "fsa_rating": lambda text: parsing.parse_whole(text, "int"),
     "payment_method_id": parsing.parse_whole,
-    "payment_method": parsing.without_null_tokens,
+    "payment_method": lambda text: method_label(parsing.without_null_tokens(text)),
 }
 
-# How a typed value becomes the one that the lake stores.
-_RULES: dict[str, Rule] = {
-    "transaction_id": lambda value: value.cast("bigint"),
-    "sold_at": lambda value: value.cast("timestamp_ntz"),
-    "total": cents_to_units,
-    "truck_id": lambda value: value.cast("bigint"),
-    "truck_name": lambda value: value.cast("string"),
-    "has_card_reader": reader_flag,
-    "fsa_rating": lambda value: value.cast("int"),
-    "payment_method_id": lambda value: value.cast("bigint"),
-    "payment_method": method_label,
-}
+
+def clean_sales(joined: DataFrame) -> DataFrame:
+    """Convert cents, normalise the flag, fill the method, and drop rows without an id or time."""
+    rules = {name: rule for name, rule in _TYPED_RULES.items() if name in joined.columns}
+    cleaned = joined.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
+    return cleaned.dropna(subset=[name for name in REQUIRED_COLUMNS if name in rules])
 
 
-def clean_sales(raw: DataFrame, absent: Column | None = None) -> DataFrame:
-    """Parse and normalise the known columns, and drop rows that have no id or no time.
+def clean_extracts(extracted: DataFrame, absent: Column | None = None) -> DataFrame:
+    """Like `clean_sales`, for staged text. Null tokens and values that do not parse become null.
 
-    Bad values become null, except that a flag which is not a number fails the job, even on a
-    row that would be dropped. For rows from files of differing layout, `absent` is an array of
-    the columns that a row's file lacks: they stay null and do not get the row dropped.
+    A flag that is not a number fails the job, even on a row that would be dropped. For rows
+    from files of differing layout, `absent` is an array of the columns that a row's file lacks:
+    they stay null and do not get the row dropped.
     """
-    values = _cleaned_values(raw)
-    if absent is not None:
-        values = {
-            name: F.when(~F.array_contains(absent, name), value) for name, value in values.items()
-        }
-    return raw.where(_is_kept(raw, absent)).withColumns(values)
+    values = {}
+    for name in _TEXT_RULES.keys() & extracted.columns:
+        value = _TEXT_RULES[name](F.col(name))
+        values[name] = value if absent is None else F.when(~F.array_contains(absent, name), value)
+    return extracted.where(_is_kept(extracted, absent)).withColumns(values)
 
 
-def dropped_rows(raw: DataFrame) -> DataFrame:
-    """The rows that `clean_sales` drops, exactly as they came."""
-    return raw.where(~_is_kept(raw, None))
+def dropped_rows(extracted: DataFrame) -> DataFrame:
+    """The rows that `clean_extracts` drops, exactly as they came."""
+    return extracted.where(~_is_kept(extracted, None))
 
 
 def rejected_rows(extracted: DataFrame) -> DataFrame:
-    """The text rows that cleaning would drop or fail on, unchanged, with the first `reason`."""
+    """The rows that `clean_extracts` would drop or fail on, unchanged, with the first `reason`."""
     transaction_id, sold_at = F.col("transaction_id"), F.col("sold_at")
     reason = (
         F.when(parsing.is_missing(transaction_id), "missing_id")
@@ -86,20 +89,13 @@ def rejected_rows(extracted: DataFrame) -> DataFrame:
     return extracted.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _cleaned_values(raw: DataFrame, wanted: tuple[str, ...] = tuple(_RULES)) -> dict[str, Column]:
-    return {
-        name: _RULES[name](_PARSERS[name](F.col(name)) if kind == "string" else F.col(name))
-        for name, kind in raw.dtypes
-        if name in wanted
-    }
-
-
-def _is_kept(raw: DataFrame, absent: Column | None) -> Column:
+def _is_kept(extracted: DataFrame, absent: Column | None) -> Column:
     kept = F.lit(True)
-    for name, value in _cleaned_values(raw, REQUIRED_COLUMNS).items():
-        excused = F.lit(False) if absent is None else F.array_contains(absent, name)
-        kept &= value.isNotNull() | excused
-    if ("has_card_reader", "string") not in raw.dtypes:
+    for name in REQUIRED_COLUMNS:
+        if name in extracted.columns:
+            excused = F.lit(False) if absent is None else F.array_contains(absent, name)
+            kept &= _TEXT_RULES[name](F.col(name)).isNotNull() | excused
+    if "has_card_reader" not in extracted.columns:
         return kept
     # The check sits in the filter, where column pruning cannot remove it.
     flag = F.col("has_card_reader")

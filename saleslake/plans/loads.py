@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import ALL_TIME, TimeRange
@@ -105,6 +106,11 @@ def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     )
 
 
+def loaded_schema(source: Star) -> StructType:
+    """The columns that loads from this source write."""
+    return clean_sales(source.joined()).schema
+
+
 def run_log(lake: Lake) -> DataFrame:
     """One row per finished load: its name, mark and period, and its `LoadCounts`."""
     return _journal(lake).outcomes(_RUN_LOG_SCHEMA)
@@ -131,7 +137,7 @@ def _load(
         journal.begin(run, bounds)
         counts = _run(source, lake, run, bounds)
     if table:
-        register_lake(lake, table)
+        register_lake(lake, table, loaded_schema(source))
     return counts
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from saleslake.functions.parsing import is_bad_flag
 from saleslake.functions.times import time_literal
-from saleslake.operators.cleaning import clean_sales
+from saleslake.operators.cleaning import clean_extracts, clean_sales
 from saleslake.operators.csv_records import all_columns, file_headers, parse_records
 from saleslake.operators.star import Star
 from saleslake.schema import SALES_SCHEMA, UPLOAD_SCHEMA
@@ -76,7 +76,7 @@ def transform_stage(records: DataFrame, output: str) -> TransformReport:
         # Spark may clean a row before the join removes it, so it must not hold a bad flag.
         harmless = parsed.withColumn("has_card_reader", F.when(~is_bad_flag(flag), flag))
         accepted = harmless.join(rejected, "file_name", "left_anti")
-        cleaned = clean_sales(accepted, absent=F.col("absent_columns"))
+        cleaned = clean_extracts(accepted, absent=F.col("absent_columns"))
         written = write_csv(cleaned.drop("malformed", "absent_columns"), output)
     log.info("Cleaned %d rows and rejected %d files", written, found["files"])
     return TransformReport(written, rejected)

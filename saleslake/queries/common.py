@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from saleslake.operators.cleaning import clean_sales
 from saleslake.operators.star import Star
+from saleslake.plans.loads import loaded_schema
 from saleslake.sources.lake import Lake
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.tables import read_table
@@ -32,7 +32,7 @@ def lake_holding(sales: DataFrame) -> Lake:
 
 def read_loaded(lake: Lake, source: Star) -> DataFrame:
     """A lake with the columns that loads from this source write, so no footer scan is needed."""
-    return lake.read(clean_sales(source.joined()).schema)
+    return lake.read(loaded_schema(source))
 
 
 def new_table_name() -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saleslake.audits.storage import high_water_mark
 from saleslake.functions.money import revenue
 from saleslake.operators import dedup
-from saleslake.operators.cleaning import clean_sales
+from saleslake.operators.cleaning import clean_extracts
 from saleslake.operators.csv_records import scan_records
 from saleslake.plans import stages
 from saleslake.plans.merging import merge_batch
@@ -120,7 +120,7 @@ def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_holding(lake_sales(spark, data_dir))
     # A DataFrame keeps the list of files that it was made with, so this one stays "before".
     before = lake.read(SALES_SCHEMA).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_before"))
-    lake.append(clean_sales(read_table(spark, data_dir, "extracted_transaction")))
+    lake.append(clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
     hours = lake.read(SALES_SCHEMA).groupBy(*HOUR_COLUMNS)
     after = hours.agg(F.count("*").alias("rows_after"), revenue())
     rows_before = F.zeroifnull("rows_before")
@@ -163,7 +163,7 @@ FROM loadable WHERE {_AFTER_MARK}
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged text rows as typed sales, without those that lack an id or a time."""
-    return with_doubles(clean_sales(read_table(spark, data_dir, "extracted_transaction")))
+    return with_doubles(clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
 
 
 CLEAN_TRANSACTIONS_SQL = f"""
@@ -186,7 +186,7 @@ def merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lake's sales, merge the cleaned extracts into them, and return the result."""
     table = VersionedTable(spark, Scratch(spark).path("cleaned"))
     table.replace(lake_sales(spark, data_dir))
-    merge_batch(table, clean_sales(read_table(spark, data_dir, "extracted_transaction")))
+    merge_batch(table, clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
     return with_doubles(table.read().select(*SALES_COLUMNS, "origin"))
 
 

@@ -13,18 +13,18 @@ from saleslake.sources.lake import Lake, sold_within
 _LAKE_PROPERTY = "saleslake.root"
 
 
-def register_lake(lake: Lake, table: str) -> None:
+def register_lake(lake: Lake, table: str, written: StructType | None = None) -> None:
     """Create the table if needed, then add the columns and hour folders that it lacks.
 
-    Call it again after a load. A table of that name that belongs to something else is an error.
+    Call it again after a load. Columns are discovered from the footers of all files; for an
+    existing table, passing the schema that was just `written` saves that scan. A table of that
+    name that belongs to something else is an error.
     """
-    spark, root = lake.spark, lake.root.uri.rstrip("/")
-    schema = lake.read().schema
-    if not lake.root.exists():
-        lake.root.make_folder()
+    spark, root = lake.spark, lake.root.storage.makeQualified(lake.root.path).toString()
     if not spark.catalog.tableExists(table):
+        lake.root.make_folder()
         spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
+            f"CREATE TABLE IDENTIFIER(:table) ({lake.read().schema.toDDL()}) USING parquet"
             f" PARTITIONED BY ({', '.join(HOUR_COLUMNS)})"
             f" LOCATION :root TBLPROPERTIES ('{_LAKE_PROPERTY}' = :root)",
             {"table": table, "root": root},
@@ -33,7 +33,7 @@ def register_lake(lake: Lake, table: str) -> None:
         properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
         if dict(properties.collect()).get(_LAKE_PROPERTY) != root:
             raise ValueError(f"Table {table} exists and is not the table of the lake at {root}")
-        known = spark.table(table).columns
+        known, schema = spark.table(table).columns, written or lake.read().schema
         if added := StructType([field for field in schema if field.name not in known]):
             statement = f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toDDL()})"
             spark.sql(statement, {"table": table})

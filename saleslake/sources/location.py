@@ -1,54 +1,49 @@
 """Folder listings and small marker files on any storage that Spark can reach."""
 
-from dataclasses import dataclass
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
-    """A file or folder, named by a path or URI. Rows never travel through this class."""
+    """A file or folder, named by a path or URI. Rows never travel through this class.
 
-    spark: SparkSession
-    uri: str
+    `storage` and `path` are its Hadoop file system and path, configured like the session's reads.
+    """
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+    def __init__(self, spark: SparkSession, uri: str, storage: JavaObject | None = None) -> None:
+        self.spark = spark
+        self.uri = uri
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self.storage = storage or self.path.getFileSystem(
+            spark._jsparkSession.sessionState().newHadoopConf()
+        )
 
-    def resolve(self) -> tuple[JavaObject, JavaObject]:
-        """The Hadoop file system and path, configured as the session's own reads are."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path.getFileSystem(configuration), path
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}", self.storage)
 
     def exists(self) -> bool:
         """Whether anything is stored here. Storage errors are raised."""
-        storage, path = self.resolve()
-        return storage.exists(path)
+        return self.storage.exists(self.path)
 
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
-        storage, path = self.resolve()
-        storage.mkdirs(path)
+        self.storage.mkdirs(self.path)
 
     def children(self) -> list[str]:
         """The names in this folder, without those that Spark treats as hidden.
 
         Only a folder that does not exist counts as empty; any other failure is raised.
         """
-        storage, path = self.resolve()
-        if not storage.exists(path):
+        if not self.exists():
             return []
-        if not storage.getFileStatus(path).isDirectory():
+        if not self.storage.getFileStatus(self.path).isDirectory():
             raise NotADirectoryError(self.uri)
-        names = (status.getPath().getName() for status in storage.listStatus(path))
+        names = (status.getPath().getName() for status in self.storage.listStatus(self.path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         """The content of a small file."""
-        storage, path = self.resolve()
-        stream = storage.open(path)
+        stream = self.storage.open(self.path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -56,13 +51,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
-        storage, path = self.resolve()
         folder, _, name = self.uri.rpartition("/")
-        _, draft = Location(self.spark, f"{folder}/.{name}.draft").resolve()
-        stream = storage.create(draft)
+        draft = Location(self.spark, f"{folder}/.{name}.draft", self.storage)
+        stream = self.storage.create(draft.path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not storage.rename(draft, path):
+        if not self.storage.rename(draft.path, self.path):
             raise OSError(f"Could not create {self.uri}")

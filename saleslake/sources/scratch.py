@@ -29,13 +29,12 @@ class OwnFolder:
     def __init__(self, parent: Location) -> None:
         self.name = f"work-{uuid.uuid4().hex}"
         self.location = parent / self.name
-        self._storage, self._path = self.location.resolve()
-        self._storage.mkdirs(self._path)
+        self.location.make_folder()
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""
-        self._storage.cancelDeleteOnExit(self._path)
-        self._storage.delete(self._path, True)
+        self.location.storage.cancelDeleteOnExit(self.location.path)
+        self.location.storage.delete(self.location.path, True)
 
 
 class Scratch(OwnFolder):
@@ -43,7 +42,7 @@ class Scratch(OwnFolder):
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(shared_folder(spark))
-        self._storage.deleteOnExit(self._path)
+        self.location.storage.deleteOnExit(self.location.path)
 
     def __enter__(self) -> Self:
         return self

@@ -43,12 +43,10 @@ class UpsertTable:
 
         folder = F.col(self._folder_column)
         with Scratch(self._root.spark) as scratch:
-            changes, seen = scratch.materialize_measured(
-                changes, folders=F.array_join(F.collect_set(folder).cast("array<string>"), "/")
-            )
+            changes, seen = scratch.materialize_measured(changes, folders=F.collect_set(folder))
             if not seen["folders"]:
                 return
-            touched = self.read().where(folder.cast("string").isin(seen["folders"].split("/")))
+            touched = self.read().where(folder.isin(seen["folders"]))
             saved = OwnFolder(self._pending)
             merge(touched, changes).to(touched.schema).write.parquet(saved.location.uri, "append")
         self._journal.begin(batch_id, {"saved_as": saved.name})

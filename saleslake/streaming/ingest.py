@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from saleslake.operators.cleaning import clean_sales, dropped_rows
+from saleslake.operators.cleaning import clean_extracts, dropped_rows
 from saleslake.operators.star import Star
 from saleslake.plans.loads import append_new_sales
 from saleslake.sources.lake import Lake
@@ -39,7 +39,7 @@ class ExtractCleaner:
         self._spark = landing.spark
         self._folder = folder
         extracts = landing.stream()
-        self._outputs = {"cleaned": clean_sales(extracts), "quarantine": dropped_rows(extracts)}
+        self._outputs = {"cleaned": clean_extracts(extracts), "quarantine": dropped_rows(extracts)}
 
     def run(self) -> None:
         """Process the batches delivered since the last run."""
