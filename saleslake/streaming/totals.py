@@ -12,6 +12,7 @@ from saleslake.operators.cleaning import method_label
 from saleslake.operators.dedup import id_bounds, without_known_ids
 from saleslake.operators.star import Star
 from saleslake.session import tuned
+from saleslake.sources.journal import new_step_name
 from saleslake.sources.location import Location
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.stored_tables import UpsertTable
@@ -74,7 +75,9 @@ class PeriodRevenue:
         def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return changes.unionByName(stored.join(changes, _PERIOD_KEY, "left_anti"))
 
-        self._table.apply(str(batch_no), updated, overwrite)
+        # A replayed batch is not skipped: overwriting twice is harmless, and Spark saves the
+        # stream's state only if the batch is computed.
+        self._table.apply(f"{batch_no}-{new_step_name()}", updated, overwrite)
 
 
 class TruckTotals:
