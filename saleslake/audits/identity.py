@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.operators.balancing import join_back
 from saleslake.operators.components import component_roots
 from saleslake.sources.scratch import materialize
 
@@ -27,7 +28,8 @@ def attribute_history(sales: DataFrame) -> DataFrame:
             F.max("run").alias("runs"),
         )
         .withColumn("new_runs", F.col("runs") - continues)
-        .select("truck_id", "slice", (F.sum("new_runs").over(timeline) - F.col("runs")).alias("shift"))
+        .withColumn("shift", F.sum("new_runs").over(timeline) - F.col("runs"))
+        .select("truck_id", "slice", "shift")
     )
     # Each piece also reports its start to the version before, whose end that is.
     version, is_own = F.col("shift") + F.col("run"), F.col("role") == 0
@@ -56,7 +58,7 @@ def identity_groups(sales: DataFrame, trucks: DataFrame) -> DataFrame:
     carried = materialize(sales.select(pair).unionByName(trucks.select(pair)).distinct())
     named = carried.where(F.col("truck_name").isNotNull())
     first_holders = named.groupBy("truck_name").agg(F.min("truck_id").alias("first_holder"))
-    roots = component_roots(named.join(first_holders, "truck_name").drop("truck_name"))
+    roots = component_roots(join_back(named, first_holders, ["truck_name"]).drop("truck_name"))
 
     # A name belongs to exactly one group, and is counted at its first holder.
     members = (
@@ -70,7 +72,7 @@ def identity_groups(sales: DataFrame, trucks: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_trucks"), F.sum("names").alias("group_names")
     )
-    return members.join(sizes, "group_id").select("truck_id", *sizes.columns)
+    return join_back(members, sizes, ["group_id"]).select("truck_id", *sizes.columns)
 
 
 def _runs_inside_slices(sales: DataFrame) -> DataFrame:
@@ -79,13 +81,13 @@ def _runs_inside_slices(sales: DataFrame) -> DataFrame:
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     changed = ~F.col("values").eqNullSafe(F.lag("values").over(in_slice))
     return (
-        # Exact copies sort alike and could not be cut apart, so they are counted first.
-        sales.groupBy("truck_id", "sold_at", "transaction_id", *TRACKED)
-        .count()
-        .repartitionByRange("truck_id", *order)
+        # Exact copies sort alike; the split that each came from lets a cut fall between them.
+        sales.select("truck_id", "sold_at", "transaction_id", *TRACKED)
+        .withColumn("split", F.spark_partition_id())
+        .repartitionByRange("truck_id", *order, "split")
         .withColumns({"slice": F.spark_partition_id(), "values": F.struct(*TRACKED)})
         .withColumn("changed", changed)
         .withColumn("run", F.count_if("changed").over(so_far))
         .groupBy("truck_id", "slice", "run", "values")
-        .agg(F.min("sold_at").alias("started_at"), F.sum("count").alias("rows"))
+        .agg(F.min("sold_at").alias("started_at"), F.count("*").alias("rows"))
     )

@@ -7,7 +7,8 @@ inventory or from `Lake.files`.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.object_keys import hour_folder, key_hour
+from saleslake.functions.columns import computed_once
+from saleslake.functions.object_keys import has_hour_folder, key_hour
 from saleslake.functions.times import hour_number, time_text
 
 
@@ -34,7 +35,7 @@ def high_water_mark(objects: DataFrame) -> DataFrame:
 def stray_objects(objects: DataFrame) -> DataFrame:
     """The objects that would break a read or mislead the mark, each with the first `reason`."""
     reason = (
-        F.when(F.col("hour_folder").isNull(), "no_hour_folder")
+        F.when(~has_hour_folder(F.col("object_key")), "no_hour_folder")
         .when(F.col("partition_hour").isNull(), "impossible_hour")
         .when(~F.col("object_key").endswith(".parquet"), "not_parquet")
         .when(F.col("size_bytes") == 0, "empty")
@@ -62,6 +63,4 @@ def missing_hours(objects: DataFrame) -> DataFrame:
 
 
 def _with_hour(objects: DataFrame) -> DataFrame:
-    """Long keys are searched once; the four numbers are then read from the short match."""
-    found = objects.withColumn("hour_folder", hour_folder(F.col("object_key")))
-    return found.withColumn("partition_hour", key_hour(F.col("hour_folder")))
+    return objects.withColumn("partition_hour", computed_once(key_hour(F.col("object_key"))))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.money import cents_to_units, sum_or_zero
+from saleslake.functions.money import cents_to_units
 from saleslake.functions.times import day_of
 from saleslake.operators.cumulative import exact_median
 from saleslake.operators.dedup import sortable_row
 from saleslake.reports.revenue import daily_totals
 from saleslake.sources.scratch import materialize
+from saleslake.sources.tables import write_table
 
 MATCHED = "matched"
 
@@ -48,7 +49,7 @@ def transaction_statuses(uploads: DataFrame, lake_sales: DataFrame) -> DataFrame
 def reconcile(uploads: DataFrame, lake_sales: DataFrame, mismatches_path: str) -> DataFrame:
     """Write the transactions that are not matched, and count all per day and status."""
     statuses = materialize(transaction_statuses(uploads, lake_sales))
-    statuses.where(F.col("status") != MATCHED).write.parquet(mismatches_path, mode="overwrite")
+    write_table(statuses.where(F.col("status") != MATCHED), mismatches_path, "overwrite")
     return statuses.groupBy("sale_date", "status").agg(F.count("*").alias("transactions"))
 
 
@@ -58,27 +59,30 @@ def duplicate_audit(lake_sales: DataFrame) -> DataFrame:
     A transaction's earliest row is its original, and whatever else a day holds is surplus.
     `conflicting_ids` are those whose rows are not all equal, on the day of their original.
     """
-    row = sortable_row(list(dict.fromkeys(["sold_at", "total", *lake_sales.columns])))
-    repeated_ids = lake_sales.groupBy("transaction_id").count().where(F.col("count") > 1)
-    repeats = materialize(lake_sales.join(repeated_ids, "transaction_id", "left_semi"))
+    others = lake_sales.drop("transaction_id", "sold_at", "total").columns
+    row = sortable_row(["sold_at", "total", *others])
     originals = (
-        repeats.groupBy("transaction_id")
+        lake_sales.groupBy("transaction_id")
         .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            day_of("first.sold_at").alias("sale_date"),
-            F.lit(-1).alias("surplus_rows"),
-            (-F.col("first.total")).alias("surplus_revenue"),
-            (F.col("first") != F.col("last")).cast("int").alias("conflicting_ids"),
+        .groupBy(day_of("first.sold_at").alias("sale_date"))
+        .agg(
+            F.count("*").alias("original_rows"),
+            F.sum("first.total").alias("original_revenue"),
+            F.count_if(F.col("first") != F.col("last")).alias("conflicting_ids"),
         )
     )
-    parts = (
+    return (
         daily_totals(lake_sales)
-        .toDF("sale_date", "row_count", "revenue")
-        .unionByName(daily_totals(repeats).toDF("sale_date", "surplus_rows", "surplus_revenue"), True)
-        .unionByName(originals, True)
+        .join(originals, "sale_date", "left")
+        .select(
+            "sale_date",
+            F.col("transactions").alias("row_count"),
+            (F.col("transactions") - F.zeroifnull("original_rows")).alias("surplus_rows"),
+            "revenue",
+            (F.col("revenue") - F.zeroifnull("original_revenue")).alias("surplus_revenue"),
+            F.zeroifnull("conflicting_ids").alias("conflicting_ids"),
+        )
     )
-    figures = ("row_count", "surplus_rows", "revenue", "surplus_revenue", "conflicting_ids")
-    return parts.groupBy("sale_date").agg(*(sum_or_zero(name).alias(name) for name in figures))
 
 
 def unusual_amounts(sales: DataFrame, deviations: int = UNUSUAL_DEVIATIONS) -> DataFrame:
@@ -90,7 +94,7 @@ def unusual_amounts(sales: DataFrame, deviations: int = UNUSUAL_DEVIATIONS) -> D
     priced = sales.where(F.col("total").isNotNull())
     histogram = materialize(priced.groupBy("truck_id", "total").count())
     medians = materialize(exact_median(histogram, ["truck_id"], "total", "median_total"))
-    distance = F.abs(F.col("total") - F.col("median_total"))
+    distance, deviation = F.abs(F.col("total") - F.col("median_total")), F.col("median_deviation")
     distances = (
         histogram.join(medians, "truck_id")
         .groupBy("truck_id", "median_total", distance.alias("distance"))
@@ -98,7 +102,7 @@ def unusual_amounts(sales: DataFrame, deviations: int = UNUSUAL_DEVIATIONS) -> D
     )
     scales = exact_median(distances, ["truck_id", "median_total"], "distance", "median_deviation")
     return (
-        priced.join(materialize(scales.where(F.col("median_deviation") > 0)), "truck_id")
-        .where(distance > deviations * F.col("median_deviation"))
-        .select("transaction_id", "truck_id", "sold_at", "total", "median_total", "median_deviation")
+        priced.join(materialize(scales.where(deviation > 0)), "truck_id")
+        .where(distance > deviations * deviation)
+        .select("transaction_id", "truck_id", "sold_at", "total", "median_total", deviation)
     )

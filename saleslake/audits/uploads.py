@@ -24,9 +24,12 @@ def orphan_keys(source: Star) -> DataFrame:
 
     def unmatched(dimension: str, table: DataFrame) -> DataFrame:
         key = f"{dimension}_id"
-        used = source.uploads.groupBy(key).agg(F.count("*").alias("row_count"), revenue_from_cents())
-        return used.join(table, key, "left_anti").select(
-            F.lit(dimension).alias("dimension"), F.col(key).alias("key_value"), "row_count", "revenue"
+        return (
+            source.uploads.groupBy(key)
+            .agg(F.count("*").alias("row_count"), revenue_from_cents())
+            .join(table, key, "left_anti")
+            .select(F.lit(dimension).alias("dimension"), "*")
+            .withColumnRenamed(key, "key_value")
         )
 
     trucks = unmatched("truck", source.trucks)

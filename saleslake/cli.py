@@ -27,7 +27,7 @@ from saleslake.sources.csv_files import read_csv, read_records
 from saleslake.sources.database import Database
 from saleslake.sources.lake import Lake
 from saleslake.sources.stored_tables import VersionedTable
-from saleslake.sources.tables import read_star
+from saleslake.sources.tables import read_star, write_table
 from saleslake.streaming.activity import TradingSessions, UploadSilences
 from saleslake.streaming.ingest import ExtractCleaner, ingest_uploads
 from saleslake.streaming.landing import Landing
@@ -121,6 +121,10 @@ def _load(job: Job) -> loads.LoadCounts:
     return loads.incremental_load(job.source, job.lake, job.options.table, lookback, job.now)
 
 
+def _merge(job: Job) -> None:
+    merge_batch(VersionedTable(job.spark, job["output"]), clean_extracts(job.rows))
+
+
 def _score_card_payments(job: Job) -> DataFrame:
     past = job.lake.read(period=TimeRange(until=job["since"]))
     return card_choice.fit_card_model(past).score(job.sales)
@@ -130,7 +134,7 @@ def _clean_stream(job: Job) -> None:
     ExtractCleaner(Landing(job.spark, job["input"], EXTRACT_SCHEMA), job["work"]).run()
 
 
-def _updated(stream: PeriodRevenue | TruckTotals | TradingSessions | UploadSilences) -> DataFrame:
+def _latest(stream: PeriodRevenue | TruckTotals | TradingSessions | UploadSilences) -> DataFrame:
     stream.run()
     return stream.read()
 
@@ -149,17 +153,17 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "partition": lambda job: stages.partition_stage(job["input"], job.lake),
     "append": lambda job: job.lake.append(clean_extracts(job.rows)),
     # Upkeep
-    "merge": lambda job: merge_batch(VersionedTable(job.spark, job["output"]), clean_extracts(job.rows)),
+    "merge": _merge,
     "dedup": lambda job: dedup_transactions(job.sales),
     "compact": lambda job: compact_lake(job.lake, job.period),
     "register": lambda job: register_lake(job.lake, job["table"]),
     # Streams
     "ingest": lambda job: ingest_uploads(job.landing, *job.dimensions, job.lake, job["work"]),
     "stream-clean": _clean_stream,
-    "stream-revenue": lambda job: _updated(PeriodRevenue(job.landing, *job.dimensions, job["work"])),
-    "stream-totals": lambda job: _updated(TruckTotals(job.landing, *job.dimensions, job["work"])),
-    "stream-sessions": lambda job: _updated(TradingSessions(job.landing, job["work"])),
-    "stream-silences": lambda job: _updated(UploadSilences(job.landing, job["work"])),
+    "stream-revenue": lambda job: _latest(PeriodRevenue(job.landing, *job.dimensions, job["work"])),
+    "stream-totals": lambda job: _latest(TruckTotals(job.landing, *job.dimensions, job["work"])),
+    "stream-sessions": lambda job: _latest(TradingSessions(job.landing, job["work"])),
+    "stream-silences": lambda job: _latest(UploadSilences(job.landing, job["work"])),
     # Dashboard
     "sql": lambda job: query_period(job.spark, job.table, job.period, job["query"]),
     "dashboard": lambda job: refresh_dashboard(job.spark, job.table),
@@ -230,7 +234,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = SparkSession.getActiveSession() or build_session(f"saleslake {options.command}")
         result = COMMANDS[options.command](Job(spark, options))
         if isinstance(result, DataFrame) and options.output:
-            result.write.parquet(options.output, mode="overwrite")
+            write_table(result, options.output, "overwrite")
         elif isinstance(result, DataFrame):
             result.show(50, truncate=60)
     except Exception:

@@ -10,19 +10,15 @@ from saleslake.schema import HOUR_COLUMNS
 HOUR_FOLDER_PATTERN = r"year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/hour=(\d{1,2})"
 
 
-def hour_folder(key: Column) -> Column:
-    """The `year=/month=/day=/hour=` part of a key; null if it has none."""
-    return F.regexp_substr(key, F.lit(HOUR_FOLDER_PATTERN))
-
-
-def folder_fields(key: Column) -> dict[str, Column]:
-    """The four numbers in a key's hour folder; all null if it has none."""
-    return {
-        name: F.nullif(F.regexp_extract(key, HOUR_FOLDER_PATTERN, group), F.lit("")).cast("int")
-        for group, name in enumerate(HOUR_COLUMNS, start=1)
-    }
+def has_hour_folder(key: Column) -> Column:
+    """Whether a key has a `year=/month=/day=/hour=` part, real or not."""
+    return key.rlike(HOUR_FOLDER_PATTERN)
 
 
 def key_hour(key: Column) -> Column:
     """The start of a key's hour; null without an hour folder or for an impossible one."""
-    return hour_from_parts(**folder_fields(key))
+    fields = {
+        name: F.regexp_extract(key, HOUR_FOLDER_PATTERN, group).try_cast("int")
+        for group, name in enumerate(HOUR_COLUMNS, start=1)
+    }
+    return F.when(has_hour_folder(key), hour_from_parts(**fields))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.constants import double_array
+from saleslake.functions.columns import double_array
 from saleslake.functions.money import amount_per
 from saleslake.reports.revenue import daily_totals
 from saleslake.sources.scratch import materialize
@@ -37,10 +37,11 @@ def forecast_revenue(sales: DataFrame, start: date, days: int = HORIZON_DAYS) ->
         F.min(day).alias("first_seen"),
         (F.datediff(first_day, F.max(day)) - (start - last_seen).days).alias("days_away"),
     )
-    ahead = F.datediff(day, first_day)
-    chances = F.floor(F.datediff(day, "first_seen") / 7) - F.floor(ahead / 7)
+    # How often the forecast day's weekday has come since the truck first traded.
+    chances = F.floor(F.datediff(day, "first_seen") / 7) - F.floor(F.datediff(day, first_day) / 7)
     is_routine = 2 * F.col("appearances")[F.weekday(day)] >= chances
     expected = is_routine & (F.col("days_away") < RETIRED_AFTER_DAYS) & (F.col("level") > 0)
+    forecast = F.when(expected, F.col("level") * weekday_level).otherwise(0.0)
     horizon = F.sequence(first_day, F.date_add(first_day, days - 1))
     return (
         trucks.withColumn("sale_date", F.explode(horizon))
@@ -50,7 +51,7 @@ def forecast_revenue(sales: DataFrame, start: date, days: int = HORIZON_DAYS) ->
             "sale_date",
             F.zeroifnull("revenue").alias("actual_revenue"),
             "baseline_revenue",
-            F.when(expected, F.col("level") * weekday_level).otherwise(0.0).alias("forecast_revenue"),
+            forecast.alias("forecast_revenue"),
         )
     )
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.constants import double_array
+from saleslake.functions.columns import double_array
 from saleslake.sources.scratch import materialize
 
 SEGMENTS = 4
@@ -30,7 +30,7 @@ def trading_segments(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     trucks = materialize(hourly_profiles(sales))
     centres = _refine(trucks, _seed(trucks, segments))
-    return trucks.select("truck_id", "transactions", "peak_hour", _nearest(centres).alias("segment"))
+    return trucks.withColumn("segment", _nearest(centres)).drop("profile")
 
 
 def hourly_profiles(sales: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def hourly_profiles(sales: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
     )
     hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
-    shares = F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("transactions"))
+    counts = F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour]))
+    shares = F.transform(counts, lambda count: count / F.col("transactions"))
     peak_hour = (F.array_position("profile", F.array_max("profile")) - 1).cast("int")
     return trucks.withColumn("profile", shares).withColumn("peak_hour", peak_hour).drop("by_hour")
 

@@ -74,8 +74,9 @@ def card_uplift(
     premium = F.expm1(weighted_gaps / (evidence + _FLEET_EVIDENCE))
 
     has_reader = reader_flag(F.col("has_card_reader"))
-    shortfall = (fleet["card_share"] or 0.0) * (card_sales + cash_sales) - card_sales
-    moved = F.when(has_reader, switch_share * cash_sales).otherwise(F.greatest(shortfall, F.lit(0.0)))
+    reachable = (fleet["card_share"] or 0.0) * (card_sales + cash_sales)
+    shortfall = F.greatest(reachable - card_sales, F.lit(0.0))
+    moved = F.when(has_reader, switch_share * cash_sales).otherwise(shortfall)
     return trucks.join(own, "truck_id", "left").select(
         "truck_id",
         "truck_name",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.constants import double_array
+from saleslake.functions.columns import double_array
 from saleslake.functions.times import day_of
 from saleslake.sources.scratch import Scratch, materialize
 

@@ -1,5 +1,6 @@
 """The low, middle and high amounts around which each payment method's sales cluster."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,18 +30,17 @@ def spend_tiers(sales: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataF
     )
     starts = [_amount_at(place_at(share)(F.col("group_total"))) for share in STARTING_SHARES]
     state = histogram.groupBy("payment_method").agg(F.array(*starts).alias("moved_to"))
+
+    iterate, moving = _iteration(histogram), F.count_if(F.col("centres") != F.col("moved_to"))
     for _ in range(max_iterations):
-        centres = state.select("payment_method", F.col("moved_to").alias("centres"))
-        state, progress = scratch.materialize_measured(
-            _move_centres(histogram, centres), moving=F.count_if(F.col("centres") != F.col("moved_to"))
-        )
-        if not progress["moving"]:
+        state, progress = scratch.materialize_measured(iterate(state), methods_moving=moving)
+        if not progress["methods_moving"]:
             break
 
-    centre = F.element_at("moved_to", F.col("tier")).alias("centre")
     return (
-        _assign(histogram, state)
-        .groupBy("payment_method", "tier", centre)
+        histogram.join(state, "payment_method")
+        .withColumn("tier", _nearest_tier())
+        .groupBy("payment_method", "tier", F.element_at("moved_to", F.col("tier")).alias("centre"))
         .agg(
             F.sum("count").alias("transactions"),
             F.min("total").alias("min_total"),
@@ -49,26 +49,31 @@ def spend_tiers(sales: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataF
     )
 
 
+def _iteration(histogram: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step between states. A state has each method's `centres` and where they `moved_to`."""
+    middles, medians = [], []
+    for tier in _TIERS:
+        count = F.when(F.col("tier") == tier, F.col("count"))
+        below = F.min(F.col("running_total") - count)
+        middles.append(below + place_at(Fraction(1, 2))(F.sum(count)))
+        median = _amount_at(F.element_at("middles", tier))
+        medians.append(F.coalesce(median, F.element_at("centres", tier)))
+    middle_places, moved_to = F.array(middles).alias("middles"), F.array(medians).alias("moved_to")
+    nearest, keys = _nearest_tier(), ["payment_method", "centres"]
+
+    def iterate(state: DataFrame) -> DataFrame:
+        centres = state.selectExpr("payment_method", "moved_to AS centres")
+        assigned = histogram.join(centres, "payment_method").withColumn("tier", nearest)
+        places = assigned.groupBy(keys).agg(middle_places)
+        return histogram.join(places, "payment_method").groupBy(keys).agg(moved_to)
+
+    return iterate
+
+
 def _amount_at(place: Column) -> Column:
     return F.min(F.when(F.col("running_total") >= place, F.col("total")))
 
 
-def _assign(histogram: DataFrame, centres: DataFrame) -> DataFrame:
+def _nearest_tier() -> Column:
     distances = F.array(*(F.abs(F.col("total") - F.element_at("centres", tier)) for tier in _TIERS))
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    return histogram.join(centres, "payment_method").withColumn("tier", nearest)
-
-
-def _move_centres(histogram: DataFrame, centres: DataFrame) -> DataFrame:
-    def middle_place(tier: int) -> Column:
-        count = F.when(F.col("tier") == tier, F.col("count"))
-        return F.min(F.col("running_total") - count) + place_at(Fraction(1, 2))(F.sum(count))
-
-    keys = ["payment_method", "centres"]
-    middles = F.array(*map(middle_place, _TIERS)).alias("middles")
-    places = _assign(histogram, centres).groupBy(keys).agg(middles)
-    moved = [
-        F.coalesce(_amount_at(F.element_at("middles", tier)), F.element_at("centres", tier))
-        for tier in _TIERS
-    ]
-    return histogram.join(places, "payment_method").groupBy(keys).agg(F.array(*moved).alias("moved_to"))
+    return F.array_position(distances, F.array_min(distances)).cast("int")

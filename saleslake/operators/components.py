@@ -8,6 +8,7 @@ links, so the neighbours of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.operators.balancing import join_back
 from saleslake.sources.scratch import Scratch
 
 
@@ -32,7 +33,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    moved = links.join(onward, "lower", "left")
+    moved = join_back(links, onward, ["lower"], "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
@@ -40,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of those."""
     is_lowest = F.col("lower") == F.col("lowest")
     node = F.when(is_lowest, F.col("node")).otherwise(F.col("lower"))
-    relinked = links.join(_lowest_neighbours(links), "node")
+    relinked = join_back(links, _lowest_neighbours(links), ["node"])
     return relinked.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

@@ -9,9 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.functions.columns import computed_once
 from saleslake.functions.csv_fields import raw_fields, unquoted
 from saleslake.functions.parsing import without_null_tokens
 from saleslake.schema import SALES_COLUMNS
+from saleslake.sources.scratch import materialize
 
 # More different header names than this mean that the files have no real headers.
 MAX_COLUMNS = 1000
@@ -52,39 +54,35 @@ def parse_records(records: DataFrame, headers: DataFrame, columns: Mapping[str,
     `columns` maps header names to column names; of repeated names the first counts. Null tokens,
     missing trailing fields and the file's `absent_columns` are null. A record with broken
     quoting or more fields than its header is `malformed` and has no values.
+
+    Pass `headers` as a written table. Spark then knows its size, and broadcasts it if it is
+    small or else splits the records of a very large file.
     """
     header, fields = F.col("header"), F.col("fields")
     wanted = F.lit(list(columns))
+    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int"))
     layouts = headers.select(
         "file_name",
         "header_no",
         F.size(header).alias("width"),
-        F.transform(wanted, lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        places.alias("places"),
         F.array_except(wanted, header).alias("absent_columns"),
     )
     split = (
         records.where(F.col("record_text") != "")
         .join(layouts, "file_name")
         .where(F.col("record_no") > F.col("header_no"))
-        .withColumn("fields", raw_fields(F.col("record_text")))
+        .withColumn("fields", computed_once(raw_fields(F.col("record_text"))))
         .withColumn("malformed", fields.isNull() | (F.size(fields) > F.col("width")))
     )
-    picked = split.withColumns(
-        {
-            f"_field_{index}": F.when(
-                ~F.col("malformed"), unquoted(F.get(fields, F.col("places")[index] - 1))
-            )
-            for index in range(len(columns))
-        }
-    )
-    values = [
-        without_null_tokens(F.col(f"_field_{index}")).alias(name)
-        for index, name in enumerate(columns.values())
-    ]
-    return picked.select("file_name", "record_no", *values, "malformed", "absent_columns")
+    picked = F.transform("places", lambda place: F.get(fields, place - 1))
+    values = F.transform(F.transform(picked, unquoted), without_null_tokens)
+    parsed = split.withColumn("values", computed_once(F.when(~F.col("malformed"), values)))
+    named = [F.get("values", index).alias(name) for index, name in enumerate(columns.values())]
+    return parsed.select("file_name", "record_no", *named, "malformed", "absent_columns")
 
 
 def scan_records(records: DataFrame, names: tuple[str, ...] = SALES_COLUMNS) -> DataFrame:
     """The named columns of all files as one table of text, with a `malformed` flag."""
-    parsed = parse_records(records, file_headers(records), {name: name for name in names})
-    return parsed.drop("absent_columns")
+    headers = materialize(file_headers(records))
+    return parse_records(records, headers, {name: name for name in names}).drop("absent_columns")

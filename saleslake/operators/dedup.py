@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.names import column
+from saleslake.functions.columns import column
 
 
 def sortable_row(columns: Sequence[str]) -> Column:

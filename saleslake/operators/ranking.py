@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.operators.balancing import join_back
 from saleslake.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition above these bits and the row within them.
@@ -35,4 +36,4 @@ def with_position(
 
     before = ranked.groupBy(*within).agg((F.min("position") - 1).alias("_before"))
     in_group = (F.col("position") - F.col("_before")).alias("position")
-    return ranked.join(before, list(within)).select(*rows.columns, in_group)
+    return join_back(ranked, before, within).select(*rows.columns, in_group)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.names import column
+from saleslake.functions.columns import column
 from saleslake.operators.dedup import first_per_key
 from saleslake.schema import REQUIRED_COLUMNS, SALES_COLUMNS
 

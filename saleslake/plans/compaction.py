@@ -5,22 +5,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.names import column
+from saleslake.functions.columns import column
 from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.schema import HOUR_COLUMNS
 from saleslake.sources.journal import Journal
 from saleslake.sources.lake import Lake
 from saleslake.sources.partitioned import grouped_by_folder, replace_folders
-from saleslake.sources.scratch import OwnFolder
+from saleslake.sources.scratch import OwnFolder, Scratch
+from saleslake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 2**20
 
-
-def compact_lake(
-    lake: Lake, period: TimeRange = ALL_TIME, target_file_bytes: int = TARGET_FILE_BYTES
-) -> int:
+def compact_lake(lake: Lake, period: TimeRange = ALL_TIME) -> int:
     """Merge the small files of each hour that the period touches, and drop exact copies.
 
     Rows that only share an id all stay. An hour with nothing to gain keeps its files. The rows
@@ -32,24 +29,31 @@ def compact_lake(
         return 0
     rows = lake.read().where(period.touches_folder())
     saved, distinct_rows = _save_distinct(lake, rows)
+    with Scratch(lake.spark) as scratch:
+        hours = scratch.materialize(_hours_to_rewrite(lake.files(), distinct_rows))
+        # A large hour is dealt out by row hash, so each of its files has a writer of its own.
+        values = [column(name) for name in rows.columns]
+        file_no = F.pmod(F.xxhash64(*values), F.col("_files"))
+        dealt = distinct_rows.join(hours, list(HOUR_COLUMNS)).repartition(*HOUR_COLUMNS, file_no)
+        written = replace_folders(dealt.select(values), lake.root.uri, HOUR_COLUMNS)
+    _finish(lake, saved)
+    log.info("Compaction rewrote %d rows of %s", written, lake.root.uri)
+    return written
+
+
+def _hours_to_rewrite(files: DataFrame, distinct_rows: DataFrame) -> DataFrame:
+    """The hours with copies or too many files, and the number of `_files` that each should get.
 
-    files = lake.files().where(period.touches_folder())
-    files_needed = F.ceil(F.sum("size_bytes") / target_file_bytes)
+    A file should hold what one task reads, which is `spark.sql.files.maxPartitionBytes`.
+    """
+    file_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files_needed = F.ceil(F.sum("size_bytes") / file_bytes)
     sizes = files.groupBy(*HOUR_COLUMNS).agg(
         F.least(F.count("*"), files_needed).alias("_files"),
         (F.count("*") > files_needed).alias("_fragmented"),
     )
     copied = distinct_rows.groupBy(*HOUR_COLUMNS).agg((F.max("_copies") > 1).alias("_copied"))
-    hours = sizes.join(copied, list(HOUR_COLUMNS)).where("_fragmented OR _copied")
-
-    # A large hour is dealt out by row hash, so each of its files has a writer of its own.
-    values = [column(name) for name in rows.columns]
-    file_no = F.pmod(F.xxhash64(*values), F.col("_files"))
-    rewritten = distinct_rows.join(hours, list(HOUR_COLUMNS)).repartition(*HOUR_COLUMNS, file_no)
-    written = replace_folders(rewritten.select(values), lake.root.uri, HOUR_COLUMNS)
-    _finish(lake, saved)
-    log.info("Compaction rewrote %d rows of %s", written, lake.root.uri)
-    return written
+    return sizes.join(copied, list(HOUR_COLUMNS)).where("_fragmented OR _copied")
 
 
 def _restore_interrupted(lake: Lake) -> None:
@@ -73,9 +77,9 @@ def _restore_interrupted(lake: Lake) -> None:
 def _save_distinct(lake: Lake, rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
     saved = OwnFolder(lake.root / "_compactions")
     counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    counted.write.parquet(saved.location.uri, mode="append")
+    saved_rows = write_table(counted, saved.location.uri, "append")
     _journal(lake).begin(saved.name, {})
-    return saved, lake.spark.read.schema(counted.schema).parquet(saved.location.uri)
+    return saved, saved_rows
 
 
 def _finish(lake: Lake, saved: OwnFolder) -> None:

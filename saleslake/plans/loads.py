@@ -149,8 +149,8 @@ def _run(source: Star, lake: Lake, run: str, bounds: dict) -> LoadCounts:
 
 
 def _period(bounds: dict) -> TimeRange:
-    since, until = bounds["since"], bounds["until"]
-    return TimeRange(since and datetime.fromisoformat(since), until and datetime.fromisoformat(until))
+    texts = bounds["since"], bounds["until"]
+    return TimeRange(*(text and datetime.fromisoformat(text) for text in texts))
 
 
 def _journal(lake: Lake) -> Journal:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from saleslake.functions.parsing import is_bad_flag
 from saleslake.functions.times import time_literal
+from saleslake.operators.balancing import spread
 from saleslake.operators.cleaning import clean_extracts, clean_sales
 from saleslake.operators.csv_records import all_columns, file_headers, parse_records
 from saleslake.operators.star import Star
@@ -52,8 +53,9 @@ def sales_after(source: Star, mark: datetime | None) -> DataFrame:
 
 def extract_stage(source: Star, mark: datetime | None, output: str) -> int:
     """Replace the CSV at `output` with the sales after the mark, if there are any."""
-    rows = sales_after(source, mark)
-    written = 0 if rows.isEmpty() else write_csv(rows, output)
+    written = 0
+    if not sales_after(source, mark).isEmpty():
+        written = write_csv(sales_after(source.with_uploads(spread(source.uploads)), mark), output)
     log.info("Extracted %d rows after the mark %s", written, mark)
     return written
 
@@ -67,7 +69,7 @@ def transform_stage(records: DataFrame, output: str) -> TransformReport:
     spark = records.sparkSession
     with Scratch(spark) as scratch:
         headers = scratch.materialize(file_headers(records))
-        parsed = parse_records(records, headers, all_columns(headers))
+        parsed = parse_records(spread(records), headers, all_columns(headers))
         flag = F.col("has_card_reader")
         faults = parsed.where(F.col("malformed") | is_bad_flag(flag))
         rejected, found = Scratch(spark).materialize_measured(

@@ -174,7 +174,8 @@ def upload_delay_by_truck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPLOAD_DELAY_BY_TRUCK_SQL = """
 WITH delays AS (
-    SELECT truck_id, floor((epoch_us(uploaded_at) - epoch_us(sold_at)) / 1e6)::BIGINT AS delay
+    SELECT truck_id, epoch_us(uploaded_at) - epoch_us(sold_at) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INT AS delay
     FROM fact_transaction WHERE truck_id IS NOT NULL AND sold_at IS NOT NULL)
 SELECT truck_id, count(*) AS row_count,
        list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_seconds,

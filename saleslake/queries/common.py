@@ -8,14 +8,15 @@ from pyspark.sql.types import DecimalType
 
 from saleslake.operators.star import Star
 from saleslake.plans.loads import loaded_schema
+from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.lake import Lake
 from saleslake.sources.scratch import Scratch
-from saleslake.sources.tables import read_table
+from saleslake.sources.tables import read_table, write_table
 
 
 def lake_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales that earlier loads left, repeats included."""
-    return read_table(spark, data_dir, "lake_transaction")
+    return read_table(spark, data_dir, "lake_transaction", SALES_SCHEMA)
 
 
 def empty_lake(spark: SparkSession) -> Lake:
@@ -42,10 +43,7 @@ def new_table_name() -> str:
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as a table, replacing any earlier one at that place, and read them back."""
-    spark = rows.sparkSession
-    path = Scratch(spark).path(name)
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, Scratch(rows.sparkSession).path(name), "overwrite")
 
 
 def with_doubles(result: DataFrame) -> DataFrame:

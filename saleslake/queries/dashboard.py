@@ -1,5 +1,6 @@
 """The sales dashboard: its headline, its charts and its views over time."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -235,11 +236,12 @@ def lake_range_query(
     data_dir: str,
     period: TimeRange = NEW_YEAR,
     sql: str = "SELECT * FROM {sales}",
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Answer SQL over a period from the lake's table, reading only the hours concerned."""
     table = new_table_name()
     register_lake(lake_holding(lake_sales(spark, data_dir)), table)
-    return with_doubles(query_period(spark, table, period, sql))
+    return with_doubles(query_period(spark, table, period, sql, parameters))
 
 
 LAKE_RANGE_QUERY_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslake.operators.balancing import spread
 from saleslake.queries.common import lake_sales, with_doubles
 from saleslake.queries.common_sql import REVENUE, per, two_places
 from saleslake.reports import dashboard, payments
@@ -78,7 +79,7 @@ FROM ({PAYMENT_AMOUNT_STATS_SQL})
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned sales as CSV, and report the key insights from that file as text."""
     cleaned_csv = Scratch(spark).path("cleaned")
-    write_csv(lake_sales(spark, data_dir), cleaned_csv)
+    write_csv(spread(lake_sales(spark, data_dir)), cleaned_csv)
     return dashboard.key_insights(read_csv(spark, cleaned_csv, null_tokens=()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saleslake.audits.storage import high_water_mark
 from saleslake.functions.money import revenue
 from saleslake.operators import dedup
+from saleslake.operators.balancing import spread
 from saleslake.operators.cleaning import clean_extracts
 from saleslake.operators.csv_records import scan_records
 from saleslake.plans import stages
@@ -100,7 +101,7 @@ def csv_to_hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned sales as CSV, split that into hour folders, and return the result."""
     lake = empty_lake(spark)
     with Scratch(spark) as staging:
-        write_csv(lake_sales(spark, data_dir), staging.path("cleaned"))
+        write_csv(spread(lake_sales(spark, data_dir)), staging.path("cleaned"))
         stages.partition_stage(staging.path("cleaned"), lake)
     below_root = F.substring_index("_metadata.file_path", "/", -len(HOUR_COLUMNS) - 1)
     folder = F.substring_index(below_root, "/", len(HOUR_COLUMNS))

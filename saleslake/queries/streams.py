@@ -5,9 +5,7 @@ run is a restart from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from saleslake.functions.money import revenue
 from saleslake.queries import common_sql as sql
 from saleslake.queries.common import empty_lake, read_loaded, with_doubles
 from saleslake.queries.loads import HISTORICAL_LOAD_SQL
@@ -43,22 +41,13 @@ def stream_clean_extracts(
     job = ExtractCleaner(landing, work.path("job"))
     for _ in landing.replay(extracts, "extracted_at", deliveries):
         job.run()
-    kept = job.cleaned().select("extracted_at", "total", "has_card_reader", F.lit(True).alias("kept"))
-    dropped = job.quarantine().select("extracted_at", F.lit(False).alias("kept"))
-    batches = kept.unionByName(dropped, allowMissingColumns=True).groupBy("extracted_at")
-    return with_doubles(
-        batches.agg(
-            F.count_if("kept").alias("rows_kept"),
-            F.count_if(~F.col("kept")).alias("rows_dropped"),
-            revenue(),
-            F.count_if("has_card_reader").alias("reader_rows"),
-        )
-    )
+    return with_doubles(job.batch_totals())
 
 
 STREAM_CLEAN_EXTRACTS_SQL = f"""
 WITH {sql.CLEANED_EXTRACTS}
-SELECT extracted_at, count(*) FILTER (kept) AS rows_kept, count(*) FILTER (NOT kept) AS rows_dropped,
+SELECT extracted_at, count(*) FILTER (kept) AS rows_kept,
+       count(*) FILTER (NOT kept) AS rows_dropped,
        coalesce(sum(total) FILTER (kept), 0)::DOUBLE AS revenue,
        count(*) FILTER (kept AND has_card_reader) AS reader_rows
 FROM (SELECT *, transaction_id IS NOT NULL AND sold_at IS NOT NULL AS kept FROM parsed_extracts)

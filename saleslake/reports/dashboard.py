@@ -67,7 +67,7 @@ def filter_cube(sales: DataFrame) -> DataFrame:
     rows = sales.withColumn("week_start", week_of("sold_at"))
     totals = rows.groupBy(*FILTERS).agg(*_measures()).cube(*FILTERS).agg(*_added_measures())
 
-    repeated_ids = rows.groupBy("transaction_id").count().where(F.col("count") > 1)
+    repeated_ids = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
     subsets = [
         ["transaction_id", *(name for bit, name in enumerate(FILTERS) if chosen >> bit & 1)]
         for chosen in range(2 ** len(FILTERS))
@@ -180,5 +180,5 @@ def _chart_figures(summary: DataFrame) -> DataFrame:
         _figure("rating_count", rating, amounts),
     )
     charts = [[day], [day, method], [method], [hour], [rating]]
-    cells = summary.where(~F.col("by_truck"))
-    return cells.groupingSets(charts, *_CHART_KEYS).agg(*_added_measures()).select(F.inline(figures))
+    groups = summary.where(~F.col("by_truck")).groupingSets(charts, *_CHART_KEYS)
+    return groups.agg(*_added_measures()).select(F.inline(figures))

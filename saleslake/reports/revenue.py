@@ -29,11 +29,12 @@ def daily_revenue(sales: DataFrame, *keys: str) -> DataFrame:
 
 def sales_over_time(sales: DataFrame) -> DataFrame:
     """Daily revenue per payment method, plus one `is_total` row per day, from a single scan."""
+    keys, is_total = ["sale_date", "payment_method"], F.grouping("payment_method") == 1
     return (
         daily_totals(sales, "payment_method")
         .withColumn("sale_date", date_key("sale_date"))
-        .groupingSets([["sale_date", "payment_method"], ["sale_date"]], "sale_date", "payment_method")
-        .agg((F.grouping("payment_method") == 1).alias("is_total"), F.sum("revenue").alias("revenue"))
+        .groupingSets([keys, ["sale_date"]], *keys)
+        .agg(is_total.alias("is_total"), F.sum("revenue").alias("revenue"))
     )
 
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# The source's tables of sales, trucks and payment methods.
+STAR_TABLES = ("fact_transaction", "dim_truck", "dim_payment_method")
+
 # Money is a decimal so that sums do not depend on how rows are partitioned.
 MONEY = DecimalType(18, 4)
 

@@ -5,12 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# What the plans rely on. Every write that the library starts applies these for its duration.
+EXECUTION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One truck can own a third of all sales, so split a skewed join even if it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # The JVM only interprets a method beyond 8,000 bytes, and the text rules can exceed that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+DEFAULT_SETTINGS = {
+    **EXECUTION_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,8 +31,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply performance settings to the work in a block and restore the old values after it."""
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the work in a block and restore the old values after it."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

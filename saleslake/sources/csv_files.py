@@ -3,14 +3,16 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from saleslake.functions.names import column
+from saleslake.functions.columns import column
 from saleslake.functions.parsing import NULL_TOKENS
 from saleslake.operators.cumulative import with_running_total
 from saleslake.schema import SALES_SCHEMA
+from saleslake.session import EXECUTION_SETTINGS, session_settings
+from saleslake.sources.location import Location
 from saleslake.sources.scratch import materialize
 
 # Spark's defaults would escape with backslashes and trim values.
@@ -26,12 +28,14 @@ _ROWS_PER_FILE = 100_000
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the CSV at a path. Returns the number of rows written."""
+    """Write a folder of CSV files in place of the last. Returns the number of rows written."""
+    Location(rows.sparkSession, path).check_replaceable()
     written = Observation()
     # As text, times keep their microseconds; Spark's CSV time format would cut them.
     text = rows.select([column(name).cast("string").alias(name) for name in rows.columns])
     writer = text.observe(written, F.count("*").alias("rows")).write
-    writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite")
+    with session_settings(rows.sparkSession, EXECUTION_SETTINGS):
+        writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite")
     return written.get["rows"]
 
 
@@ -49,15 +53,17 @@ def read_csv(
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # With a null marker that never occurs, an empty field is null and a quoted one is empty text.
     text = reader.csv(path, nullValue=uuid.uuid4().hex)
-    values = []
+    values, times_parse = [], F.lit(True)
+    tokens = [F.lit(token) for token in null_tokens]
     for name in text.columns:
         data_type = types[name].dataType if name in types.names else StringType()
-        present = F.when(~column(name).isin(*null_tokens), column(name))
-        value = _cast_or_fail(present, data_type, name)
+        present = F.when(~column(name).isin(tokens), column(name))
+        values.append(present.cast(data_type).alias(name))
         if isinstance(data_type, TimestampNTZType):
-            text = text.where(present.isNull() | value.isNotNull())
-        values.append(value.alias(name))
-    return text.select(values)
+            times_parse &= present.isNull() | (F.hour(present.cast(data_type)) >= 0)
+    # A cast keeps the mode in which it was declared, and only an ANSI cast raises.
+    with session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
+        return text.where(times_parse).select(values)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -85,11 +91,4 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", line)))["line"]
     record_text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
     records = numbered.groupBy("file_name", (F.col("running_total") - 1).alias("record_no"))
-    return records.agg(record_text.alias("record_text"))
-
-
-def _cast_or_fail(text: Column, data_type: DataType, name: str) -> Column:
-    if isinstance(data_type, StringType):
-        return text
-    failure = F.raise_error(F.concat(F.lit(f"{name} is not a {data_type.simpleString()}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), failure))
+    return materialize(records.agg(record_text.alias("record_text")))

@@ -11,12 +11,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from saleslake.functions.times import ALL_TIME, TimeRange, hour_parts
 from saleslake.schema import HOUR_COLUMNS, SALES_SCHEMA
-from saleslake.session import tuned
+from saleslake.session import session_settings
 from saleslake.sources.location import Location
 from saleslake.sources.partitioned import append_to_folders, grouped_by_folder
 
 # Reading through this pattern leaves out query results and other strays in the lake's root.
-_HOUR_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=*/day=*/hour=*"
+# A truck's clock can be set to any year, so years of any length match.
+_ANY_YEAR = ",".join("[-0-9]" * length for length in range(1, 8))
+_HOUR_FOLDERS = f"year={{{_ANY_YEAR}}}/month=*/day=*/hour=*"
 
 
 def with_hour_columns(sales: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def sold_within(lake_rows: DataFrame, period: TimeRange) -> DataFrame:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core, where Spark would start one per folder."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
 class Lake:
@@ -110,8 +112,7 @@ def _hours_newest_first(folder: Location, parts: tuple[int, ...]) -> Iterator[da
         if any(name.endswith(".parquet") for name in folder.children()):
             yield hour
         return
-    digits = "[0-9]{1,2}" if parts else "[0-9]{4}"
-    level = re.compile(f"{HOUR_COLUMNS[len(parts)]}=({digits})")
+    level = re.compile(HOUR_COLUMNS[len(parts)] + "=([0-9]{1,4})")
     matches = filter(None, map(level.fullmatch, folder.children()))
     for match in sorted(matches, key=lambda found: int(found[1]), reverse=True):
         yield from _hours_newest_first(folder / match[0], (*parts, int(match[1])))

@@ -41,6 +41,11 @@ class Location:
         names = (status.getPath().getName() for status in self.storage.listStatus(self.path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def check_replaceable(self) -> None:
+        """Raise unless this is missing or earlier Spark output, so a mistyped path is safe."""
+        if foreign := [name for name in self.children() if not name.startswith("part-")]:
+            raise FileExistsError(f"Not replacing {self.uri}, which holds {foreign[0]}")
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self.storage.open(self.path)

@@ -6,16 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from saleslake.session import tuned
+from saleslake.session import EXECUTION_SETTINGS, session_settings
+from saleslake.sources.location import Location
 
 _WRITE_SETTINGS = {
-    # Streaming sessions switch this off, but splitting an oversized folder depends on it.
-    "spark.sql.adaptive.enabled": "true",
+    **EXECUTION_SETTINGS,
     # A small batch can touch hundreds of folders. Its cost lies in opening files, not in
     # bytes, so it should not be merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# On a mounted disk Hadoop gives every file a `.crc` twin. Parquet pages have their own checksums.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def grouped_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give a small folder one writer, and so one file, and split a large one over many."""
@@ -44,9 +50,11 @@ def _write(rows: DataFrame, root: str, columns: Sequence[str], mode: str) -> int
         # With no marker file, an empty batch leaves no file at all.
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     }
+    if Location(rows.sparkSession, root).storage.getUri().getScheme() == "file":
+        options |= _WITHOUT_CHECKSUM_FILES
     # Counted in the writing stage, where Spark takes each task's figure once despite retries.
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    with tuned(rows.sparkSession, _WRITE_SETTINGS):
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         counted.write.options(**options).partitionBy(*columns).parquet(root, mode=mode)
     return written.get["rows"]

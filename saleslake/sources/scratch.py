@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from saleslake.sources.location import Location
+from saleslake.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -60,9 +61,7 @@ class Scratch(OwnFolder):
         Unlike a cache, the table survives lost executors, and Spark knows its true size when
         it decides whether to broadcast it.
         """
-        path = self.path(f"table-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(rows, self.path(f"table-{uuid.uuid4().hex}"))
 
     def materialize_measured(
         self, rows: DataFrame, /, **measures: Column

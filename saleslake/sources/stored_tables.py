@@ -9,6 +9,7 @@ from saleslake.sources.journal import Journal
 from saleslake.sources.location import Location
 from saleslake.sources.partitioned import grouped_by_folder, replace_folders
 from saleslake.sources.scratch import OwnFolder, Scratch
+from saleslake.sources.tables import write_table
 
 
 class UpsertTable:
@@ -41,14 +42,14 @@ class UpsertTable:
         if self._journal.is_finished(batch_id):
             return
 
-        folder = F.col(self._folder_column)
+        folder = F.col(self._folder_column).cast("string")
         with Scratch(self._root.spark) as scratch:
             changes, seen = scratch.materialize_measured(changes, folders=F.collect_set(folder))
             if not seen["folders"]:
                 return
             touched = self.read().where(folder.isin(seen["folders"]))
             saved = OwnFolder(self._pending)
-            merge(touched, changes).to(touched.schema).write.parquet(saved.location.uri, "append")
+            write_table(merge(touched, changes).to(touched.schema), saved.location.uri, "append")
         self._journal.begin(batch_id, {"saved_as": saved.name})
         self._publish(batch_id, saved.location)
         saved.remove()
@@ -86,7 +87,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Write the rows as a new version. They may be computed from the current one."""
         version = self._root / f"v{max(self._numbers(), default=0) + 1}"
-        rows.write.parquet(version.uri)
+        write_table(rows, version.uri)
         (version / "_COMPLETE").write_text("")
 
     def _numbers(self) -> list[int]:

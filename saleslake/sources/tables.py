@@ -1,16 +1,32 @@
-"""Read source tables that were exported as `NAME.parquet` into one folder."""
+"""Plain Parquet tables. Source tables are exported as `NAME.parquet` into one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from saleslake.operators.star import Star
-from saleslake.sources.database import STAR_TABLES
+from saleslake.schema import STAR_TABLES
+from saleslake.session import EXECUTION_SETTINGS, session_settings
+from saleslake.sources.location import Location
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table, with whatever columns its files have."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """One table. Without a schema, a small job first finds out which columns its files have."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The sales, truck and payment-method tables."""
     return Star(*(read_table(spark, folder, name) for name in STAR_TABLES))
+
+
+def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write rows with one of Spark's save modes, and return the table as read back."""
+    spark = rows.sparkSession
+    if mode == "overwrite":
+        Location(spark, path).check_replaceable()
+    with session_settings(spark, EXECUTION_SETTINGS):
+        rows.write.parquet(path, mode)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -26,7 +26,7 @@ _SESSIONS_SCHEMA = """
     truck_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
     transactions bigint, revenue decimal(38,2), sale_date date
 """
-_UPLOAD_DAYS_SCHEMA = """
+_UPLOADS_SCHEMA = """
     truck_id bigint, first_upload timestamp_ntz, last_upload timestamp_ntz, upload_date date
 """
 
@@ -36,7 +36,7 @@ class TradingSessions:
 
     def __init__(self, landing: Landing, folder: str) -> None:
         self._landing = landing
-        self._table = UpsertTable(landing.spark, f"{folder}/sessions", _SESSIONS_SCHEMA, "sale_date")
+        self._table = UpsertTable(landing.spark, f"{folder}/days", _SESSIONS_SCHEMA, "sale_date")
         self._checkpoint = f"{folder}/checkpoint"
 
     def run(self) -> None:
@@ -51,7 +51,8 @@ class TradingSessions:
         # Sales in one clock hour always share a session, which bounds a truck at 24 rows a day.
         hours = (
             uploads.dropna(subset=["truck_id", "sold_at"])
-            .groupBy("truck_id", day_of("sold_at").alias("sale_date"), F.hour("sold_at").alias("hour"))
+            .withColumns({"sale_date": day_of("sold_at"), "hour": F.hour("sold_at")})
+            .groupBy("truck_id", "sale_date", "hour")
             .agg(
                 F.min("sold_at").alias("session_start"),
                 F.max("sold_at").alias("session_end"),
@@ -75,7 +76,7 @@ class UploadSilences:
 
     def __init__(self, landing: Landing, folder: str) -> None:
         self._landing = landing
-        self._table = UpsertTable(landing.spark, f"{folder}/days", _UPLOAD_DAYS_SCHEMA, "upload_date")
+        self._table = UpsertTable(landing.spark, f"{folder}/days", _UPLOADS_SCHEMA, "upload_date")
         self._checkpoint = f"{folder}/checkpoint"
 
     def run(self) -> None:

@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from saleslake.functions.money import revenue
 from saleslake.operators.cleaning import clean_extracts, dropped_rows
 from saleslake.operators.star import Star
 from saleslake.plans.loads import append_new_sales
@@ -60,5 +62,17 @@ class ExtractCleaner:
         """The dropped rows so far, exactly as they came."""
         return self._read("quarantine")
 
+    def batch_totals(self) -> DataFrame:
+        """Per `extracted_at`, the rows in either table and the takings of those that were kept."""
+        kept = self.cleaned().withColumn("kept", F.lit(True))
+        dropped = self.quarantine().select("extracted_at", F.lit(False).alias("kept"))
+        batches = kept.unionByName(dropped, allowMissingColumns=True).groupBy("extracted_at")
+        return batches.agg(
+            F.count_if("kept").alias("rows_kept"),
+            F.count_if(~F.col("kept")).alias("rows_dropped"),
+            revenue(),
+            F.count_if("has_card_reader").alias("reader_rows"),
+        )
+
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.schema(self._outputs[name].schema).parquet(f"{self._folder}/{name}")

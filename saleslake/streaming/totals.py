@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import amount_per, revenue_from_cents
+from saleslake.operators.balancing import with_known_key
 from saleslake.operators.cleaning import method_label
 from saleslake.operators.dedup import id_bounds, without_known_ids
 from saleslake.operators.star import Star
-from saleslake.session import tuned
+from saleslake.schema import REQUIRED_COLUMNS
+from saleslake.session import session_settings
 from saleslake.sources.journal import new_step_name
 from saleslake.sources.location import Location
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.stored_tables import UpsertTable
+from saleslake.sources.tables import write_table
 from saleslake.streaming.landing import Landing, run_batches
 
 REPORTING_PERIOD = "3 hours"
@@ -26,12 +29,13 @@ _PERIODS_SCHEMA = """
     transactions bigint, revenue decimal(38,2), month date
 """
 
+# The totals are stored by ranges of truck ids, so a batch rewrites only the ranges it touches.
 _TRUCKS_PER_FOLDER = 100_000
+_TRUCK_FOLDERS = 1024
 _TOTALS_SCHEMA = """
     truck_id bigint, transactions bigint, amounts bigint, revenue decimal(38,2),
     last_sold_at timestamp_ntz, truck_range int
 """
-_TRUCK_FOLDERS = 1024
 
 
 class PeriodRevenue:
@@ -50,7 +54,9 @@ class PeriodRevenue:
 
     def run(self) -> None:
         """Add the uploads delivered since the last run, and store the periods they change."""
-        sales = self._source.joined().dropna(subset=["transaction_id", "sold_at"])
+        complete = self._source.uploads.dropna(subset=REQUIRED_COLUMNS)
+        sales = with_known_key(complete, self._source.trucks, "truck_id")
+        sales = sales.join(self._source.payment_methods, "payment_method_id")
         label = method_label(F.col("payment_method")).alias("payment_method")
         periods = (
             sales.groupBy(F.window("sold_at", REPORTING_PERIOD), label)
@@ -59,12 +65,10 @@ class PeriodRevenue:
             .withColumn("month", F.trunc("window_start", "month"))
             .drop("window")
         )
-        # Each state partition costs files in every batch, and this state needs very few.
-        spark = sales.sparkSession
-        partitions = min(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-        )
-        with tuned(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        # Each state partition costs files in every batch, so use no more than there are cores.
+        spark, setting = sales.sparkSession, "spark.sql.shuffle.partitions"
+        partitions = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {setting: str(partitions)}):
             run_batches(periods, self._store, self._checkpoint)
 
     def read(self) -> DataFrame:
@@ -102,12 +106,9 @@ class TruckTotals:
     def read(self) -> DataFrame:
         """The figures as they stand, with each truck's current name."""
         names = self._source.trucks.select("truck_id", "truck_name")
-        return (
-            self._table.read()
-            .join(names, "truck_id", "left")
-            .withColumn("avg_total", amount_per(F.col("revenue"), F.col("amounts")))
-            .select("truck_id", "truck_name", "transactions", "revenue", "avg_total", "last_sold_at")
-        )
+        mean = amount_per(F.col("revenue"), F.col("amounts")).alias("avg_total")
+        named = self._table.read().join(names, "truck_id", "left")
+        return named.select(*names.columns, "transactions", "revenue", mean, "last_sold_at")
 
     def _store(self, uploads: DataFrame, batch_no: int) -> None:
         truck_range = F.pmod(F.floor(F.col("truck_id") / _TRUCKS_PER_FOLDER), F.lit(_TRUCK_FOLDERS))
@@ -128,13 +129,12 @@ class TruckTotals:
         spark, entry = uploads.sparkSession, self._ledger / f"batch={batch_no}"
         with Scratch(spark) as scratch:
             firsts = self._source.with_uploads(uploads).first_uploads()
-            reader = spark.read.schema(firsts.schema)
             if self._ledger.children():
                 firsts, bounds = scratch.materialize_measured(firsts, **id_bounds())
-                earlier = reader.parquet(self._ledger.uri).where(F.col("batch") < batch_no)
+                ledger = spark.read.schema(firsts.schema).parquet(self._ledger.uri)
+                earlier = ledger.where(F.col("batch") < batch_no)
                 firsts = without_known_ids(firsts, earlier, **bounds)
-            firsts.write.parquet(entry.uri, mode="overwrite")
-        return reader.parquet(entry.uri)
+            return write_table(firsts, entry.uri, "overwrite")
 
 
 def _add_to_trucks(stored: DataFrame, changes: DataFrame) -> DataFrame:

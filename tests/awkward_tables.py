@@ -39,7 +39,7 @@ SCHEMAS = {
 TEXTS = [
     *(None, "", "NA", "null", "Alpha", "alpha", "Alpha ", " ", "Café", "Café"),
     *("Ａ", "\U0001f366", 'The "Best", Ices', '"', '""', "back\\slash\\", "#1"),
-    *("two\nlines", "dos\r\nline", "mac\rline", "\n", "long " * 1500),
+    *("two\nlines", "dos\r\nline", "mac\rline", "\n", "nul\0", "\ufeffmarked", "long " * 1500),
 ]
 METHODS = ["cash", "card", None, "Card", "cash ", "card", "NA", "espèces"]
 CENTS = [None, 0, 10, 10, 30, 250, 250, 499, 500, 700, 700, 1250, -50, -300, 123450]
@@ -53,6 +53,13 @@ MORNINGS = [
     datetime(2026, 1, 5, 23),
     datetime(2026, 3, 8, 1),
 ]
+WRONG_CLOCKS = [
+    datetime(1, 1, 1, 4),
+    datetime(1582, 10, 10, 12),
+    datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    datetime(2031, 1, 9, 12, 9),
+    datetime(9999, 12, 30, 23),
+]
 OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 60, 90, 120, 180)] + [
     timedelta(minutes=60, microseconds=1),
     timedelta(minutes=30, microseconds=-1),
@@ -110,12 +117,13 @@ def rows(seed: int) -> dict[str, list[tuple]]:
             mostly(random.randrange(len(TEXTS) - 1), [None, 999, 4, 4]),
             mostly(random.randrange(len(METHODS)), [None, 99, 0, 1]),
             pick(CENTS),
-            mostly(sold_at, [None, sold_at, datetime(2000, 1, 1), datetime(2031, 1, 9, 12, 9)]),
+            mostly(sold_at, [None, None, *WRONG_CLOCKS]),
             sold_at + pick(DELAYS),
         )
 
     def sale() -> tuple:
-        truck, method, cents = mostly(random.randrange(1, 30), [4]), pick([0, 1, 0, 1, 3]), pick(CENTS)
+        truck = mostly(random.randrange(1, 30), [4])
+        method, cents = pick([0, 1, 0, 1, 3]), pick(CENTS)
         return (
             mostly(random.randrange(250), [7]),
             moment(MORNINGS[:4]),

@@ -29,7 +29,8 @@ BAD_FLAGS = [(None, None, "1", "yes", "card", "i"), ("8", "2026-03-01 12:00:00",
 
 def test_text_rules(spark):
     cleaned = clean_extracts(frame(spark, TEXT_SCHEMA, TEXT_ROWS))
-    assert values(cleaned, "till", "transaction_id", "total", "has_card_reader", "payment_method") == [
+    shown = ("till", "transaction_id", "total", "has_card_reader", "payment_method")
+    assert values(cleaned, *shown) == [
         ("NA", 1, Decimal("7"), True, "card"),
         ("a", 2, Decimal("0.99"), False, "unknown"),
         ("b", 3, None, True, "cash"),
@@ -40,14 +41,13 @@ def test_text_rules(spark):
 
 
 @pytest.mark.parametrize(
-    ("missing", "rows_kept"),
-    [("transaction_id", 7), ("sold_at", 8), ("total", 6), ("has_card_reader", 6), ("payment_method", 6)],
+    "missing", ["transaction_id", "sold_at", "total", "has_card_reader", "payment_method"]
 )
-def test_a_rule_needs_its_column(spark, missing, rows_kept):
+def test_a_rule_needs_its_column(spark, missing):
     extracted = frame(spark, TEXT_SCHEMA, TEXT_ROWS).drop(missing)
     cleaned = clean_extracts(extracted)
     assert cleaned.columns == extracted.columns
-    assert len(cleaned.collect()) == rows_kept
+    assert len(cleaned.collect()) == {"transaction_id": 7, "sold_at": 8}.get(missing, 6)
 
 
 @pytest.mark.parametrize("row", BAD_FLAGS)
@@ -74,8 +74,9 @@ def test_rejected_rows_get_their_first_reason(spark):
 
 def test_database_types_are_widened_and_text_is_untouched(spark):
     schema = """
-        transaction_id int, sold_at timestamp_ntz, total float, truck_id smallint, truck_name string,
-        has_card_reader boolean, fsa_rating tinyint, payment_method_id int, payment_method string
+        transaction_id int, sold_at timestamp_ntz, total float, truck_id smallint,
+        truck_name string, has_card_reader boolean, fsa_rating tinyint,
+        payment_method_id int, payment_method string
     """
     rows = [(1, time, 12.5, 2, "NA", None, 5, 3, "") for time in (at("10:00"), None)]
     cleaned = clean_sales(frame(spark, schema, rows))

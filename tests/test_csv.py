@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from saleslake.functions.parsing import NULL_TOKENS
 from saleslake.operators.csv_records import all_columns, file_headers, scan_records
-from saleslake.session import tuned
+from saleslake.session import session_settings
 from saleslake.sources.csv_files import read_csv, read_records, write_csv
 from tests.awkward_tables import TEXTS
 from tests.support import frame, sale, sales_frame, values
@@ -33,7 +33,8 @@ def one_file(spark, *records: str):
 def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, pairs):
     folder = tmp_path_factory.mktemp("csv") / "out"
     rows = [(a, str(no), b) for no, (a, b) in enumerate([*pairs, *zip(TEXTS, TEXTS)])]
-    assert write_csv(frame(spark, "a string, no string, `b.c` string", rows), str(folder)) == len(rows)
+    texts = frame(spark, "a string, no string, `b.c` string", rows)
+    assert write_csv(texts, str(folder)) == len(rows)
     assert set(read_csv(spark, str(folder), null_tokens=()).collect()) == set(rows)
 
     read_by_python = set()
@@ -50,9 +51,19 @@ def test_typed_values_survive_and_a_write_replaces_the_last(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "out")).collect()) == rows
 
 
-def test_a_bad_time_fails_a_read_that_does_not_use_it(spark, tmp_path):
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(sales_frame(spark, [sale(1)]), str(tmp_path))
+
+
+@pytest.mark.parametrize("ansi_mode", ["true", "false"])
+def test_a_bad_time_fails_a_read_that_does_not_use_it(spark, tmp_path, ansi_mode):
     (tmp_path / "a.csv").write_text("sold_at,total\r\n2026-03-01 10:00:00,1\r\nnoon,2\r\n")
-    with pytest.raises(Exception, match="sold_at is not a timestamp_ntz: noon"):
+    with (
+        session_settings(spark, {"spark.sql.ansi.enabled": ansi_mode}),
+        pytest.raises(Exception, match="'noon' .* cannot be cast to .TIMESTAMP_NTZ"),
+    ):
         read_csv(spark, str(tmp_path)).select("total").collect()
 
 
@@ -92,7 +103,7 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path, line_end):
     records = ["a,b", "", *(as_record([no, 'x\n"y"\r\n' * (no % 4)]) for no in range(60))]
     (tmp_path / "whole.csv").write_bytes((line_end.join(records) + line_end).encode())
     (tmp_path / "torn.csv").write_bytes(line_end.join(["a,b", '1,"open', "2,x"]).encode())
-    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         found = values(read_records(spark, str(tmp_path)), "file_name", "record_no", "record_text")
     assert [row[1:] for row in found if row[0].endswith("whole.csv")] == list(enumerate(records))
     assert [row[2] for row in found if row[0].endswith("torn.csv")] == ["a,b", '1,"open', "2,x"]

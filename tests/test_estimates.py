@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -23,12 +24,13 @@ def sorted_amounts(data_dir: str) -> dict[str, list[float]]:
 
 
 def test_quantiles_lie_near_their_true_place(spark, data_dir):
-    amounts, rows = sorted_amounts(data_dir), estimates.approx_amount_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((m, p) for m in amounts for p in QUANTILE_PERCENTS)
+    by_method = sorted_amounts(data_dir)
+    rows = estimates.approx_amount_quantiles(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(product(by_method, QUANTILE_PERCENTS))
     for method, percent, count, amount in rows:
-        first, last = bisect_left(amounts[method], amount) + 1, bisect_right(amounts[method], amount)
-        allowed = 0.001 * count + 1
-        assert count == len(amounts[method]) and first <= last
+        amounts, allowed = by_method[method], 0.001 * count + 1
+        first, last = bisect_left(amounts, amount) + 1, bisect_right(amounts, amount)
+        assert count == len(amounts) and first <= last
         assert first - allowed <= count * percent / 100 <= last + allowed
 
 
@@ -43,8 +45,8 @@ def test_popular_prices_are_the_frequent_ones(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = """SELECT grain, date_trunc(grain, sold_at)::DATE, count(*), count(DISTINCT transaction_id),
-                    count(DISTINCT truck_id)
+    sql = """SELECT grain, date_trunc(grain, sold_at)::DATE, count(*),
+                    count(DISTINCT transaction_id), count(DISTINCT truck_id)
              FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM lake_transaction)
              GROUP BY 1, 2 ORDER BY 1, 2"""
     exact = [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]

@@ -9,7 +9,7 @@ from saleslake.audits.storage import lake_partitions
 from saleslake.functions.times import TimeRange
 from saleslake.queries.common import new_table_name
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
-from saleslake.session import tuned
+from saleslake.session import session_settings
 from saleslake.sources.catalog import query_period, register_lake
 from saleslake.sources.lake import Lake
 from saleslake.sources.snapshot import SnapshotCache
@@ -36,7 +36,7 @@ def test_append_adds_one_file_per_unpadded_hour_and_keeps_the_old(spark, lake):
 def test_an_oversized_hour_is_written_by_several_tasks(spark, lake):
     sold_at = F.expr("TIMESTAMP_NTZ '2026-03-01 10:00:00'").alias("sold_at")
     one_hour = spark.range(100_000, numPartitions=8).select(F.xxhash64("id").alias("id"), sold_at)
-    with tuned(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         assert lake.append(one_hour) == 100_000
     assert len(data_files(lake.root.uri)) >= 4
 

@@ -47,7 +47,8 @@ def test_segments_explain_the_profiles_whatever_the_layout(spark, larger_sample_
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
     rows = sorted(models.truck_trading_segments(spark, larger_sample_dir).collect())
-    assert [row[:3] for row in rows] == list(zip(counts.index, counts.sum(axis=1), counts.idxmax(axis=1)))
+    totals_and_peaks = zip(counts.index, counts.sum(axis=1), counts.idxmax(axis=1))
+    assert [row[:3] for row in rows] == list(totals_and_peaks)
     labels = np.array([row.segment for row in rows])
     within = (profiles - profiles.groupby(labels).transform("mean")).pow(2).to_numpy().sum()
     assert set(labels) == {0, 1, 2, 3}
@@ -73,7 +74,8 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_week(spark, larger_s
                        / (DATE '2025-12-29' - (SELECT min(sold_at)::DATE FROM past)) AS baseline
             FROM past GROUP BY truck_id)
         SELECT w.truck_id, day, baseline, coalesce(sum(total), 0)::DOUBLE AS actual
-        FROM wanted w LEFT JOIN lake_transaction l ON l.truck_id = w.truck_id AND sold_at::DATE = day
+        FROM wanted w
+        LEFT JOIN lake_transaction l ON l.truck_id = w.truck_id AND sold_at::DATE = day
         GROUP BY ALL ORDER BY 1, 2"""
     truth = run_sql(larger_sample_dir, sql).to_pandas()
     week = models.truck_revenue_forecast(spark, larger_sample_dir).sort("truck_id", "sale_date")
@@ -90,12 +92,14 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_week(spark, larger_s
 
 def test_the_forecast_follows_routines_and_drops_retired_trucks(spark):
     mondays = [date(2026, 1, 5) + timedelta(weeks=no) for no in range(5)]
-    regular = [sale(0, f"{day} 12:00", total) for day, total in zip(mondays, ["9", "9", "900", "9"])]
+    with_a_typo = ["9", "9", "900", "9"]
+    regular = [sale(0, f"{day} 12:00", total) for day, total in zip(mondays, with_a_typo)]
     retired = [sale(0, f"{day} 12:00", truck=2) for day in mondays[:2]]
     refunds = [sale(0, f"{day} 12:00", "-1", truck=3) for day in mondays[:4]]
     week = forecast.forecast_revenue(sales_frame(spark, regular + retired + refunds), mondays[4])
     assert week.count() == 21
-    assert values(week.where("forecast_revenue != 0"), "truck_id", "sale_date", "forecast_revenue") == [
+    trading = week.where("forecast_revenue != 0")
+    assert values(trading, "truck_id", "sale_date", "forecast_revenue") == [
         (1, mondays[4], pytest.approx(9))
     ]
     assert forecast.forecast_revenue(sales_frame(spark, regular), mondays[0]).count() == 0
@@ -121,7 +125,8 @@ def test_the_card_model_beats_the_overall_share_on_later_sales(spark, larger_sam
 @pytest.mark.parametrize("training", [[], [sale(1)] * 50, [sale(1, by="cash", reader=False)]])
 def test_the_card_model_scores_anything_after_any_training(spark, training):
     unseen = [sale(2, total=None, truck=9, rating=None), sale(3, total="-99999999", rating=-7)]
-    scored = card_choice.fit_card_model(sales_frame(spark, training)).score(sales_frame(spark, unseen))
+    model = card_choice.fit_card_model(sales_frame(spark, training))
+    scored = model.score(sales_frame(spark, unseen))
     assert [0 < chance < 1 for chance in values(scored, "card_probability")] == [True, True]
 
 
@@ -161,7 +166,8 @@ def test_the_uplift_recovers_a_planted_card_premium(spark):
     fleet = [(1, "Alpha", 1), (2, "Bravo", 0), (3, "Idle", None)]
     trucks = frame(spark, "truck_id bigint, truck_name string, has_card_reader int", fleet)
 
-    alpha, bravo, idle = sorted(spend.card_uplift(sales_frame(spark, rows + noise), trucks).collect())
+    estimates = spend.card_uplift(sales_frame(spark, rows + noise), trucks)
+    alpha, bravo, idle = sorted(estimates.collect())
     assert (alpha.action, alpha.card_sales, alpha.sales_moved) == ("offer_incentive", 1800, 120)
     assert (bravo.action, bravo.sales_moved) == ("fit_reader", pytest.approx(300))
     uplifts = [truck.revenue_uplift for truck in (alpha, bravo, idle)]

@@ -82,12 +82,13 @@ def test_components(spark, links):
         joined = groups[left] | groups[right]
         groups.update(dict.fromkeys(joined, joined))
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-    assert values(component_roots(frame(spark, "a bigint, b bigint", links)), "node", "root") == expected
+    assert sorted(component_roots(frame(spark, "a bigint, b bigint", links)).collect()) == expected
 
 
 def test_first_per_key_keeps_a_whole_row_with_nulls_last(spark):
     rows = [(1, None, "a"), (1, 5, None), (1, 5, "z"), (1, 6, "b"), (None, None, None)]
-    firsts = first_per_key(frame(spark, "k int, n int, `x.y` string", rows), ["k"], count_as="copies")
+    table = frame(spark, "k int, n int, `x.y` string", rows)
+    firsts = first_per_key(table, ["k"], count_as="copies")
     assert set(firsts.collect()) == {(1, 5, "z", 4), (None, None, None, 1)}
 
 

@@ -48,6 +48,6 @@ def test_missing_input_is_an_error(spark, tmp_path):
 
 def test_one_bad_time_fails_the_partition_stage(lake, tmp_path):
     (tmp_path / "cleaned.csv").write_text("sold_at,total\n2026-03-01 10:00:00,7\nsoon,7\n")
-    with pytest.raises(Exception, match="sold_at is not a timestamp_ntz: soon"):
+    with pytest.raises(Exception, match="'soon' .* cannot be cast to .TIMESTAMP_NTZ"):
         stages.partition_stage(str(tmp_path / "cleaned.csv"), lake)
     assert lake.is_empty()

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from saleslake.operators.balancing import with_known_key
 from saleslake.queries import streams
 from saleslake.schema import EXTRACT_SCHEMA
 from saleslake.streaming.activity import TradingSessions, UploadSilences
 from saleslake.streaming.ingest import ExtractCleaner, ingest_uploads
-from saleslake.streaming.landing import Landing
+from saleslake.streaming.landing import Landing, run_batches
 from saleslake.streaming.totals import PeriodRevenue, TruckTotals
 from tests.support import assert_matches_sql, at, frame, star, upload, values
 
@@ -70,7 +71,8 @@ def test_ingest_takes_late_sales_and_survives_a_replay(landing, dimensions, lake
 def test_each_extracted_row_ends_in_exactly_one_table(spark, tmp_path, work):
     landing = Landing(spark, str(tmp_path / "landing"), EXTRACT_SCHEMA)
     rest = ("700", "1", "Alpha", "1", "5", "1", "card", at("12:00"))
-    landing.deliver(frame(spark, EXTRACT_SCHEMA, [("1", str(at("10:00")), *rest), ("2", "NA", *rest)]))
+    rows = [("1", "2026-03-01 10:00:00", *rest), ("2", "NA", *rest)]
+    landing.deliver(frame(spark, EXTRACT_SCHEMA, rows))
     ExtractCleaner(landing, work).run()
     forget_last_commit(work)
     job = ExtractCleaner(landing, work)
@@ -94,6 +96,18 @@ def test_late_sales_correct_their_period_once(landing, dimensions, work):
     ]
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_a_stream_finds_known_trucks_by_broadcast_or_salt(
+    landing, dimensions, work, max_broadcast_keys
+):
+    for truck in (1, 2, 99, None):
+        deliver(landing, upload(1, "10:00", truck=truck), upload(2, "10:00"))
+    known = with_known_key(landing.stream(), dimensions[0], "truck_id", max_broadcast_keys)
+    seen = []
+    run_batches(known, lambda batch, _: seen.extend(values(batch, "truck_id")), work)
+    assert seen == [1, 1, 1, 1, 1, 2]
+
+
 def test_truck_totals_count_a_resent_sale_once(spark, tmp_path, dimensions, work):
     landing = Landing(spark, str(tmp_path / "landing"), max_files_per_batch=1)
     deliver(landing, upload(1, "09:00"), upload(2, "10:00", cents=None))
