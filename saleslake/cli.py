@@ -18,9 +18,9 @@ from saleslake.operators.star import Star
 from saleslake.plans import loads, stages
 from saleslake.plans.compaction import compact_lake
 from saleslake.plans.merging import merge_batch
-from saleslake.plans.summaries import refresh_dashboard
+from saleslake.plans.summaries import DailySummary, refresh_dashboard
 from saleslake.reports import dashboard, estimates, payments, rankings, ratings, revenue, trucks
-from saleslake.schema import EXTRACT_SCHEMA
+from saleslake.schema import EXTRACT_SCHEMA, SALES_SCHEMA
 from saleslake.session import build_session
 from saleslake.sources.catalog import query_period, register_lake
 from saleslake.sources.csv_files import read_csv, read_records
@@ -43,14 +43,16 @@ def _utc_time(text: str) -> datetime:
 
 _OPTIONS = {
     "source": {"help": "folder of the source tables; without it SALESLAKE_DB_URL is read"},
+    "connections": {"type": int, "default": 16, "help": "concurrent reads of the database"},
     "lake": {"help": "root of the lake"},
     "table": {"help": "name of the lake's SQL table"},
     "input": {"help": "file or folder to read"},
     "output": {"help": "folder to write; without it a report shows its first rows"},
-    "work": {"help": "folder for staged files, or for a stream's progress and tables"},
+    "work": {"help": "folder for what a job keeps besides its result, such as stream progress"},
     "since": {"type": _utc_time, "help": "start of the period, inclusive"},
     "until": {"type": _utc_time, "help": "end of the period, exclusive"},
     "lookback-hours": {"type": float, "default": loads.LOOKBACK / timedelta(hours=1)},
+    "batch": {"help": "name of the batch, which is applied only once"},
     "query": {"help": "SQL in which {sales} stands for the sales of the period"},
 }
 
@@ -70,11 +72,15 @@ class Job:
             raise ValueError(f"{self.options.command} needs --{option}")
         return value
 
-    @cached_property
-    def source(self) -> Star:
+    def source_for(self, period: TimeRange) -> Star:
+        """The whole source, with database reads balanced for the period that will be taken."""
         if self.options.source:
             return read_star(self.spark, self.options.source)
-        return Database.from_settings(os.environ).read_star(self.spark)
+        return Database.from_settings(os.environ).read_star(self.spark, self["connections"], period)
+
+    @cached_property
+    def source(self) -> Star:
+        return self.source_for(self.period)
 
     @property
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
@@ -84,12 +90,16 @@ class Job:
     def lake(self) -> Lake:
         return Lake(self.spark, self["lake"])
 
-    @property
+    @cached_property
     def mark(self) -> datetime | None:
         return self.lake.mark(not_after=self.now)
 
     @property
     def sales(self) -> DataFrame:
+        return self.lake.read(SALES_SCHEMA, self.period)
+
+    @property
+    def sales_with_all_columns(self) -> DataFrame:
         return self.lake.read(period=self.period)
 
     @property
@@ -118,13 +128,36 @@ class Job:
 
 def _load(job: Job) -> loads.LoadCounts:
     lookback = timedelta(hours=job["lookback_hours"])
-    return loads.incremental_load(job.source, job.lake, job.options.table, lookback, job.now)
+    source = job.source_for(TimeRange(since=job.mark and job.mark - lookback))
+    return loads.incremental_load(source, job.lake, job.options.table, lookback, job.now)
+
+
+def _staged_run(job: Job) -> stages.StageCounts:
+    return stages.staged_run(job.source_for(TimeRange(job.mark)), job.mark, job["work"], job.lake)
+
+
+def _extract(job: Job) -> int:
+    return stages.extract_stage(job.source_for(TimeRange(job.mark)), job.mark, job["output"])
 
 
 def _merge(job: Job) -> None:
     merge_batch(VersionedTable(job.spark, job["output"]), clean_extracts(job.rows))
 
 
+def _summarize(job: Job) -> None:
+    DailySummary(job.spark, job["output"]).add(job["batch"], job.rows)
+
+
+def _distinct_counts(job: Job) -> DataFrame:
+    sketches = write_table(estimates.daily_sketches(job.sales), job["work"], "overwrite")
+    return estimates.distinct_counts(sketches)
+
+
+def _preview(job: Job) -> DataFrame:
+    sample = write_table(estimates.sample_transactions(job.sales), job["work"], "overwrite")
+    return estimates.headline_from_sample(sample)
+
+
 def _score_card_payments(job: Job) -> DataFrame:
     past = job.lake.read(period=TimeRange(until=job["since"]))
     return card_choice.fit_card_model(past).score(job.sales)
@@ -147,14 +180,15 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
         job.source, job.lake, TimeRange(job["since"], job["until"]), job.options.table
     ),
     # Stages
-    "staged-run": lambda job: stages.staged_run(job.source, job.mark, job["work"], job.lake),
-    "extract": lambda job: stages.extract_stage(job.source, job.mark, job["output"]),
+    "staged-run": _staged_run,
+    "extract": _extract,
     "transform": lambda job: stages.transform_stage(job.records, job["output"]),
     "partition": lambda job: stages.partition_stage(job["input"], job.lake),
     "append": lambda job: job.lake.append(clean_extracts(job.rows)),
     # Upkeep
     "merge": _merge,
-    "dedup": lambda job: dedup_transactions(job.sales),
+    "summarize": _summarize,
+    "dedup": lambda job: dedup_transactions(job.sales_with_all_columns),
     "compact": lambda job: compact_lake(job.lake, job.period),
     "register": lambda job: register_lake(job.lake, job["table"]),
     # Streams
@@ -186,6 +220,8 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "card-vs-cash": lambda job: payments.card_cash_by_truck(job.sales),
     "quantiles": lambda job: estimates.amount_quantiles(job.sales),
     "popular-prices": lambda job: estimates.popular_prices(job.sales),
+    "distinct-counts": _distinct_counts,
+    "preview": _preview,
     "scorecard": lambda job: trucks.truck_scorecard(job.sales, job.source.trucks),
     "weekly-ranking": lambda job: rankings.weekly_truck_ranking(job.sales),
     "rolling": lambda job: trucks.rolling_truck_revenue(job.sales),
@@ -211,9 +247,9 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "lookback": lambda job: uploads.lookback_coverage(job.source.uploads),
     "delays": lambda job: uploads.upload_delay_by_truck(job.source.uploads),
     "reconcile": lambda job: transactions.reconcile(
-        job.source.uploads, job.lake.read(), f"{job['work']}/mismatches"
+        job.source.uploads, job.lake.read(SALES_SCHEMA), job["work"]
     ),
-    "duplicates": lambda job: transactions.duplicate_audit(job.sales),
+    "duplicates": lambda job: transactions.duplicate_audit(job.sales_with_all_columns),
     "unusual": lambda job: transactions.unusual_amounts(job.sales),
     "history": lambda job: identity.attribute_history(job.sales),
     "identities": lambda job: identity.identity_groups(job.sales, job.source.trucks),

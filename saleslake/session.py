@@ -17,6 +17,8 @@ EXECUTION_SETTINGS = {
 DEFAULT_SETTINGS = {
     **EXECUTION_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    # One load generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

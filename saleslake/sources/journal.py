@@ -29,7 +29,10 @@ class Journal:
 
     def finish(self, step: str, outcome: Mapping[str, object] | None = None) -> None:
         """Record that the step is complete."""
-        (self._finished / _file_name(step)).write_text(json.dumps(outcome or {}, default=str))
+        file = _file_name(step)
+        (self._finished / file).write_text(json.dumps(outcome or {}, default=str))
+        # Filed with its outcome, so that looking for unfinished steps never lists the history.
+        (self._begun / file).rename(self._finished / f"_begun-{file}")
 
     def is_finished(self, step: str) -> bool:
         """Whether the step has been completed."""
@@ -37,7 +40,7 @@ class Journal:
 
     def unfinished(self) -> dict[str, dict]:
         """The details of each step that began and did not finish, by name."""
-        files = sorted(set(self._begun.children()) - set(self._finished.children()))
+        files = [file for file in self._begun.children() if not (self._finished / file).exists()]
         return {_step_name(file): json.loads((self._begun / file).read_text()) for file in files}
 
     def outcomes(self, schema: str) -> DataFrame:

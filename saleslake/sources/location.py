@@ -63,5 +63,9 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.storage.rename(draft.path, self.path):
-            raise OSError(f"Could not create {self.uri}")
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Give the file a new place in a folder that exists."""
+        if not self.storage.rename(self.path, target.path):
+            raise OSError(f"Could not rename {self.uri} to {target.uri}")

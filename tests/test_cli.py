@@ -1,27 +1,22 @@
 """The command line, run in this process."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.cli import COMMANDS, main
 from saleslake.queries.common import new_table_name
-from saleslake.queries.loads import HISTORICAL_LOAD_SQL
+from saleslake.schema import SALES_COLUMNS, STAR_TABLES
 from saleslake.sources.csv_files import write_csv
 from saleslake.sources.lake import Lake
-from saleslake.sources.tables import read_table
-from tests.support import run_sql, values
+from tests.support import star, upload, values
 
 LAKE_WRITERS = {"migrate", "load", "backfill", "staged-run", "partition", "append", "ingest"}
 INPUTS = {
     "csv": {"transform", "partition", "insights", "validate"},
-    "extracted_transaction": {"append", "merge", "stream-clean", "profile", "quarantine"},
-    "lake_object": {"strays", "missing-hours"},
-    "fact_transaction": {
-        "ingest",
-        "stream-revenue",
-        "stream-totals",
-        "stream-sessions",
-        "stream-silences",
-    },
+    "extracts": {"append", "merge", "stream-clean", "profile", "quarantine"},
+    "listing": {"strays", "missing-hours"},
+    "sales": {"summarize"},
+    "uploads": {"ingest", "stream-revenue", "stream-totals", "stream-sessions", "stream-silences"},
 }
 
 
@@ -30,28 +25,41 @@ def run(command: str, **options) -> int:
 
 
 @pytest.fixture(scope="module")
-def prepared(spark, awkward_dir, tmp_path_factory):
-    """A folder with a migrated lake and one input of each kind."""
+def prepared(spark, tmp_path_factory):
+    """A folder with source tables, the lake migrated from them, and one input of each kind."""
     folder = tmp_path_factory.mktemp("cli")
-    assert run("migrate", source=awkward_dir, lake=folder / "lake") == 0
-    write_csv(read_table(spark, awkward_dir, "lake_transaction"), str(folder / "csv"))
-    for table in INPUTS.keys() - {"csv"}:
-        read_table(spark, awkward_dir, table).write.parquet(str(folder / table))
+    source = star(spark, [upload(1, "2026-02-28 10:00"), upload(2, "10:00"), upload(2, "10:30")])
+    for rows, table in zip((source.uploads, source.trucks, source.payment_methods), STAR_TABLES):
+        rows.write.parquet(str(folder / f"{table}.parquet"))
+    assert run("migrate", source=folder, lake=folder / "lake") == 0
+
+    lake = Lake(spark, str(folder / "lake"))
+    texts = [F.col(name).cast("string") for name in SALES_COLUMNS]
+    inputs = {
+        "uploads": source.uploads,
+        "extracts": source.joined().select(*texts, F.col("uploaded_at").alias("extracted_at")),
+        "sales": lake.read(),
+        "listing": lake.files(),
+    }
+    for kind, rows in inputs.items():
+        rows.write.parquet(str(folder / kind))
+    write_csv(lake.read().select(*SALES_COLUMNS), str(folder / "csv"))
     return folder
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_every_command_runs(spark, awkward_dir, prepared, tmp_path, command):
+def test_every_command_runs(spark, prepared, tmp_path, command):
     lake = (tmp_path if command in LAKE_WRITERS else prepared) / "lake"
     status = run(
         command,
-        source=awkward_dir,
+        source=prepared,
         lake=lake,
         table=new_table_name(),
         output=tmp_path / "output",
         work=tmp_path / "work",
-        since="2026-01-01",
+        since="2026-03-01",
         until="2026-04-01",
+        batch="first",
         query="SELECT 1 AS one FROM {sales}",
         **{"input": prepared / kind for kind, commands in INPUTS.items() if command in commands},
     )
@@ -59,14 +67,13 @@ def test_every_command_runs(spark, awkward_dir, prepared, tmp_path, command):
     assert not Lake(spark, str(lake)).is_empty()
 
 
-def test_sql_answers_from_the_migrated_lake(spark, awkward_dir, prepared, tmp_path):
-    query, output = "SELECT count(*) AS sales FROM {sales}", tmp_path / "answer"
+def test_sql_answers_from_the_migrated_lake(spark, prepared, tmp_path):
+    query, output = "SELECT sum(total) AS revenue FROM {sales}", tmp_path / "answer"
     run("sql", lake=prepared / "lake", table=new_table_name(), query=query, output=output)
-    expected = run_sql(awkward_dir, HISTORICAL_LOAD_SQL).num_rows
-    assert values(spark.read.parquet(str(output)), "sales") == [expected]
+    assert values(spark.read.parquet(str(output)), "revenue") == [14]
 
 
-def test_a_failure_gives_an_error_status(spark, awkward_dir, tmp_path, caplog):
+def test_a_failure_gives_an_error_status(prepared, tmp_path, caplog):
     assert run("migrate", source=tmp_path / "nowhere", lake=tmp_path / "lake") == 1
-    assert run("backfill", source=awkward_dir, lake=tmp_path / "lake") == 1
+    assert run("backfill", source=prepared, lake=tmp_path / "lake") == 1
     assert "backfill needs --since" in caplog.text
