@@ -94,19 +94,30 @@ class Job:
     def mark(self) -> datetime | None:
         return self.lake.mark(not_after=self.now)
 
+    @property
+    def existing_lake(self) -> Lake:
+        """A load may create the lake, but a report on a mistyped path must not show zeros."""
+        if not self.lake.root.exists():
+            raise FileNotFoundError(f"There is no lake at {self['lake']}")
+        return self.lake
+
     @property
     def sales(self) -> DataFrame:
-        return self.lake.read(SALES_SCHEMA, self.period)
+        return self.existing_lake.read(SALES_SCHEMA, self.period)
+
+    @property
+    def all_sales(self) -> DataFrame:
+        return self.existing_lake.read(SALES_SCHEMA)
 
     @property
     def sales_with_all_columns(self) -> DataFrame:
-        return self.lake.read(period=self.period)
+        return self.existing_lake.read(period=self.period)
 
     @property
     def table(self) -> str:
         """The SQL table. With `--lake` it is registered first, for a catalog that forgets."""
         if self.options.lake:
-            register_lake(self.lake, self["table"])
+            register_lake(self.existing_lake, self["table"])
         return self["table"]
 
     @property
@@ -119,7 +130,7 @@ class Job:
 
     @property
     def objects(self) -> DataFrame:
-        return self.rows if self.options.input else self.lake.files()
+        return self.rows if self.options.input else self.existing_lake.files(self.period)
 
     @property
     def landing(self) -> Landing:
@@ -140,6 +151,12 @@ def _extract(job: Job) -> int:
     return stages.extract_stage(job.source_for(TimeRange(job.mark)), job.mark, job["output"])
 
 
+def _transform(job: Job) -> None:
+    report = stages.transform_stage(job.records, job["output"])
+    for file in report.rejected_files.toLocalIterator():
+        log.warning("Rejected %s", file.file_name)
+
+
 def _merge(job: Job) -> None:
     merge_batch(VersionedTable(job.spark, job["output"]), clean_extracts(job.rows))
 
@@ -159,7 +176,7 @@ def _preview(job: Job) -> DataFrame:
 
 
 def _score_card_payments(job: Job) -> DataFrame:
-    past = job.lake.read(period=TimeRange(until=job["since"]))
+    past = job.existing_lake.read(SALES_SCHEMA, TimeRange(until=job["since"]))
     return card_choice.fit_card_model(past).score(job.sales)
 
 
@@ -182,14 +199,14 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     # Stages
     "staged-run": _staged_run,
     "extract": _extract,
-    "transform": lambda job: stages.transform_stage(job.records, job["output"]),
+    "transform": _transform,
     "partition": lambda job: stages.partition_stage(job["input"], job.lake),
     "append": lambda job: job.lake.append(clean_extracts(job.rows)),
     # Upkeep
     "merge": _merge,
     "summarize": _summarize,
     "dedup": lambda job: dedup_transactions(job.sales_with_all_columns),
-    "compact": lambda job: compact_lake(job.lake, job.period),
+    "compact": lambda job: compact_lake(job.existing_lake, job.period),
     "register": lambda job: register_lake(job.lake, job["table"]),
     # Streams
     "ingest": lambda job: ingest_uploads(job.landing, *job.dimensions, job.lake, job["work"]),
@@ -232,7 +249,7 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "strength": lambda job: strength.truck_strength(job.sales),
     "tiers": lambda job: tiers.spend_tiers(job.sales),
     "segments": lambda job: segments.trading_segments(job.sales),
-    "forecast": lambda job: forecast.forecast_revenue(job.lake.read(), job["since"].date()),
+    "forecast": lambda job: forecast.forecast_revenue(job.all_sales, job["since"].date()),
     "card-model": _score_card_payments,
     "regression": lambda job: spend.spend_regression(job.sales),
     "card-uplift": lambda job: spend.card_uplift(job.sales, job.source.trucks),
@@ -246,9 +263,7 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "orphans": lambda job: uploads.orphan_keys(job.source),
     "lookback": lambda job: uploads.lookback_coverage(job.source.uploads),
     "delays": lambda job: uploads.upload_delay_by_truck(job.source.uploads),
-    "reconcile": lambda job: transactions.reconcile(
-        job.source.uploads, job.lake.read(SALES_SCHEMA), job["work"]
-    ),
+    "reconcile": lambda job: transactions.reconcile(job.source.uploads, job.all_sales, job["work"]),
     "duplicates": lambda job: transactions.duplicate_audit(job.sales_with_all_columns),
     "unusual": lambda job: transactions.unusual_amounts(job.sales),
     "history": lambda job: identity.attribute_history(job.sales),

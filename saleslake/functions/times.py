@@ -93,11 +93,15 @@ class TimeRange:
             condition &= time < time_literal(self.until)
         return condition
 
+    def whole_hours(self) -> "TimeRange":
+        """The range widened to the clock hours that it touches."""
+        last_hour = self.until and _hour_start(self.until - timedelta.resolution)
+        end = last_hour and last_hour + timedelta(hours=1)
+        return TimeRange(self.since and _hour_start(self.since), end)
+
     def touches_folder(self) -> Column:
         """A filter on the folder columns, since one on `sold_at` alone prunes no folder."""
-        first_hour = self.since and self.since.replace(minute=0, second=0, microsecond=0)
-        folder_hour = hour_from_parts(*map(F.col, HOUR_COLUMNS))
-        return TimeRange(first_hour, self.until).holds(folder_hour)
+        return self.whole_hours().holds(hour_from_parts(*map(F.col, HOUR_COLUMNS)))
 
     def covers(self, other: "TimeRange") -> bool:
         """Whether every time in the other range lies in this one."""
@@ -107,3 +111,7 @@ class TimeRange:
 
 
 ALL_TIME = TimeRange()
+
+
+def _hour_start(moment: datetime) -> datetime:
+    return moment.replace(minute=0, second=0, microsecond=0)

@@ -1,12 +1,16 @@
 """Keep each transaction once."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.columns import column
 
+_ID_BUCKETS = 64
+
 
 def sortable_row(columns: Sequence[str]) -> Column:
     """The columns as a struct that sorts ascending by each in turn, with nulls last."""
@@ -47,19 +51,33 @@ def dedup_transactions(sales: DataFrame) -> DataFrame:
     return first_per_key(sales, ["transaction_id"], ["sold_at"], count_as="copies")
 
 
-def without_known_ids(
-    batch: DataFrame, stored: DataFrame, lowest_id: int | None, highest_id: int | None
-) -> DataFrame:
+def without_known_ids(batch: DataFrame, stored: DataFrame, span: int | None) -> DataFrame:
     """The rows of a batch whose transaction is nowhere among the stored rows.
 
-    The bounds are those of the batch's ids (None if it is empty) and never change the result.
-    Ids rise over time, so they let Parquet statistics skip nearly all of a large history.
+    Ids rise over time, so a batch holds one dense range of them plus a few strays that were sent
+    again. Only those ranges are looked up, which lets Parquet statistics skip nearly all of a
+    large history. The batch is read twice; `span` is its `id_span`.
     """
-    in_reach = F.col("transaction_id").between(F.lit(lowest_id), F.lit(highest_id))
-    known = stored.where(in_reach).select("transaction_id").distinct()
+    ranges = (F.col("transaction_id").between(*bounds) for bounds in _id_ranges(batch, span))
+    known = stored.where(reduce(or_, ranges, F.lit(False))).select("transaction_id").distinct()
     return batch.join(known, "transaction_id", "left_anti")
 
 
-def id_bounds() -> dict[str, Column]:
-    """Aggregates for the bounds that `without_known_ids` takes."""
-    return {"lowest_id": F.min("transaction_id"), "highest_id": F.max("transaction_id")}
+def id_span() -> Column:
+    """Aggregate: the distance from the lowest id to the highest, for `without_known_ids`."""
+    return F.max("transaction_id").cast("decimal(20,0)") - F.min("transaction_id")
+
+
+def _id_ranges(batch: DataFrame, span: int | None) -> list[list[int]]:
+    """At most 33 inclusive ranges that hold all of a batch's ids."""
+    ids = F.col("transaction_id").cast("bigint")
+    bucket = F.shiftright(ids, (int(span or 0) // _ID_BUCKETS).bit_length())
+    buckets = batch.groupBy(bucket).agg(F.min(ids), F.max(ids))
+    ranges, previous = [], None
+    for number, lowest, highest in sorted(buckets.collect()):
+        if previous == number - 1:
+            ranges[-1][1] = highest
+        else:
+            ranges.append([lowest, highest])
+        previous = number
+    return ranges

@@ -25,12 +25,12 @@ def compact_lake(lake: Lake, period: TimeRange = ALL_TIME) -> int:
     interrupted one was swapping. Returns the number of rows rewritten.
     """
     _restore_interrupted(lake)
-    if lake.is_empty():
+    if lake.is_empty(period):
         return 0
-    rows = lake.read().where(period.touches_folder())
+    rows = lake.read(period=period.whole_hours())
     saved, distinct_rows = _save_distinct(lake, rows)
     with Scratch(lake.spark) as scratch:
-        hours = scratch.materialize(_hours_to_rewrite(lake.files(), distinct_rows))
+        hours = scratch.materialize(_hours_to_rewrite(lake.files(period), distinct_rows))
         # A large hour is dealt out by row hash, so each of its files has a writer of its own.
         values = [column(name) for name in rows.columns]
         file_no = F.pmod(F.xxhash64(*values), F.col("_files"))

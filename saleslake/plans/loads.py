@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.operators.cleaning import clean_sales
-from saleslake.operators.dedup import id_bounds, without_known_ids
+from saleslake.operators.dedup import id_span, without_known_ids
 from saleslake.operators.star import INCOMPLETE, LOADABLE, ORPHANED, Star
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.catalog import register_lake
@@ -85,12 +85,11 @@ def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     }
     with Scratch(lake.spark) as scratch:
         triaged, found = scratch.materialize_measured(
-            source.triaged(), **rows_by_outcome, **id_bounds()
+            source.triaged(), **rows_by_outcome, span=id_span()
         )
         new, rows_new = triaged.where(outcome == LOADABLE), found[LOADABLE]
         if rows_new and not lake.is_empty():
-            stored = lake.read(SALES_SCHEMA)
-            new = without_known_ids(new, stored, found["lowest_id"], found["highest_id"])
+            new = without_known_ids(new, lake.read(SALES_SCHEMA), found["span"])
             new, left = scratch.materialize_measured(new, rows=sum_or_zero(copies))
             rows_new = left["rows"]
         sales = clean_sales(source.with_uploads(new.drop("_outcome", "_copies")).joined())

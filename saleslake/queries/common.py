@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.operators.star import Star
 from saleslake.plans.loads import loaded_schema
 from saleslake.schema import SALES_SCHEMA
@@ -31,9 +32,9 @@ def lake_holding(sales: DataFrame) -> Lake:
     return lake
 
 
-def read_loaded(lake: Lake, source: Star) -> DataFrame:
+def read_loaded(lake: Lake, source: Star, period: TimeRange = ALL_TIME) -> DataFrame:
     """A lake with the columns that loads from this source write, so no footer scan is needed."""
-    return lake.read(loaded_schema(source))
+    return lake.read(loaded_schema(source), period)
 
 
 def new_table_name() -> str:

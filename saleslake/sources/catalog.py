@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saleslake.functions.times import TimeRange
 from saleslake.schema import HOUR_COLUMNS
-from saleslake.sources.lake import Lake, sold_within
+from saleslake.sources.lake import Lake
 
 # Remembers which lake a table was registered for.
 _LAKE_PROPERTY = "saleslake.root"
@@ -20,7 +21,7 @@ def register_lake(lake: Lake, table: str, written: StructType | None = None) ->
     existing table, passing the schema that was just `written` saves that scan. A table of that
     name that belongs to something else is an error.
     """
-    spark, root = lake.spark, lake.root.storage.makeQualified(lake.root.path).toString()
+    spark, root = lake.spark, lake.root.qualified()
     if not spark.catalog.tableExists(table):
         lake.root.make_folder()
         spark.sql(
@@ -52,5 +53,5 @@ def query_period(
     Only the hour folders of that period are read. `:name` markers take their values from
     `parameters`; literal braces in the text are written twice.
     """
-    sales = sold_within(spark.table(table), period)
+    sales = spark.table(table).where(period.touches_folder() & period.holds(F.col("sold_at")))
     return spark.sql(sql, dict(parameters or {}), sales=sales)

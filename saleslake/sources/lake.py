@@ -1,9 +1,10 @@
 """The lake: cleaned sales as Parquet in unpadded `year=/month=/day=/hour=` folders."""
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,9 @@ from saleslake.session import session_settings
 from saleslake.sources.location import Location
 from saleslake.sources.partitioned import append_to_folders, grouped_by_folder
 
-# Reading through this pattern leaves out query results and other strays in the lake's root.
-# A truck's clock can be set to any year, so years of any length match.
-_ANY_YEAR = ",".join("[-0-9]" * length for length in range(1, 8))
-_HOUR_FOLDERS = f"year={{{_ANY_YEAR}}}/month=*/day=*/hour=*"
+# Only such folders are read, which leaves out query results and other strays below the root.
+# A truck's clock can be set to any year, so the year need not have four digits.
+_HOUR_FOLDER = re.compile("year=(-?[0-9]+)/month=([0-9]+)/day=([0-9]+)/hour=([0-9]+)")
 
 
 def with_hour_columns(sales: DataFrame) -> DataFrame:
@@ -27,11 +27,6 @@ def with_hour_columns(sales: DataFrame) -> DataFrame:
     return sales.withColumns(hour_parts(sold_at))
 
 
-def sold_within(lake_rows: DataFrame, period: TimeRange) -> DataFrame:
-    """The lake's sales in a period; folders outside it are not opened."""
-    return lake_rows.where(period.touches_folder() & period.holds(F.col("sold_at")))
-
-
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core, where Spark would start one per folder."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -60,42 +55,53 @@ class Lake:
         hours = _hours_newest_first(self.root, ())
         return next((hour for hour in hours if hour <= (not_after or datetime.max)), None)
 
-    def is_empty(self) -> bool:
-        """Whether no hour folder holds a file."""
-        return self.mark() is None
+    def is_empty(self, period: TimeRange = ALL_TIME) -> bool:
+        """Whether no hour that the period touches holds a file."""
+        return not any(_holds_data(self.root / folder) for folder in self._hour_folders(period))
 
     def read(self, schema: StructType | None = None, period: TimeRange = ALL_TIME) -> DataFrame:
-        """The sales with their folder columns.
+        """The sales of a period, with their folder columns.
 
-        Without a schema the columns are discovered from the footers of all files, because later
+        Without a schema the columns are discovered from the footers of its files, because later
         loads may have added some. With one, a column that a file lacks is null.
         """
-        reader = self.spark.read.format("parquet")
-        if self.is_empty():
-            return reader.schema(_with_hour_fields(schema or SALES_SCHEMA)).load([])
-        if schema is None:
+        reader, folders = self.spark.read.format("parquet"), self._hour_folders(period)
+        if schema is None and any(_holds_data(self.root / folder) for folder in folders):
             reader = reader.option("mergeSchema", True)
         else:
-            reader = reader.schema(_with_hour_fields(schema))
-        return sold_within(self._load(reader), period)
+            reader = reader.schema(_with_hour_fields(schema or SALES_SCHEMA))
+        return self._load(reader, folders).where(period.holds(F.col("sold_at")))
 
-    def files(self) -> DataFrame:
+    def files(self, period: TimeRange = ALL_TIME) -> DataFrame:
         """`object_key`, `size_bytes`, `modified_at` and the folder columns of each data file.
 
-        No file is opened. The lake must not be empty.
+        No file is opened. There must be at least one in the hours that the period touches.
         """
         local_time = F.col("modificationTime").cast("timestamp_ntz")
-        return self._load(self.spark.read.format("binaryFile")).select(
+        return self._load(self.spark.read.format("binaryFile"), self._hour_folders(period)).select(
             F.substring_index("path", "/", -len(HOUR_COLUMNS) - 1).alias("object_key"),
             F.col("length").alias("size_bytes"),
             F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
             *HOUR_COLUMNS,
         )
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
+    def _hour_folders(self, period: TimeRange) -> list[str]:
+        """The folders that a period touches, so that the files of others are not even listed."""
+        last_moment = period.until and period.until - timedelta.resolution
+        first = period.since.timetuple()[:4] if period.since else (-math.inf,)
+        last = last_moment.timetuple()[:4] if last_moment else (math.inf,)
+        matches = map(_HOUR_FOLDER.fullmatch, self.root.glob("year=*/month=*/day=*/hour=*"))
+        return [m[0] for m in matches if m and first <= tuple(map(int, m.groups())) <= last]
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        root = self.root.uri.rstrip("/")
+        options = {"basePath": root, "pathGlobFilter": "*.parquet"} if folders else {}
         with batched_listing(self.spark):
-            folders = (self.root / _HOUR_FOLDERS).uri
-            return reader.load(folders, basePath=self.root.uri, pathGlobFilter="*.parquet")
+            return reader.load([f"{root}/{folder}" for folder in folders], **options)
+
+
+def _holds_data(folder: Location) -> bool:
+    return any(name.endswith(".parquet") for name in folder.children())
 
 
 def _with_hour_fields(schema: StructType) -> StructType:
@@ -109,7 +115,7 @@ def _hours_newest_first(folder: Location, parts: tuple[int, ...]) -> Iterator[da
             hour = datetime(*parts)
         except ValueError:
             return
-        if any(name.endswith(".parquet") for name in folder.children()):
+        if _holds_data(folder):
             yield hour
         return
     level = re.compile(HOUR_COLUMNS[len(parts)] + "=([0-9]{1,4})")

@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}", self.storage)
 
+    def qualified(self) -> str:
+        """The full URI, which is the same however the location was spelled."""
+        return self.storage.makeQualified(self.path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here. Storage errors are raised."""
         return self.storage.exists(self.path)
@@ -38,8 +42,12 @@ class Location:
             return []
         if not self.storage.getFileStatus(self.path).isDirectory():
             raise NotADirectoryError(self.uri)
-        names = (status.getPath().getName() for status in self.storage.listStatus(self.path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = self._relative_paths(self.storage.listStatus(self.path))
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern with wildcards, relative to it."""
+        return self._relative_paths(self.storage.globStatus((self / pattern).path))
 
     def check_replaceable(self) -> None:
         """Raise unless this is missing or earlier Spark output, so a mistyped path is safe."""
@@ -69,3 +77,10 @@ class Location:
         """Give the file a new place in a folder that exists."""
         if not self.storage.rename(self.path, target.path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
+
+    def _relative_paths(self, statuses: JavaObject) -> list[str]:
+        """Fetch a listing as one text, `{folder/a,folder/b}`, and not in several calls a name."""
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(listing.split(f",{self.qualified().rstrip('/')}/")[1:])

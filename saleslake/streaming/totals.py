@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saleslake.functions.money import amount_per, revenue_from_cents
 from saleslake.operators.balancing import with_known_key
 from saleslake.operators.cleaning import method_label
-from saleslake.operators.dedup import id_bounds, without_known_ids
+from saleslake.operators.dedup import id_span, without_known_ids
 from saleslake.operators.star import Star
 from saleslake.schema import REQUIRED_COLUMNS
 from saleslake.session import session_settings
@@ -130,10 +130,10 @@ class TruckTotals:
         with Scratch(spark) as scratch:
             firsts = self._source.with_uploads(uploads).first_uploads()
             if self._ledger.children():
-                firsts, bounds = scratch.materialize_measured(firsts, **id_bounds())
+                firsts, found = scratch.materialize_measured(firsts, span=id_span())
                 ledger = spark.read.schema(firsts.schema).parquet(self._ledger.uri)
                 earlier = ledger.where(F.col("batch") < batch_no)
-                firsts = without_known_ids(firsts, earlier, **bounds)
+                firsts = without_known_ids(firsts, earlier, found["span"])
             return write_table(firsts, entry.uri, "overwrite")
 
 

@@ -74,6 +74,7 @@ def test_sql_answers_from_the_migrated_lake(spark, prepared, tmp_path):
 
 
 def test_a_failure_gives_an_error_status(prepared, tmp_path, caplog):
+    assert run("kpis", lake=tmp_path / "mistyped") == 1
     assert run("migrate", source=tmp_path / "nowhere", lake=tmp_path / "lake") == 1
     assert run("backfill", source=prepared, lake=tmp_path / "lake") == 1
     assert "backfill needs --since" in caplog.text

@@ -47,6 +47,13 @@ def test_a_sale_without_a_time_fails_the_whole_append(spark, lake):
     assert lake.is_empty()
 
 
+@pytest.mark.parametrize("spelling", ["{}/a lake, 100%/", "file://{}/lake", "{}//x/../lake"])
+def test_a_root_may_be_spelled_in_any_way(spark, tmp_path, spelling):
+    lake = Lake(spark, spelling.format(tmp_path))
+    lake.append(sales_frame(spark, [sale(1)]))
+    assert (lake.mark(), values(lake.read(), "hour")) == (at("10:00"), [10])
+
+
 def test_a_missing_lake_is_empty(lake):
     assert lake.mark() is None
     assert lake.read().columns == [*SALES_COLUMNS, *HOUR_COLUMNS]
@@ -106,6 +113,8 @@ def test_a_query_opens_no_folder_outside_its_period(spark, lake):
     sql = "SELECT transaction_id FROM {sales} WHERE payment_method = :method"
     result = query_period(spark, table, period, sql, {"method": "card"})
     assert values(result, "transaction_id") == [2, 3]
+    assert values(lake.read(period=period), "transaction_id") == [2, 3, 9]
+    assert lake.read(period=TimeRange(since=at("2027-01-01"))).count() == 0
 
 
 def test_a_snapshot_ignores_appends_until_it_expires(spark, lake):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import cumulative
 from saleslake.operators.components import component_roots
-from saleslake.operators.dedup import dedup_transactions, first_per_key, without_known_ids
+from saleslake.operators.dedup import dedup_transactions, first_per_key, id_span, without_known_ids
 from saleslake.operators.ranking import with_position
 from tests.support import at, frame, sale, sales_frame, star, upload, values
 
@@ -101,10 +101,14 @@ def test_dedup_keeps_the_earliest_row_and_needs_an_id(spark):
     assert dedup_transactions(sales.drop("transaction_id")).count() == 3
 
 
-def test_known_ids_include_both_bounds(spark):
-    batch = sales_frame(spark, [sale(3), sale(4), sale(5)])
-    stored = sales_frame(spark, [sale(2), sale(3), sale(5), sale(5), sale(6)])
-    assert values(without_known_ids(batch, stored, 3, 5), "transaction_id") == [4]
+@pytest.mark.parametrize(
+    "ids", [[], [3, 4, 5], [-(2**63), -1, 0, 2**63 - 1], Random(5).sample(range(-999, 999), 40)]
+)
+def test_known_ids_are_found_however_they_are_scattered(spark, ids):
+    batch = sales_frame(spark, [sale(key) for key in ids])
+    stored = sales_frame(spark, [sale(key) for key in [*ids[::2], *ids[::2], 5000]])
+    new = without_known_ids(batch, stored, batch.agg(id_span()).first()[0])
+    assert values(new, "transaction_id") == sorted(ids[1::2])
 
 
 def test_an_unloadable_first_upload_does_not_hide_a_later_one(spark):

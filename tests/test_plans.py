@@ -14,7 +14,7 @@ from saleslake.reports import payments, rankings, revenue
 from saleslake.session import session_settings
 from saleslake.sources import scratch
 from saleslake.sources.tables import read_star, read_table
-from tests.support import at
+from tests.support import at, frame
 
 # Makes a few megabytes behave like a table that is far too large to broadcast.
 LARGE_CLUSTER = {
@@ -38,10 +38,11 @@ def test_reports_read_only_their_columns_and_push_their_filters(spark, sample_di
     assert "EqualTo(payment_method,card)" in plan(payments.amounts_for_method(sales))
 
 
-def test_the_search_for_known_ids_reads_one_column_within_bounds(spark, sample_dir):
-    batch = spark.range(5, 10).toDF("transaction_id")
-    search = plan(without_known_ids(batch, lake_sales(spark, sample_dir), 5, 9))
-    assert "GreaterThanOrEqual(transaction_id,5), LessThanOrEqual(transaction_id,9)" in search
+def test_one_old_id_does_not_widen_the_search_to_all_history(spark, sample_dir):
+    batch = frame(spark, "transaction_id bigint", [(key,) for key in [5, *range(9000, 9500)]])
+    search = plan(without_known_ids(batch, lake_sales(spark, sample_dir), span=9494))
+    pushed_bounds = re.findall(r"OrEqual\(transaction_id,(\d+)\)", search)
+    assert pushed_bounds == ["5", "5", "9000", "9499"]
     assert "ReadSchema: struct<transaction_id:bigint>" in search
 
 
