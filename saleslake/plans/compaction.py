@@ -24,7 +24,7 @@ def compact_lake(lake: Lake, period: TimeRange = ALL_TIME) -> int:
     are saved beside the lake before any folder is replaced, so the next run can restore what an
     interrupted one was swapping. Returns the number of rows rewritten.
     """
-    _restore_interrupted(lake)
+    complete_interrupted(lake)
     if lake.is_empty(period):
         return 0
     rows = lake.read(period=period.whole_hours())
@@ -41,22 +41,7 @@ def compact_lake(lake: Lake, period: TimeRange = ALL_TIME) -> int:
     return written
 
 
-def _hours_to_rewrite(files: DataFrame, distinct_rows: DataFrame) -> DataFrame:
-    """The hours with copies or too many files, and the number of `_files` that each should get.
-
-    A file should hold what one task reads, which is `spark.sql.files.maxPartitionBytes`.
-    """
-    file_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files_needed = F.ceil(F.sum("size_bytes") / file_bytes)
-    sizes = files.groupBy(*HOUR_COLUMNS).agg(
-        F.least(F.count("*"), files_needed).alias("_files"),
-        (F.count("*") > files_needed).alias("_fragmented"),
-    )
-    copied = distinct_rows.groupBy(*HOUR_COLUMNS).agg((F.max("_copies") > 1).alias("_copied"))
-    return sizes.join(copied, list(HOUR_COLUMNS)).where("_fragmented OR _copied")
-
-
-def _restore_interrupted(lake: Lake) -> None:
+def complete_interrupted(lake: Lake) -> None:
     """Put back the rows that unfinished runs saved, keeping whatever has been appended since."""
     unfinished = list(_journal(lake).unfinished())
     if not unfinished:
@@ -74,6 +59,21 @@ def _restore_interrupted(lake: Lake) -> None:
     _finish(lake, saved)
 
 
+def _hours_to_rewrite(files: DataFrame, distinct_rows: DataFrame) -> DataFrame:
+    """The hours with copies or too many files, and the number of `_files` that each should get.
+
+    A file should hold what one task reads, which is `spark.sql.files.maxPartitionBytes`.
+    """
+    file_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files_needed = F.ceil(F.sum("size_bytes") / file_bytes)
+    sizes = files.groupBy(*HOUR_COLUMNS).agg(
+        F.least(F.count("*"), files_needed).alias("_files"),
+        (F.count("*") > files_needed).alias("_fragmented"),
+    )
+    copied = distinct_rows.groupBy(*HOUR_COLUMNS).agg((F.max("_copies") > 1).alias("_copied"))
+    return sizes.join(copied, list(HOUR_COLUMNS)).where("_fragmented OR _copied")
+
+
 def _save_distinct(lake: Lake, rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
     saved = OwnFolder(lake.root / "_compactions")
     counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))

@@ -18,6 +18,7 @@ from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.operators.cleaning import clean_sales
 from saleslake.operators.dedup import id_span, without_known_ids
 from saleslake.operators.star import INCOMPLETE, LOADABLE, ORPHANED, Star
+from saleslake.plans import compaction
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.catalog import register_lake
 from saleslake.sources.journal import Journal, new_step_name
@@ -78,6 +79,8 @@ def backfill_load(
 
 def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     """Append the transactions among the source's uploads that are nowhere in the lake."""
+    # Ids in the folders that an interrupted compaction was swapping would look unknown.
+    compaction.complete_interrupted(lake)
     outcome, copies = F.col("_outcome"), F.col("_copies")
     rows_by_outcome = {
         name: sum_or_zero(F.when(outcome == name, copies))

@@ -131,8 +131,8 @@ class TruckTotals:
             firsts = self._source.with_uploads(uploads).first_uploads()
             if self._ledger.children():
                 firsts, found = scratch.materialize_measured(firsts, span=id_span())
-                ledger = spark.read.schema(firsts.schema).parquet(self._ledger.uri)
-                earlier = ledger.where(F.col("batch") < batch_no)
+                reader = spark.read.schema(f"{firsts.schema.toDDL()}, batch bigint")
+                earlier = reader.parquet(self._ledger.uri).where(F.col("batch") < batch_no)
                 firsts = without_known_ids(firsts, earlier, found["span"])
             return write_table(firsts, entry.uri, "overwrite")
 

@@ -119,6 +119,14 @@ def test_truck_totals_count_a_resent_sale_once(spark, tmp_path, dimensions, work
     assert job.read().collect() == [(1, "Alpha", 3, 8, 4.0, at("10:00"))]
 
 
+def test_truck_totals_recover_from_a_first_batch_that_wrote_no_file(landing, dimensions, work):
+    Path(work, "ledger/batch=0/_temporary").mkdir(parents=True)
+    deliver(landing, upload(1, "09:00"))
+    job = TruckTotals(landing, *dimensions, work)
+    job.run()
+    assert values(job.read(), "transactions") == [1]
+
+
 def test_a_late_sale_joins_two_sessions_across_midnight(landing, work):
     deliver(landing, upload(1, "2026-02-28 23:00"), upload(2, "01:00"), upload(3, "02:00:01"))
     job = TradingSessions(landing, work)

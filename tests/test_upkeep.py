@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslake.functions.times import TimeRange
-from saleslake.plans import compaction
+from saleslake.plans import compaction, loads
 from saleslake.plans.merging import merge_batch
 from saleslake.plans.summaries import DailySummary
 from saleslake.sources import stored_tables
 from saleslake.sources.stored_tables import VersionedTable
-from tests.support import at, data_files, sale, sales_frame, values
+from tests.support import at, data_files, sale, sales_frame, star, upload, values
 
 
 def dying_after_removing(folder: Path):
@@ -67,6 +67,15 @@ def test_an_interrupted_compaction_loses_nothing(spark, fragmented, monkeypatch)
     assert values(fragmented.read().where("till = 1"), "transaction_id") == [5]
 
 
+def test_a_load_after_an_interrupted_compaction_adds_no_known_id(spark, fragmented, monkeypatch):
+    hour = Path(fragmented.root.uri, "year=2026/month=3/day=1/hour=10")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(compaction, "replace_folders", dying_after_removing(hour))
+        compaction.compact_lake(fragmented)
+    assert loads.incremental_load(star(spark, [upload(2, "10:00")]), fragmented).rows_known == 1
+    assert values(fragmented.read(), "transaction_id") == [1, 2, 3, 3, 4]
+
+
 def test_merging_aligns_columns_and_is_repeatable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "cleaned"))
     table.replace(sales_frame(spark, [sale(1, total="9"), sale(1, total=None)]).drop("fsa_rating"))
