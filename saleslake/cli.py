@@ -3,9 +3,11 @@
 import argparse
 import logging
 import os
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +53,11 @@ _OPTIONS = {
     "work": {"help": "folder for what a job keeps besides its result, such as stream progress"},
     "since": {"type": _utc_time, "help": "start of the period, inclusive"},
     "until": {"type": _utc_time, "help": "end of the period, exclusive"},
-    "lookback-hours": {"type": float, "default": loads.LOOKBACK / timedelta(hours=1)},
+    "lookback-hours": {
+        "type": float,
+        "default": loads.LOOKBACK / timedelta(hours=1),
+        "help": "how far before the lake's newest hour a load starts",
+    },
     "batch": {"help": "name of the batch, which is applied only once"},
     "query": {"help": "SQL in which {sales} stands for the sales of the period"},
 }
@@ -66,7 +72,7 @@ class Job:
         self.period = TimeRange(options.since, options.until)
         self.now = datetime.now(UTC).replace(tzinfo=None)
 
-    def __getitem__(self, option: str):
+    def __getitem__(self, option: str) -> Any:
         """The value of an option that the command cannot do without."""
         if (value := getattr(self.options, option)) is None:
             raise ValueError(f"{self.options.command} needs --{option}")
@@ -189,33 +195,42 @@ def _latest(stream: PeriodRevenue | TruckTotals | TradingSessions | UploadSilenc
     return stream.read()
 
 
-COMMANDS: dict[str, Callable[[Job], object]] = {
-    # Loads
+Commands = dict[str, Callable[[Job], object]]
+
+_LOADS: Commands = {
     "migrate": lambda job: loads.historical_load(job.source, job.lake, job.options.table),
     "load": _load,
     "backfill": lambda job: loads.backfill_load(
         job.source, job.lake, TimeRange(job["since"], job["until"]), job.options.table
     ),
-    # Stages
+}
+
+_STAGES: Commands = {
     "staged-run": _staged_run,
     "extract": _extract,
     "transform": _transform,
     "partition": lambda job: stages.partition_stage(job["input"], job.lake),
     "append": lambda job: job.lake.append(clean_extracts(job.rows)),
-    # Upkeep
+}
+
+_UPKEEP: Commands = {
     "merge": _merge,
     "summarize": _summarize,
     "dedup": lambda job: dedup_transactions(job.sales_with_all_columns),
     "compact": lambda job: compact_lake(job.existing_lake, job.period),
     "register": lambda job: register_lake(job.lake, job["table"]),
-    # Streams
+}
+
+_STREAMS: Commands = {
     "ingest": lambda job: ingest_uploads(job.landing, *job.dimensions, job.lake, job["work"]),
     "stream-clean": _clean_stream,
     "stream-revenue": lambda job: _latest(PeriodRevenue(job.landing, *job.dimensions, job["work"])),
     "stream-totals": lambda job: _latest(TruckTotals(job.landing, *job.dimensions, job["work"])),
     "stream-sessions": lambda job: _latest(TradingSessions(job.landing, job["work"])),
     "stream-silences": lambda job: _latest(UploadSilences(job.landing, job["work"])),
-    # Dashboard
+}
+
+_DASHBOARD: Commands = {
     "sql": lambda job: query_period(job.spark, job.table, job.period, job["query"]),
     "dashboard": lambda job: refresh_dashboard(job.spark, job.table),
     "insights": lambda job: dashboard.key_insights(read_csv(job.spark, job["input"])),
@@ -231,7 +246,9 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "daily-average": lambda job: revenue.avg_daily_revenue(job.sales),
     "ratings": lambda job: ratings.rating_stats(job.sales),
     "payment-shares": lambda job: payments.payment_method_share(job.sales),
-    # Analyses
+}
+
+_ANALYSES: Commands = {
     "payment-stats": lambda job: payments.payment_amount_stats(job.sales),
     "spend-bands": lambda job: payments.spend_distribution(job.sales),
     "card-vs-cash": lambda job: payments.card_cash_by_truck(job.sales),
@@ -245,7 +262,9 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "peak-hours": lambda job: trucks.truck_peak_hours(job.sales),
     "revenue-drop": lambda job: revenue.revenue_drop_by_truck(job.sales),
     "rating-correlation": lambda job: ratings.rating_spend_correlation(job.sales),
-    # Models
+}
+
+_MODELS: Commands = {
     "strength": lambda job: strength.truck_strength(job.sales),
     "tiers": lambda job: tiers.spend_tiers(job.sales),
     "segments": lambda job: segments.trading_segments(job.sales),
@@ -253,7 +272,9 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "card-model": _score_card_payments,
     "regression": lambda job: spend.spend_regression(job.sales),
     "card-uplift": lambda job: spend.card_uplift(job.sales, job.source.trucks),
-    # Audits
+}
+
+_AUDITS: Commands = {
     "hours": lambda job: storage.lake_partitions(job.objects),
     "missing-hours": lambda job: storage.missing_hours(job.objects),
     "strays": lambda job: storage.stray_objects(job.rows),
@@ -270,15 +291,37 @@ COMMANDS: dict[str, Callable[[Job], object]] = {
     "identities": lambda job: identity.identity_groups(job.sales, job.source.trucks),
 }
 
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    parser = argparse.ArgumentParser(prog="saleslake", description=__doc__)
-    parser.add_argument("command", choices=COMMANDS, metavar="command", help=", ".join(COMMANDS))
+_SUBJECTS = {
+    "loads": _LOADS,
+    "stages": _STAGES,
+    "upkeep": _UPKEEP,
+    "streams": _STREAMS,
+    "dashboard": _DASHBOARD,
+    "analyses": _ANALYSES,
+    "models": _MODELS,
+    "audits": _AUDITS,
+}
+COMMANDS = {name: run for commands in _SUBJECTS.values() for name, run in commands.items()}
+
+
+def _parser() -> argparse.ArgumentParser:
+    wrapper = textwrap.TextWrapper(80, subsequent_indent=" " * 13, break_on_hyphens=False)
+    overview = (wrapper.fill(f"  {name:<11}{' '.join(group)}") for name, group in _SUBJECTS.items())
+    parser = argparse.ArgumentParser(
+        prog="saleslake",
+        description=__doc__,
+        epilog="\n".join(["commands:", *overview]),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("command", choices=COMMANDS, metavar="command", help="see below")
     for name, details in _OPTIONS.items():
         parser.add_argument(f"--{name}", **details)
-    options = parser.parse_args(arguments)
+    return parser
+
 
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from saleslake.audits import extracts, identity, storage, transactions, uploads
 from saleslake.operators.cleaning import rejected_rows
 from saleslake.queries import common_sql as sql
-from saleslake.queries.common import lake_sales, stored, with_doubles
+from saleslake.queries.common import (
+    lake_listing,
+    lake_sales,
+    source_uploads,
+    staged_extracts,
+    staged_records,
+    stored,
+    with_doubles,
+)
 from saleslake.schema import SALES_COLUMNS
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.tables import read_star, read_table
@@ -13,7 +21,7 @@ from saleslake.sources.tables import read_star, read_table
 
 def lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the lake holds, with their object counts and sizes."""
-    return storage.lake_partitions(read_table(spark, data_dir, "lake_object"))
+    return storage.lake_partitions(lake_listing(spark, data_dir))
 
 
 LAKE_PARTITIONS_SQL = f"""
@@ -26,7 +34,7 @@ FROM object_hours WHERE partition_hour IS NOT NULL GROUP BY partition_hour
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hour in the lake, where the next load starts."""
-    return storage.high_water_mark(read_table(spark, data_dir, "lake_object"))
+    return storage.high_water_mark(lake_listing(spark, data_dir))
 
 
 HIGH_WATER_MARK_SQL = f"""
@@ -38,7 +46,7 @@ FROM object_hours
 
 def stray_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in the lake's storage that would break a read or mislead the mark."""
-    return storage.stray_objects(read_table(spark, data_dir, "lake_object"))
+    return storage.stray_objects(lake_listing(spark, data_dir))
 
 
 STRAY_LAKE_OBJECTS_SQL = f"""
@@ -53,7 +61,7 @@ FROM object_hours WHERE reason IS NOT NULL
 
 def missing_lake_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours for which the lake holds nothing."""
-    return storage.missing_hours(read_table(spark, data_dir, "lake_object"))
+    return storage.missing_hours(lake_listing(spark, data_dir))
 
 
 MISSING_LAKE_HOURS_SQL = f"""
@@ -66,7 +74,7 @@ FROM ({LAKE_PARTITIONS_SQL}) QUALIFY missing_hours > 0
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged CSV file's layout and faults, and whether cleaning would accept it."""
-    return extracts.validate_files(read_table(spark, data_dir, "extract_csv"))
+    return extracts.validate_files(staged_records(spark, data_dir))
 
 
 VALIDATE_CSV_FILES_SQL = f"""
@@ -90,7 +98,7 @@ FROM files
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracted rows that cleaning would drop or fail on, each with its reason."""
-    return stored(rejected_rows(read_table(spark, data_dir, "extracted_transaction")), "quarantine")
+    return stored(rejected_rows(staged_extracts(spark, data_dir)), "quarantine")
 
 
 QUARANTINE_REJECTED_ROWS_SQL = f"""
@@ -107,7 +115,7 @@ FROM extracted_transaction WHERE reason IS NOT NULL
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of value in every column of every staged batch, to show type drift."""
-    return extracts.column_profile(read_table(spark, data_dir, "extracted_transaction"))
+    return extracts.column_profile(staged_extracts(spark, data_dir))
 
 
 EXTRACT_COLUMN_PROFILE_SQL = f"""
@@ -148,7 +156,7 @@ FROM fact_transaction ANTI JOIN dim_{name} USING ({name}_id) GROUP BY {name}_id"
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late sales the scheduled load misses for each length of lookback."""
-    return with_doubles(uploads.lookback_coverage(read_table(spark, data_dir, "fact_transaction")))
+    return with_doubles(uploads.lookback_coverage(source_uploads(spark, data_dir)))
 
 
 LOOKBACK_COVERAGE_SQL = f"""
@@ -169,7 +177,7 @@ GROUP BY lookback_hours
 
 def upload_delay_by_truck(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each truck takes to upload its sales, and how often it is late or ahead."""
-    return uploads.upload_delay_by_truck(read_table(spark, data_dir, "fact_transaction"))
+    return uploads.upload_delay_by_truck(source_uploads(spark, data_dir))
 
 
 UPLOAD_DELAY_BY_TRUCK_SQL = """
@@ -188,7 +196,7 @@ FROM delays GROUP BY truck_id
 
 def source_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the transactions that match, differ, or are only in the source or the lake."""
-    source, mismatches = read_table(spark, data_dir, "fact_transaction"), Scratch(spark).path("ids")
+    source, mismatches = source_uploads(spark, data_dir), Scratch(spark).path("ids")
     return transactions.reconcile(source, lake_sales(spark, data_dir), mismatches)
 
 

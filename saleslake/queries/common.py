@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.operators.star import Star
 from saleslake.plans.loads import loaded_schema
-from saleslake.schema import SALES_SCHEMA
+from saleslake.schema import LISTING_SCHEMA, RECORD_SCHEMA, SALES_SCHEMA, UPLOAD_SCHEMA
 from saleslake.sources.lake import Lake
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.tables import read_table, write_table
@@ -20,6 +20,26 @@ def lake_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_transaction", SALES_SCHEMA)
 
 
+def source_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's sales as the trucks uploaded them."""
+    return read_table(spark, data_dir, "fact_transaction", UPLOAD_SCHEMA)
+
+
+def staged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged batches as text, with whatever columns they have."""
+    return read_table(spark, data_dir, "extracted_transaction")
+
+
+def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged CSV files, record by record."""
+    return read_table(spark, data_dir, "extract_csv", RECORD_SCHEMA)
+
+
+def lake_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in the lake's storage."""
+    return read_table(spark, data_dir, "lake_object", LISTING_SCHEMA)
+
+
 def empty_lake(spark: SparkSession) -> Lake:
     """A lake in a new scratch folder."""
     return Lake(spark, Scratch(spark).path("lake"))

@@ -14,12 +14,21 @@ from saleslake.operators.csv_records import scan_records
 from saleslake.plans import stages
 from saleslake.plans.merging import merge_batch
 from saleslake.queries import common_sql as sql
-from saleslake.queries.common import empty_lake, lake_holding, lake_sales, read_loaded, with_doubles
+from saleslake.queries.common import (
+    empty_lake,
+    lake_holding,
+    lake_listing,
+    lake_sales,
+    read_loaded,
+    staged_extracts,
+    staged_records,
+    with_doubles,
+)
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from saleslake.sources.csv_files import read_csv, write_csv
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.stored_tables import VersionedTable
-from saleslake.sources.tables import read_star, read_table
+from saleslake.sources.tables import read_star
 
 _CSV_COLUMNS = (*SALES_COLUMNS, "truck_description")
 
@@ -30,7 +39,7 @@ _SMALLEST_VALUES = ", ".join(f"{name} NULLS LAST" for name in SALES_COLUMNS[1:])
 
 
 def _listed_mark(spark: SparkSession, data_dir: str) -> datetime | None:
-    return high_water_mark(read_table(spark, data_dir, "lake_object")).first().mark
+    return high_water_mark(lake_listing(spark, data_dir)).first().mark
 
 
 def rows_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ FROM ({ROWS_AFTER_MARK_SQL})
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged CSV files as one table of text, with malformed records flagged."""
-    return scan_records(read_table(spark, data_dir, "extract_csv"), _CSV_COLUMNS)
+    return scan_records(staged_records(spark, data_dir), _CSV_COLUMNS)
 
 
 CSV_SCAN_SQL = f"""
@@ -72,7 +81,7 @@ WITH {sql.CSV_BODIES} SELECT file_name, record_no, {_CSV_VALUES}, malformed FROM
 def transform_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the staged CSV files into one cleaned CSV, and return that file's rows."""
     output = Scratch(spark).path("cleaned")
-    stages.transform_stage(read_table(spark, data_dir, "extract_csv"), output)
+    stages.transform_stage(staged_records(spark, data_dir), output)
     cleaned = read_csv(spark, output, null_tokens=())
     if "truck_description" not in cleaned.columns:
         cleaned = cleaned.withColumn("truck_description", F.lit(None).cast("string"))
@@ -121,7 +130,7 @@ def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_holding(lake_sales(spark, data_dir))
     # A DataFrame keeps the list of files that it was made with, so this one stays "before".
     before = lake.read(SALES_SCHEMA).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_before"))
-    lake.append(clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
+    lake.append(clean_extracts(staged_extracts(spark, data_dir)))
     hours = lake.read(SALES_SCHEMA).groupBy(*HOUR_COLUMNS)
     after = hours.agg(F.count("*").alias("rows_after"), revenue())
     rows_before = F.zeroifnull("rows_before")
@@ -164,7 +173,7 @@ FROM loadable WHERE {_AFTER_MARK}
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged text rows as typed sales, without those that lack an id or a time."""
-    return with_doubles(clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
+    return with_doubles(clean_extracts(staged_extracts(spark, data_dir)))
 
 
 CLEAN_TRANSACTIONS_SQL = f"""
@@ -187,7 +196,7 @@ def merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lake's sales, merge the cleaned extracts into them, and return the result."""
     table = VersionedTable(spark, Scratch(spark).path("cleaned"))
     table.replace(lake_sales(spark, data_dir))
-    merge_batch(table, clean_extracts(read_table(spark, data_dir, "extracted_transaction")))
+    merge_batch(table, clean_extracts(staged_extracts(spark, data_dir)))
     return with_doubles(table.read().select(*SALES_COLUMNS, "origin"))
 
 

@@ -7,11 +7,17 @@ run is a restart from its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.queries import common_sql as sql
-from saleslake.queries.common import empty_lake, read_loaded, with_doubles
+from saleslake.queries.common import (
+    empty_lake,
+    read_loaded,
+    source_uploads,
+    staged_extracts,
+    with_doubles,
+)
 from saleslake.queries.loads import HISTORICAL_LOAD_SQL
 from saleslake.schema import EXTRACT_SCHEMA
 from saleslake.sources.scratch import Scratch
-from saleslake.sources.tables import read_star, read_table
+from saleslake.sources.tables import read_star
 from saleslake.streaming.activity import TradingSessions, UploadSilences
 from saleslake.streaming.ingest import ExtractCleaner, ingest_uploads
 from saleslake.streaming.landing import Landing
@@ -36,7 +42,7 @@ def stream_clean_extracts(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Clean the staged batches as they land, and account for each from the written tables."""
-    extracts, work = read_table(spark, data_dir, "extracted_transaction"), Scratch(spark)
+    extracts, work = staged_extracts(spark, data_dir), Scratch(spark)
     landing = Landing(spark, work.path("landing"), EXTRACT_SCHEMA)
     job = ExtractCleaner(landing, work.path("job"))
     for _ in landing.replay(extracts, "extracted_at", deliveries):
@@ -100,7 +106,7 @@ def stream_trading_sessions(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Each truck's trading sessions, with their length and takings."""
-    uploads, work = read_table(spark, data_dir, "fact_transaction"), Scratch(spark)
+    uploads, work = source_uploads(spark, data_dir), Scratch(spark)
     landing = Landing(spark, work.path("landing"))
     job = TradingSessions(landing, work.path("job"))
     for _ in landing.replay(uploads, "uploaded_at", deliveries):
@@ -126,7 +132,7 @@ def stream_upload_silences(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """The times when a truck stopped reporting for more than a day."""
-    uploads, work = read_table(spark, data_dir, "fact_transaction"), Scratch(spark)
+    uploads, work = source_uploads(spark, data_dir), Scratch(spark)
     landing = Landing(spark, work.path("landing"))
     job = UploadSilences(landing, work.path("job"))
     for _ in landing.replay(uploads, "uploaded_at", deliveries):

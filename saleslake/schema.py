@@ -51,6 +51,24 @@ EXTRACT_SCHEMA = StructType(
     + [StructField("extracted_at", TimestampNTZType())]
 )
 
+# One record of a staged CSV file. A file's lowest `record_no` is its header.
+RECORD_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("record_no", LongType()),
+        StructField("record_text", StringType()),
+    ]
+)
+
+# One object in a listing of the lake's storage.
+LISTING_SCHEMA = StructType(
+    [
+        StructField("object_key", StringType()),
+        StructField("size_bytes", LongType()),
+        StructField("modified_at", TimestampNTZType()),
+    ]
+)
+
 # A sale without one of these cannot be identified or placed in the lake.
 REQUIRED_COLUMNS = ("transaction_id", "sold_at")
 

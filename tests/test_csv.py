@@ -28,7 +28,7 @@ def one_file(spark, *records: str):
     return frame(spark, RECORDS, [("file", no, text) for no, text in enumerate(records)])
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(tricky_text, tricky_text), min_size=60))
 def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, pairs):
     folder = tmp_path_factory.mktemp("csv") / "out"
@@ -74,7 +74,7 @@ def test_files_with_other_headers_are_not_misaligned(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(tricky_text, tricky_text), min_size=60))
 def test_records_split_like_the_standard_library(spark, pairs):
     scanned = scan_records(one_file(spark, "b,a", *map(as_record, pairs)), ("a", "b"))

@@ -51,7 +51,7 @@ def test_percent_text(spark):
     assert texts == {2198: "50.86%", 2124: "49.14%"}
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**17), 10**17), st.integers(1, 10**13)), min_size=30))
 def test_ratios_round_like_exact_fractions(spark, ratios):
     ties = [(steps, 2) for steps in range(-500, 501, 100)]

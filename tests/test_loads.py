@@ -5,6 +5,8 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from saleslake.functions.times import TimeRange
@@ -55,6 +57,18 @@ def test_scheduled_runs_load_each_sale_once(spark, lake):
     ]
 
 
+@settings(max_examples=2, deadline=None, derandomize=True)
+@given(st.sets(st.integers(1, 59), min_size=2, max_size=3))
+def test_any_split_into_runs_gives_the_lake_of_one_migration(spark, tmp_path_factory, cuts):
+    times = [f"{8 + no // 5:02}:{no % 5 * 12:02}" for no in range(60)]
+    uploads = [upload(no % 45, time, cents=no, arrived=time) for no, time in enumerate(times)]
+    at_once, in_runs = (Lake(spark, str(tmp_path_factory.mktemp("lake"))) for _ in range(2))
+    loads.historical_load(star(spark, uploads), at_once)
+    for arrived in [*sorted(cuts), len(uploads)]:
+        loads.incremental_load(star(spark, uploads[:arrived]), in_runs)
+    assert sorted(in_runs.read().collect()) == sorted(at_once.read().collect())
+
+
 def test_a_migration_passes_unknown_columns_and_can_be_repeated(spark, lake):
     source = star(spark, [upload(1, "09:00"), upload(2, "2031-01-01 00:00", truck=2, method=2)])
     loads.historical_load(source, lake)
