@@ -25,7 +25,8 @@ from saleslake.reports import dashboard, estimates, payments, rankings, ratings,
 from saleslake.schema import EXTRACT_SCHEMA, SALES_SCHEMA
 from saleslake.session import build_session
 from saleslake.sources.catalog import query_period, register_lake
-from saleslake.sources.csv_files import read_csv, read_records
+from saleslake.sources.csv_files import read_csv
+from saleslake.sources.csv_splitting import read_records
 from saleslake.sources.database import Database
 from saleslake.sources.lake import Lake
 from saleslake.sources.stored_tables import VersionedTable

@@ -22,6 +22,17 @@ def revenue_by_truck(sales: DataFrame) -> DataFrame:
     return with_position(totals_by_name(_named(sales)), [F.desc("revenue"), "truck_name"])
 
 
+def revenue_by_current_name(sales: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Like `revenue_by_truck`, but under the names that the trucks have now.
+
+    Sales are added up per truck id first, so the join sees one row per truck.
+    """
+    by_id = sales.groupBy("truck_id").agg(F.count("*").alias("transactions"), revenue())
+    by_name = _named(by_id.join(trucks, "truck_id")).groupBy("truck_name")
+    totals = by_name.agg(*(F.sum(name).alias(name) for name in ("transactions", "revenue")))
+    return with_position(totals, [F.desc("revenue"), "truck_name"])
+
+
 def avg_value_by_truck(sales: DataFrame) -> DataFrame:
     """The mean amount per name, with its `position`. Names without amounts come last."""
     means = _named(sales).groupBy("truck_name").agg(mean_amount().alias("avg_total"))

@@ -9,11 +9,9 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from saleslake.functions.columns import column
 from saleslake.functions.parsing import NULL_TOKENS
-from saleslake.operators.cumulative import with_running_total
 from saleslake.schema import SALES_SCHEMA
 from saleslake.session import EXECUTION_SETTINGS, session_settings
 from saleslake.sources.location import Location
-from saleslake.sources.scratch import materialize
 
 # Spark's defaults would escape with backslashes and trim values.
 _DIALECT = {
@@ -64,31 +62,3 @@ def read_csv(
     # A cast keeps the mode in which it was declared, and only an ANSI cast raises.
     with session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
         return text.where(times_parse).select(values)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Files of any layout as rows of (`file_name`, `record_no`, `record_text`), counted from 0.
-
-    Large files are read in splits. A line starts a record if an even number of quotes precedes
-    it. A file that never closes its last quote is broken either way, and is cut at every line
-    so that its whole remainder does not become one record.
-    """
-    line = F.col("line")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(lines.withColumn("quotes", F.regexp_count(line, F.lit('"'))))
-
-    quoted = with_running_total(lines, ["file_name"], "line_no", "quotes", F.col("split"))
-    outside_quotes = (F.col("running_total") - F.col("quotes")) % 2 == 0
-    starts_record = outside_quotes | (F.col("group_total") % 2 == 1)
-    marked = quoted.select(*lines.columns, starts_record.cast("int").alias("starts"))
-    numbered = with_running_total(marked, ["file_name"], "line_no", "starts", F.col("split"))
-
-    in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", line)))["line"]
-    record_text = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    records = numbered.groupBy("file_name", (F.col("running_total") - 1).alias("record_no"))
-    return materialize(records.agg(record_text.alias("record_text")))

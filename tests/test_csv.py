@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from saleslake.functions.parsing import NULL_TOKENS
 from saleslake.operators.csv_records import all_columns, file_headers, scan_records
 from saleslake.session import session_settings
-from saleslake.sources.csv_files import read_csv, read_records, write_csv
+from saleslake.sources.csv_files import read_csv, write_csv
+from saleslake.sources.csv_splitting import read_records
 from tests.awkward_tables import TEXTS
 from tests.support import frame, sale, sales_frame, values
 

@@ -4,7 +4,8 @@ import pytest
 
 from saleslake.plans import stages
 from saleslake.plans.stages import StageCounts
-from saleslake.sources.csv_files import read_csv, read_records
+from saleslake.sources.csv_files import read_csv
+from saleslake.sources.csv_splitting import read_records
 from tests.support import at, star, upload, values
 
 UPLOADS = [upload(1, "10:00"), upload(2, "10:00:01"), upload(2, "11:00"), upload(None, "11:00")]
