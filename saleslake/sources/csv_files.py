@@ -13,10 +13,11 @@ from saleslake.schema import SALES_SCHEMA
 from saleslake.session import EXECUTION_SETTINGS, session_settings
 from saleslake.sources.location import Location
 
-# Spark's defaults would escape with backslashes and trim values.
+# Spark's defaults would escape with backslashes, swallow NUL characters and trim values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -37,7 +37,7 @@ SCHEMAS = {
 }
 
 TEXTS = [
-    *(None, "", "NA", "null", "Alpha", "alpha", "Alpha ", " ", "Café", "Café"),
+    *(None, "", "NA", "null", "Alpha", "alpha", "Alpha ", " ", "Caf\u00e9", "Cafe\u0301"),
     *("Ａ", "\U0001f366", 'The "Best", Ices', '"', '""', "back\\slash\\", "#1"),
     *("two\nlines", "dos\r\nline", "mac\rline", "\n", "nul\0", "\ufeffmarked", "long " * 1500),
 ]

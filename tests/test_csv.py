@@ -16,7 +16,7 @@ from tests.awkward_tables import TEXTS
 from tests.support import frame, sale, sales_frame, values
 
 RECORDS = "file_name string, record_no bigint, record_text string"
-tricky_text = st.text(alphabet='ab,"\\\n\r #\té\U0001f366', max_size=6)
+tricky_text = st.text(alphabet='ab,"\\\n\r #\t\0é\U0001f366', max_size=6)
 
 
 def as_record(fields) -> str:
