@@ -51,7 +51,8 @@ def mean_amount(amounts: Column | str = "total") -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """100 times part over whole, as a double; null for a whole of 0."""
-    return F.try_divide(part.cast("double") * 100, whole.cast("double"))
+    # Adding zero turns the -0.0 of nothing over a negative whole into 0.0.
+    return F.try_divide(part.cast("double") * 100, whole.cast("double")) + 0.0
 
 
 def ratio_to_hundredths(numerator: Column, count: Column) -> Column:

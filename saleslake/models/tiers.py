@@ -24,7 +24,8 @@ def spend_tiers(sales: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataF
     the histogram is accumulated once and each iteration only looks up places in it.
     """
     scratch = Scratch(sales.sparkSession)
-    counts = sales.where(F.col("total").isNotNull()).groupBy("payment_method", "total").count()
+    priced = sales.where(F.col("total").isNotNull())
+    counts = scratch.materialize(priced.groupBy("payment_method", "total").count())
     histogram = scratch.materialize(
         with_running_total(counts, ["payment_method"], "total", "count", amount_block("total"))
     )

@@ -2,7 +2,8 @@
 
 A group is cut into blocks, which are consecutive ranges of its ordering column. One window adds
 up the blocks of a group and another the rows of a block, so no task ever sees a whole group.
-Group keys and ordering values must not be null.
+Group keys and ordering values must not be null. The input is read twice, so if it is costly to
+compute, pass it as a written table.
 """
 
 from collections.abc import Callable, Mapping, Sequence

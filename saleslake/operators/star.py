@@ -63,8 +63,8 @@ class Star:
     def triaged(self) -> DataFrame:
         """`first_uploads` together with an account of all other uploads, from a single read.
 
-        Where `_outcome` is LOADABLE, the row is a first upload and `_copies` counts its like.
-        One more row each stands for all ORPHANED and all INCOMPLETE uploads.
+        A row whose `_outcome` is LOADABLE is a first upload. One more row each stands for all
+        ORPHANED and all INCOMPLETE uploads. `_copies` counts the uploads that a row stands for.
         """
         trucks = self.trucks.select("truck_id", F.lit(True).alias("_truck"))
         methods = self.payment_methods.select("payment_method_id", F.lit(True).alias("_method"))

@@ -85,8 +85,12 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 def sample_transactions(
     sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """A repeatable sample. A seeded hash of the id takes all rows of a transaction or none."""
-    return sales.where(F.pmod(F.xxhash64(F.lit(seed), "transaction_id"), F.lit(one_in)) == 0)
+    """A repeatable sample. A seeded hash of the id takes all rows of a transaction or none.
+
+    The lowest hashes are taken, so a thinner sample is always part of a denser one.
+    """
+    highest_taken = -(2**63) + 2**64 // one_in - 1
+    return sales.where(F.xxhash64(F.lit(seed), "transaction_id") <= highest_taken)
 
 
 def headline_from_sample(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:

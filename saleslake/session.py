@@ -34,7 +34,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the work in a block and restore the old values after it."""
+    """Apply settings for a block and restore the old values after it.
+
+    They hold for the whole session meanwhile, so give concurrent jobs a session each.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

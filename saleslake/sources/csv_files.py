@@ -59,6 +59,7 @@ def read_csv(
         present = F.when(~column(name).isin(tokens), column(name))
         values.append(present.cast(data_type).alias(name))
         if isinstance(data_type, TimestampNTZType):
+            # Never false. It puts the cast in a filter, where column pruning cannot remove it.
             times_parse &= present.isNull() | (F.hour(present.cast(data_type)) >= 0)
     # A cast keeps the mode in which it was declared, and only an ANSI cast raises.
     with session_settings(spark, {"spark.sql.ansi.enabled": "true"}):

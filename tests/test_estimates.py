@@ -72,3 +72,4 @@ def test_a_sample_takes_whole_transactions_whatever_the_layout(spark, sample_dir
     sampled = values(sample_transactions(sales), "transaction_id")
     assert Counter(sampled).items() <= Counter(values(sales, "transaction_id")).items()
     assert values(sample_transactions(sales.repartition(5)), "transaction_id") == sampled
+    assert set(values(sample_transactions(sales, one_in=25), "transaction_id")) < set(sampled)

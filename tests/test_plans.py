@@ -1,6 +1,7 @@
 """The shape of the plans: what reaches the scans, and that a hot key is not left to one task."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -115,3 +116,9 @@ def test_working_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
         assert work.materialize(spark.range(3)).count() == 3
         assert work.name in scratch.shared_folder(spark).children()
     assert not work.location.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
