@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.balancing import join_back
-from saleslake.sources.scratch import Scratch
+from saleslake.sources.scratch import Iterate
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     A root is the smallest node of its component and has no row of its own.
     """
-    scratch = Scratch(links.sparkSession)
+    current = Iterate()
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    links = scratch.materialize(links.where(F.col("node") != F.col("lower")).distinct())
+    links = current.advance(links.where(F.col("node") != F.col("lower")).distinct())
     while not _is_star_forest(links):
-        links = scratch.materialize(_small_star(_large_star(links)))
+        links = current.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("lower", "root")
 
 

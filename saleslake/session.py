@@ -14,6 +14,12 @@ EXECUTION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# A written table is all that later steps read, so its shuffle files need not wait for a collection.
+TABLE_WRITE_SETTINGS = {
+    **EXECUTION_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 DEFAULT_SETTINGS = {
     **EXECUTION_SETTINGS,
     "spark.sql.session.timeZone": "UTC",

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,10 @@ from saleslake.sources.location import Location
 from saleslake.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Where a local session without a shared folder remembers the one that it was given instead.
+_LOCAL_FOLDER_SETTING = "saleslake.localScratchDir"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -19,8 +26,8 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="saleslake-"))
-        folder = context.getCheckpointDir()
+        folder = spark.conf.get(_LOCAL_FOLDER_SETTING, None) or tempfile.mkdtemp("-saleslake")
+        spark.conf.set(_LOCAL_FOLDER_SETTING, folder)
     return Location(spark, folder)
 
 
@@ -39,11 +46,13 @@ class OwnFolder:
 
 
 class Scratch(OwnFolder):
-    """A working folder that goes when its `with` block ends, or else when the application does."""
+    """A working folder that goes with its `with` block, its `scratch_scope` or the application."""
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(shared_folder(spark))
         self.location.storage.deleteOnExit(self.location.path)
+        if scope := _scope.get():
+            scope.callback(self.remove)
 
     def __enter__(self) -> Self:
         return self
@@ -72,6 +81,32 @@ class Scratch(OwnFolder):
         return self.materialize(rows.observe(observation, *named)), observation.get
 
 
+class Iterate:
+    """The newest table of an iteration. Writing the next one releases the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: Scratch | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write rows, which may read the current table, and make them the current table."""
+        superseded, self._folder = self._folder, Scratch(rows.sparkSession)
+        table = self._folder.materialize(rows)
+        if superseded:
+            superseded.remove()
+        return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows that a returned DataFrame reads; they are kept until the application ends."""
+    """Write rows that a returned DataFrame reads. They last as long as the `scratch_scope`."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, every working folder that this thread made inside it.
+
+    Results may read such folders, so write or collect them inside the block. Scopes nest.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

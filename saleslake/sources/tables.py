@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from saleslake.operators.star import Star
 from saleslake.schema import STAR_TABLES
-from saleslake.session import EXECUTION_SETTINGS, session_settings
+from saleslake.session import TABLE_WRITE_SETTINGS, session_settings
 from saleslake.sources.location import Location
 
 
@@ -27,6 +27,6 @@ def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
     spark = rows.sparkSession
     if mode == "overwrite":
         Location(spark, path).check_replaceable()
-    with session_settings(spark, EXECUTION_SETTINGS):
+    with session_settings(spark, TABLE_WRITE_SETTINGS):
         rows.write.parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
