@@ -239,12 +239,14 @@ def _find_new_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         suffixes = ranges(offsets[:-1], np.diff(offsets) - width + 1)
         factors = longest_previous_factors(sliding_window_view(data, width)[suffixes])
         new = suffixes[factors < width]
-        starts, ends = merged_spans(new, new + 1)
-        row = offsets.searchsorted(starts, "right") - 1
-        start = blocks["start"].to_numpy()[row] + starts - offsets[row]
+        row = offsets.searchsorted(new, "right") - 1
+        # Adding the row parts the last window of one block from the first of the next.
+        firsts = np.flatnonzero(np.diff(new + row, prepend=-2) > 1)
+        row, windows = row[firsts], np.diff(firsts, append=len(new))
+        start = blocks["start"].to_numpy()[row] + new[firsts] - offsets[row]
         yield pa.record_batch(
             {name: blocks[name].to_numpy()[row] for name in KEY}
-            | {"start": start.astype(np.int32), "windows": (ends - starts).astype(np.int32)}
+            | {"start": start.astype(np.int32), "windows": windows.astype(np.int32)}
         )
 
 
