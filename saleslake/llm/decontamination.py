@@ -31,7 +31,7 @@ from saleslake.llm.documents import (
     keyed_texts,
     whole_text,
 )
-from saleslake.llm.hash_filter import HashFilter, broadcast_filter
+from saleslake.llm.hash_filter import HashFilter, broadcast_filter, join_few
 from saleslake.llm.words import split_words
 from saleslake.operators.balancing import join_back
 from saleslake.sources.scratch import Scratch, materialize
@@ -119,7 +119,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
             .groupBy(*KEY)
             .agg(F.collect_list(F.struct("item", "words", "starts")).alias("suspects"))
         )
-        leaks = texts.join(suspects, KEY).mapInArrow(
+        leaks = join_few(texts, suspects, KEY).mapInArrow(
             partial(_align, matching), f"{KEY_FIELDS}, item long, score double"
         )
         return materialize(leaks.distinct().join(items, "item").select(*KEY, "item_id", "score"))

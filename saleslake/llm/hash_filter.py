@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.sharing import share
 
-# 16 MB. A larger set makes more false alarms, never a larger table or a miss.
-MAX_FILTER_WORDS = 1 << 21
+# 8 MB of bits. A larger set makes more false alarms, never a larger table or a miss.
+MAX_FILTER_WORDS = 1 << 20
 # Each hash sets three bits of one word. These are the shifts that choose them.
 _BIT_SHIFTS = (58, 52, 46)
 
@@ -31,13 +31,40 @@ class HashFilter:
 
 
 def broadcast_filter(rows: DataFrame, name: str) -> Broadcast[HashFilter]:
-    """Build the filter of a column of hashes. At most `MAX_FILTER_WORDS` rows are collected."""
-    size = min(MAX_FILTER_WORDS, 2 << rows.count().bit_length())
+    """The filter of a column of hashes, for tasks. At most `MAX_FILTER_WORDS` are collected."""
+    size = _words_for(rows)
+    filled = _filled_words(rows, F.col(name), size).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["word_no"].to_numpy()] = filled["word"].to_numpy()
+    return share(rows.sparkSession, HashFilter(words.view(np.uint64)))
+
+
+def join_few(many: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that shuffles only those of `many` rows that pass the filter of `few`.
+
+    At most `MAX_FILTER_WORDS` are broadcast. Past some ten million keys they let more and more
+    rows through, and this turns into a plain join. `few` is read three times.
+    """
+    size, hashed = _words_for(few), F.xxhash64(*keys)
+    words = F.broadcast(_filled_words(few, hashed, size))
+    passes = (F.col("word_no") == hashed.bitwiseAND(size - 1)) & (
+        F.col("word").bitwiseAND(_bits(hashed)) == _bits(hashed)
+    )
+    return many.join(words, passes, "left_semi").join(few, keys)
+
+
+def _words_for(rows: DataFrame) -> int:
+    return min(MAX_FILTER_WORDS, 2 << rows.count().bit_length())
+
+
+def _filled_words(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    word_no = hashed.bitwiseAND(size - 1).alias("word_no")
+    return rows.groupBy(word_no).agg(F.bit_or(_bits(hashed)).alias("word"))
+
+
+def _bits(hashed: Column) -> Column:
     one, mask = F.lit(1).cast("long"), F.lit(0).cast("long")
     for shift in _BIT_SHIFTS:
-        bit = F.shiftrightunsigned(name, shift).bitwiseAND(63).cast("int")
+        bit = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
-    filled = rows.groupBy(F.col(name).bitwiseAND(size - 1)).agg(F.bit_or(mask)).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return share(rows.sparkSession, HashFilter(words.view(np.uint64)))
+    return mask
