@@ -42,10 +42,11 @@ NOTATIONS = (
     ),
     Notations(
         "card",
-        "4##############L|5### #### #### ###L|4###.####.####.###L|5###/####/####/###L|"
-        "37## ###### ####L|################|####-####-####-####|#### #### #### ####",
+        "4##############L|5##############L|5### #### #### ###L|4###.####.####.###L|"
+        "5###/####/####/###L|37## ###### ####L|################|####-####-####-####|"
+        "#### #### #### ####",
         "|||card |Visa |paid with |credit card no. |Kreditkarte |carte |tarjeta ",
-        "|||| ##/##| ###| ################",
+        "|||| ##/##| ###",
     ),
     Notations(
         "phone",
