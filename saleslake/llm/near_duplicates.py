@@ -32,6 +32,7 @@ from saleslake.llm.documents import (
     keyed_texts,
     spare_name,
 )
+from saleslake.llm.hash_filter import join_few
 from saleslake.llm.order_minhash import ROUNDING, OrderMinHash
 from saleslake.operators.balancing import join_back
 from saleslake.operators.components import component_roots
@@ -81,7 +82,7 @@ def _classes(docs: DataFrame, method: OrderMinHash, tile_shingles: int) -> DataF
         followers = materialize(_followers(nodes))
         involved = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
         involved = materialize(nodes.join(involved, "node").select("node", *KEY, "size"))
-        texts = materialize(texts.join(involved, KEY).dropDuplicates(KEY).drop(*KEY))
+        texts = materialize(join_few(texts, involved, KEY).dropDuplicates(KEY).drop(*KEY))
 
         roots = component_roots(_links_to_leaders(followers, texts, method))
         members = _open_buckets(_with_roots(followers.drop("leader"), roots))
