@@ -9,8 +9,8 @@ none is expanded into all its pairs:
 2. A bucket stays open if its other nodes still lie in several components. A node can join another
    component only if enough of its shingles occur outside its own. Counting those dismisses the
    documents that merely share boilerplate, and can lose no link.
-3. What is left is compared across components in tiles of bounded size, which return only the links
-   that join something.
+3. The open buckets of one leader hold much the same nodes, and are taken together. They are
+   compared across components in tiles of bounded size, which return only links that join something.
 """
 
 from collections.abc import Iterator
@@ -85,9 +85,11 @@ def _classes(docs: DataFrame, method: OrderMinHash, tile_shingles: int) -> DataF
         texts = materialize(join_few(texts, involved, KEY).dropDuplicates(KEY).drop(*KEY))
 
         roots = component_roots(_links_to_leaders(followers, texts, method))
-        members = _open_buckets(_with_roots(followers.drop("leader"), roots))
+        members = _in_several_components(_with_roots(followers, roots), "bucket")
+        members = materialize(members.drop("bucket").distinct())
         if not members.isEmpty():
-            members = _open_buckets(members.join(_able_to_link(members, texts, method), "node"))
+            members = members.join(_able_to_link(members, texts, method), "node")
+            members = materialize(_in_several_components(members, "leader"))
         if not members.isEmpty():
             links = _links_in_tiles(members, texts, method, tile_shingles)
             roots = component_roots(roots.union(links))
@@ -163,10 +165,6 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     return join_back(rows, roots.where("differ"), [key], "left_semi")
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    return materialize(_in_several_components(members, "bucket"))
-
-
 def _able_to_link(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `node` and `size` of members that have enough shingles in other components."""
 
@@ -188,16 +186,16 @@ def _able_to_link(members: DataFrame, texts: DataFrame, method: OrderMinHash) ->
 def _links_in_tiles(
     members: DataFrame, texts: DataFrame, method: OrderMinHash, tile_shingles: int
 ) -> DataFrame:
-    """Links between roots, from comparing each bucket's members across components.
+    """Links between roots, from comparing the members under each leader across components.
 
-    Members are dealt into blocks, those of the bucket's largest component into the last ones. A
-    tile is two blocks, and there is none for two blocks of that component.
+    Members are dealt into blocks, those of the largest component into the last ones. A tile is
+    two blocks, and there is none for two blocks of that component.
     """
     weight = F.sum(F.col("size") + _SHINGLES_PER_TEXT) / (tile_shingles / 2)
     layout = (
-        members.groupBy("bucket", "root")
+        members.groupBy("leader", "root")
         .agg(weight.alias("weight"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.max(F.struct("weight", "root"))["root"].alias("main_root"),
             F.ceil(F.max("weight")).alias("main_blocks"),
@@ -214,12 +212,12 @@ def _links_in_tiles(
         return _link_tile(tile, method)
 
     return (
-        join_back(members, layout, ["bucket"])
+        join_back(members, layout, ["leader"])
         .join(texts.drop("size"), "node")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .where(F.col("block") != F.col("partner"))
-        .select("bucket", F.array_sort(F.array("block", "partner")).alias("tile"), "root", "text")
-        .groupBy("bucket", "tile")
+        .select("leader", F.array_sort(F.array("block", "partner")).alias("tile"), "root", "text")
+        .groupBy("leader", "tile")
         .applyInArrow(link, _LINKS)
     )
 
