@@ -3,6 +3,12 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On a mounted disk Hadoop gives every file a `.crc` twin. Parquet pages have their own checksums.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 class Location:
     """A file or folder, named by a path or URI. Rows never travel through this class.
@@ -45,6 +51,10 @@ class Location:
         names = self._relative_paths(self.storage.listStatus(self.path))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self.storage.getContentSummary(self.path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern with wildcards, relative to it."""
         return self._relative_paths(self.storage.globStatus((self / pattern).path))
@@ -54,6 +64,10 @@ class Location:
         if foreign := [name for name in self.children() if not name.startswith("part-")]:
             raise FileExistsError(f"Not replacing {self.uri}, which holds {foreign[0]}")
 
+    def parquet_write_options(self) -> dict[str, object]:
+        """The writer options that suit this kind of storage."""
+        return _WITHOUT_CHECKSUM_FILES if self.storage.getUri().getScheme() == "file" else {}
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self.storage.open(self.path)

@@ -16,12 +16,6 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
-# On a mounted disk Hadoop gives every file a `.crc` twin. Parquet pages have their own checksums.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 def grouped_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give a small folder one writer, and so one file, and split a large one over many."""
@@ -50,8 +44,7 @@ def _write(rows: DataFrame, root: str, columns: Sequence[str], mode: str) -> int
         # With no marker file, an empty batch leaves no file at all.
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
     }
-    if Location(rows.sparkSession, root).storage.getUri().getScheme() == "file":
-        options |= _WITHOUT_CHECKSUM_FILES
+    options |= Location(rows.sparkSession, root).parquet_write_options()
     # Counted in the writing stage, where Spark takes each task's figure once despite retries.
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))

@@ -25,8 +25,9 @@ def read_star(spark: SparkSession, folder: str) -> Star:
 def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write rows with one of Spark's save modes, and return the table as read back."""
     spark = rows.sparkSession
+    target = Location(spark, path)
     if mode == "overwrite":
-        Location(spark, path).check_replaceable()
+        target.check_replaceable()
     with session_settings(spark, TABLE_WRITE_SETTINGS):
-        rows.write.parquet(path, mode)
+        rows.write.options(**target.parquet_write_options()).parquet(path, mode)
     return spark.read.schema(rows.schema).parquet(path)
