@@ -4,19 +4,21 @@ This is k-means. MLlib's version seeds by partition and adds in arrival order, s
 can change with the layout of the input. Here the same sales always give the same segments.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.columns import double_array
+from saleslake.functions.columns import computed_once, double_array
 from saleslake.sources.scratch import materialize
 
 SEGMENTS = 4
 MAX_ITERATIONS = 20
 
 _HOURS = 24
-_SEEDING_SAMPLE = 500
-_SEEDING_TRIES = 50
+_DRAWS_PER_SEED = 16
+_LARGEST_DISTANCE = 2.0
 _SETTLED = 1e-3
 # Shares are added as whole multiples of this step, which makes their sum independent of order.
 _SHARE_STEP = 2.0**-24
@@ -30,7 +32,7 @@ def trading_segments(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     trucks = materialize(hourly_profiles(sales))
     centres = _refine(trucks, _seed(trucks, segments))
-    return trucks.withColumn("segment", _nearest(centres)).drop("profile")
+    return trucks.withColumn("segment", _closest(centres)["segment"]).drop("profile")
 
 
 def hourly_profiles(sales: DataFrame) -> DataFrame:
@@ -48,24 +50,25 @@ def hourly_profiles(sales: DataFrame) -> DataFrame:
 
 
 def _seed(trucks: DataFrame, segments: int) -> np.ndarray:
-    """Different real profiles to start from: the best k-means++ draw on a fixed-size sample."""
-    different = trucks.groupBy("profile").count()
-    sample = different.orderBy(F.xxhash64("profile"), "profile").take(_SEEDING_SAMPLE)
-    profiles = np.array([row["profile"] for row in sample]).reshape(-1, _HOURS)
-    if len(sample) <= segments:
-        return profiles
-
-    weights = np.array([row["count"] for row in sample], dtype=float)
-    random = np.random.default_rng(0)
-    draws = []
-    for _ in range(_SEEDING_TRIES):
-        chosen, odds, distances = [], weights, np.inf
-        for _ in range(segments):
-            chosen.append(random.choice(len(profiles), p=odds / odds.sum()))
-            distances = np.minimum(distances, ((profiles - profiles[chosen[-1]]) ** 2).sum(axis=1))
-            odds = weights * distances
-        draws.append((odds.sum(), chosen))
-    return profiles[min(draws)[1]]
+    """Different real profiles to start from, by greedy k-means++ over all trucks.
+
+    Each seed is the best of a few draws, in which a truck's chance is its squared distance from the
+    seeds so far. A draw is a race of hashed waiting times, so it is one aggregate in any layout.
+    """
+    seeds: list[list[float]] = []
+    while len(seeds) < segments:
+        gap = _closest(np.array(seeds))["distance"] if seeds else F.lit(_LARGEST_DISTANCE)
+        far = trucks.select("truck_id", "profile", computed_once(gap).alias("gap")).where("gap > 0")
+        uniform = F.xxhash64("truck_id", "draw", F.lit(len(seeds))) / 2.0**64 + 0.5
+        arrival = F.struct(-F.log1p(-uniform) / F.col("gap"), "truck_id")
+        races = far.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_SEED))))
+        winners = races.groupBy("draw").agg(F.min_by("profile", arrival)).collect()
+        drawn = [profile for _, profile in sorted(winners)]
+        if not drawn:
+            break
+        costs = (_exact_sum(F.least("gap", _distance(profile))) for profile in drawn)
+        seeds.append(drawn[np.argmin(far.agg(*costs).first())])
+    return np.array(seeds).reshape(-1, _HOURS)
 
 
 def _refine(trucks: DataFrame, seeds: np.ndarray) -> np.ndarray:
@@ -82,19 +85,23 @@ def _refine(trucks: DataFrame, seeds: np.ndarray) -> np.ndarray:
 
 
 def _segment_means(trucks: DataFrame, centres: np.ndarray) -> np.ndarray:
-    shares = trucks.withColumn("segment", _nearest(centres)).select(
+    shares = trucks.withColumn("segment", _closest(centres)["segment"]).select(
         "segment", F.posexplode("profile").alias("hour", "share")
     )
-    steps = F.sum(F.rint(F.col("share") / _SHARE_STEP).cast("bigint"))
-    means = shares.groupBy("segment", "hour").agg(steps * _SHARE_STEP / F.count("*")).collect()
-    return np.array([mean for _, _, mean in sorted(means)]).reshape(-1, _HOURS)
+    means = shares.groupBy("segment", "hour").agg(_exact_sum(F.col("share")) / F.count("*"))
+    return np.array([mean for _, _, mean in sorted(means.collect())]).reshape(-1, _HOURS)
+
+
+def _exact_sum(values: Column) -> Column:
+    return F.sum(F.rint(values / _SHARE_STEP).cast("bigint")) * _SHARE_STEP
+
 
+def _distance(centre: Iterable[float]) -> Column:
+    gaps = F.zip_with("profile", double_array(centre), lambda own, mean: own - mean)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        gaps = F.zip_with("profile", double_array(centre), lambda own, mean: own - mean)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    ranked = [F.struct(distance(centre), F.lit(no)) for no, centre in enumerate(centres)]
-    choices = F.array(*ranked).cast("array<struct<distance: double, segment: int>>")
-    return F.array_min(choices)["segment"]
+def _closest(centres: np.ndarray) -> Column:
+    """The squared `distance` to the nearest centre, and that centre's `segment`."""
+    ranked = [F.struct(_distance(centre), F.lit(no)) for no, centre in enumerate(centres)]
+    return F.array_min(F.array(*ranked).cast("array<struct<distance: double, segment: int>>"))

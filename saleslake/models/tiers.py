@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saleslake.operators.cumulative import amount_block, place_at, with_running_total
-from saleslake.sources.scratch import Scratch
+from saleslake.sources.scratch import Iterate, Scratch, materialize
 
 # Where the centres start in the ascending order of a method's amounts.
 STARTING_SHARES = (Fraction(1, 6), Fraction(1, 2), Fraction(5, 6))
@@ -23,19 +23,21 @@ def spend_tiers(sales: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataF
     the lower median of its amounts. A tier is a consecutive stretch of the sorted amounts, so
     the histogram is accumulated once and each iteration only looks up places in it.
     """
-    scratch = Scratch(sales.sparkSession)
     priced = sales.where(F.col("total").isNotNull())
-    counts = scratch.materialize(priced.groupBy("payment_method", "total").count())
-    histogram = scratch.materialize(
-        with_running_total(counts, ["payment_method"], "total", "count", amount_block("total"))
-    )
+    with Scratch(sales.sparkSession) as scratch:
+        counts = scratch.materialize(priced.groupBy("payment_method", "total").count())
+        histogram = materialize(
+            with_running_total(counts, ["payment_method"], "total", "count", amount_block("total"))
+        )
     starts = [_amount_at(place_at(share)(F.col("group_total"))) for share in STARTING_SHARES]
     state = histogram.groupBy("payment_method").agg(F.array(*starts).alias("moved_to"))
 
     iterate, moving = _iteration(histogram), F.count_if(F.col("centres") != F.col("moved_to"))
+    current = Iterate()
     for _ in range(max_iterations):
-        state, progress = scratch.materialize_measured(iterate(state), methods_moving=moving)
-        if not progress["methods_moving"]:
+        progress = Observation()
+        state = current.advance(iterate(state).observe(progress, moving.alias("methods_moving")))
+        if not progress.get["methods_moving"]:
             break
 
     return (

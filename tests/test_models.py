@@ -57,6 +57,20 @@ def test_segments_explain_the_profiles_whatever_the_layout(spark, larger_sample_
     assert sorted(segments.trading_segments(reshuffled).collect()) == rows
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_few_night_trucks_among_thousands_get_their_own_segment(spark, partitions):
+    by_day = spark.range(5000).selectExpr("id", "8 + id % 3 * 4 AS peak")
+    by_night = spark.range(5000, 5005).selectExpr("id", "2L AS peak")
+    # The digits of its id give each truck a few sales at other hours, and so its own profile.
+    others = (f"array_repeat({20 + no}L, int(id div {9**no} % 9))" for no in range(4))
+    hours = f"explode(concat(array_repeat(peak, 400), {', '.join(others)})) AS hour"
+    sales = by_day.union(by_night).repartition(partitions).selectExpr("id AS truck_id", hours)
+    sales = sales.selectExpr("truck_id", "make_timestamp_ntz(2026, 3, 1, hour, 0, 0) AS sold_at")
+    groups = segments.trading_segments(sales).groupBy("segment", "peak_hour").count()
+    assert values(groups, "segment") == [0, 1, 2, 3]
+    assert values(groups, "peak_hour", "count") == [(2, 5), (8, 1667), (12, 1667), (16, 1666)]
+
+
 @pytest.mark.parametrize("profiles", [0, 1, 3, 5])
 def test_there_are_no_more_segments_than_profiles(spark, profiles):
     rows = [sale(0, f"1{no % profiles}:00", truck=no) for no in range(3 * profiles)]
