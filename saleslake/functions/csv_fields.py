@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear in time and flat in stack for fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
+_FIELD_WITH_STRAY_QUOTES = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -20,6 +22,21 @@ def raw_fields(record: Column) -> Column:
     )
 
 
+def opens_field(line: Column) -> Column:
+    """Whether the first line of a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf"^(?:{_FIELD_WITH_STRAY_QUOTES},)*+{_OPEN_FIELD}\z")
+
+
+def closes_open_field(line: Column) -> Column:
+    """For a line that starts inside a quoted field: does it end the record with sound quoting?
+
+    It is false if the quoting breaks, and null if a field is still open at the line's end.
+    """
+    reopened = F.concat(F.lit('"'), line)
+    goes_on = ~line.contains('"') | reopened.rlike(rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+    return F.when(~goes_on, reopened.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"))
+
+
 def unquoted(field: Column) -> Column:
     """The value of a raw field: outer quotes removed and doubled ones undone."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

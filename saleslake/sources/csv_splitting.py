@@ -1,83 +1,121 @@
 """Cut CSV files into records without giving a whole file to one task.
 
-Spark cannot split a file whose fields may hold line breaks. A line starts a record if an even
-number of quotes precedes it, though. Each split therefore counts its own quotes, and one summary
-row per split tells whether it begins inside a quoted field and how many records come before it.
+Spark cannot split a file whose fields may hold line breaks. Whether a line starts a record depends
+on one bit, though: is a quoted field open? Each line keeps, flips or sets that bit, and so does a
+whole split. Windows work it out within each split, and one summary row per split carries it on.
+
+A quote opens a field only at the field's start, and only if a later line closes it properly. A
+stray or unclosed quote therefore spoils its own line and no other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from saleslake.functions.csv_fields import closes_open_field, opens_field
 from saleslake.sources.scratch import Scratch, materialize
 
 _SPLIT = ["file_name", "split"]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Files of any layout as rows of (`file_name`, `record_no`, `record_text`), counted from 0.
-
-    A file that never closes its last quote is broken either way. It is cut at every line, so
-    that its whole remainder does not become one record.
-    """
+    """Files of any layout as rows of (`file_name`, `record_no`, `record_text`), counted from 0."""
     with Scratch(spark) as scratch:
-        lines = scratch.materialize(_counted_lines(spark, path))
-        placed = lines.join(scratch.materialize(_split_offsets(lines)), _SPLIT)
-        placed = placed.withColumn("record_no", F.col("records_before") + _records_begun() - 1)
-
-        begins_record = F.col("after_odd_quotes") == F.col("begins_in_quotes")
-        is_whole = F.col("unclosed") | (begins_record & (F.col("quotes") % 2 == 0))
-        in_order = F.array_sort(F.collect_list(F.struct("split", "lines", "line")))["line"]
-        long_records = placed.where(~is_whole).groupBy("file_name", "record_no")
+        lines = scratch.materialize(_lines(spark, path))
+        lines = scratch.materialize(_with_state_in_split(lines, scratch))
+        placed = lines.join(scratch.materialize(_split_offsets(lines)), _SPLIT).select(
+            "file_name",
+            (F.col("records_before") + _records_begun() - 1).alias("record_no"),
+            (_is_inside(F.col("starts_inside")) | F.col("flips")).alias("is_part"),
+            "split",
+            "line_no",
+            "line",
+        )
+        in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "line")))["line"]
+        long_records = placed.where("is_part").groupBy("file_name", "record_no")
         records = long_records.agg(F.array_join(in_order, "\n").alias("line")).unionByName(
-            placed.where(is_whole).select("file_name", "record_no", "line")
+            placed.where(~F.col("is_part")).select("file_name", "record_no", "line")
         )
         record_text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
         return materialize(records.select("file_name", "record_no", record_text))
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, with the `lines` of its split so far and the `odd_lines` among them."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        opens_field(F.col("value")).alias("opens"),
+        closes_open_field(F.col("value")).alias("closes"),
     )
-    in_split = Window.partitionBy(_SPLIT).orderBy("read_order")
-    return (
-        lines.withColumn("after_odd_quotes", _follows_odd_quotes(in_split))
-        .withColumn("lines", F.count("*").over(in_split))
-        .withColumn("odd_lines", F.count_if("after_odd_quotes").over(in_split))
-        .drop("read_order")
+
+
+def _with_state_in_split(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add what each line does to the bit, the bit before it, and the records begun so far."""
+    first_close = F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("line_no")))
+    splits = lines.groupBy(_SPLIT).agg(first_close.alias("closes"))
+    later_splits = Window.partitionBy("file_name").orderBy(F.desc("split"))
+    splits = splits.select(*_SPLIT, _nearest_close(later_splits).alias("closed_later"))
+
+    later_lines = Window.partitionBy(_SPLIT).orderBy(F.desc("line_no"))
+    gets_closed = F.coalesce(_nearest_close(later_lines), "closed_later", F.lit(False))
+    in_split = Window.partitionBy(_SPLIT).orderBy("line_no")
+    steps = (
+        lines.join(scratch.materialize(splits), _SPLIT)
+        .withColumn("flips", F.col("opens") & gets_closed)
+        # A line that leaves the same bit whichever it finds resets it first.
+        .withColumn("resets", F.col("flips") == F.col("closes").isNull())
+    )
+    return _with_state(steps, in_split).withColumns(
+        {
+            "begun_if_outside": F.count_if(~_is_inside(F.lit(False))).over(in_split),
+            "begun_if_inside": F.count_if(~_is_inside(F.lit(True))).over(in_split),
+        }
     )
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
-    file = Window.partitionBy("file_name")
-    in_file = file.orderBy("split")
+    """Per split, whether it `starts_inside` a field, and the `records_before` it."""
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    bit_after = (F.col("inside") & ~F.col("resets")) != F.col("flips")
+    splits = lines.groupBy(_SPLIT).agg(
+        F.bool_or("resets").alias("resets"),
+        F.max_by(bit_after, "line_no").alias("flips"),
+        *(F.max(name).alias(name) for name in ("begun_if_outside", "begun_if_inside")),
+    )
     return (
-        lines.groupBy(_SPLIT)
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("lines").alias("lines"),
-            F.max("odd_lines").alias("odd_lines"),
-        )
-        .withColumn("unclosed", F.sum("quotes").over(file) % 2 == 1)
-        .withColumn("begins_in_quotes", _follows_odd_quotes(in_file))
+        _with_state(splits, in_file)
+        .withColumnRenamed("inside", "starts_inside")
         .withColumn("records_before", F.sum(_records_begun()).over(in_file) - _records_begun())
-        .select(*_SPLIT, "unclosed", "begins_in_quotes", "records_before")
+        .select(*_SPLIT, "starts_inside", "records_before")
     )
 
 
-def _follows_odd_quotes(order: WindowSpec) -> Column:
-    return (F.sum("quotes").over(order) - F.col("quotes")) % 2 == 1
+def _nearest_close(backwards: WindowSpec) -> Column:
+    return F.last("closes", ignorenulls=True).over(_earlier_rows(backwards))
+
+
+def _with_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add `inside`, the bit before each step from a clear start, and if a reset `settled` it."""
+    earlier = _earlier_rows(order)
+    at_last_reset = F.max(F.when(F.col("resets"), F.col("flipped"))).over(earlier)
+    return steps.withColumn("flipped", F.count_if("flips").over(earlier)).withColumns(
+        {
+            "inside": (F.col("flipped") - F.coalesce(at_last_reset, F.lit(0))) % 2 == 1,
+            "settled": at_last_reset.isNotNull(),
+        }
+    )
+
+
+def _earlier_rows(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _is_inside(split_starts_inside: Column) -> Column:
+    return F.col("inside") != (split_starts_inside & ~F.col("settled"))
 
 
 def _records_begun() -> Column:
-    """How many of a split's `lines` begin a record."""
-    return (
-        F.when(F.col("unclosed"), F.col("lines"))
-        .when(F.col("begins_in_quotes"), F.col("odd_lines"))
-        .otherwise(F.col("lines") - F.col("odd_lines"))
+    return F.when(F.col("starts_inside"), F.col("begun_if_inside")).otherwise(
+        F.col("begun_if_outside")
     )

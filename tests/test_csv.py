@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -108,3 +109,25 @@ def test_files_are_cut_into_records_across_splits(spark, tmp_path, line_end):
         found = values(read_records(spark, str(tmp_path)), "file_name", "record_no", "record_text")
     assert [row[1:] for row in found if row[0].endswith("whole.csv")] == list(enumerate(records))
     assert [row[2] for row in found if row[0].endswith("torn.csv")] == ["a,b", '1,"open', "2,x"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_stray_or_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, line_end):
+    random = Random(4)
+    sound = ["1,x", '2,"a\nb"', '3,"a\n\n""b"",\nc"', '"a\nb","c\nd"', '4,"x,y"', '",\n",","']
+    files = {
+        "strays": [f'{no},12" Subs' if no in (17, 9000) else f"{no},x" for no in range(10_000)],
+        "long": [*(f'{no},"two\nlines"' for no in range(100)), '100,12" Subs'],
+        "unclosed": ['0,"open', *["1,x"] * 3000, '2,"quoted, and closed"', '3,"open again', "4,x"],
+        "mixed": random.choices([*sound, '5,12" Subs'], k=2000),
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(line_end.join(["a,b", *records, ""]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        found = read_records(spark, str(tmp_path))
+    texts = values(found.where("record_no > 0"), "file_name", "record_no", "record_text")
+    faults = values(scan_records(found, ("a",)).where("malformed"), "file_name")
+    expected = {"strays": 2, "long": 1, "unclosed": 2, "mixed": files["mixed"].count('5,12" Subs')}
+    for name, records in files.items():
+        assert [row[1:] for row in texts if row[0].endswith(name)] == list(enumerate(records, 1))
+        assert sum(file.endswith(name) for file in faults) == expected[name]
