@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.columns import column
+from saleslake.operators.balancing import join_back
 
 _ID_BUCKETS = 64
 
@@ -54,13 +55,22 @@ def dedup_transactions(sales: DataFrame) -> DataFrame:
 def without_known_ids(batch: DataFrame, stored: DataFrame, span: int | None) -> DataFrame:
     """The rows of a batch whose transaction is nowhere among the stored rows.
 
+    The batch is read several times; `span` is its `id_span`.
+    """
+    known = with_ids_of(stored.select("transaction_id"), batch, span).distinct()
+    return batch.join(known, "transaction_id", "left_anti")
+
+
+def with_ids_of(stored: DataFrame, batch: DataFrame, span: int | None) -> DataFrame:
+    """The stored rows whose transaction is in the batch.
+
     Ids rise over time, so a batch holds one dense range of them plus a few strays that were sent
     again. Only those ranges are looked up, which lets Parquet statistics skip nearly all of a
-    large history. The batch is read twice; `span` is its `id_span`.
+    large history.
     """
     ranges = (F.col("transaction_id").between(*bounds) for bounds in _id_ranges(batch, span))
-    known = stored.where(reduce(or_, ranges, F.lit(False))).select("transaction_id").distinct()
-    return batch.join(known, "transaction_id", "left_anti")
+    nearby = stored.where(reduce(or_, ranges, F.lit(False)))
+    return join_back(nearby, batch.select("transaction_id").distinct(), ["transaction_id"], "semi")
 
 
 def id_span() -> Column:
@@ -72,7 +82,7 @@ def _id_ranges(batch: DataFrame, span: int | None) -> list[list[int]]:
     """At most 33 inclusive ranges that hold all of a batch's ids."""
     ids = F.col("transaction_id").cast("bigint")
     bucket = F.shiftright(ids, (int(span or 0) // _ID_BUCKETS).bit_length())
-    buckets = batch.groupBy(bucket).agg(F.min(ids), F.max(ids))
+    buckets = batch.where(ids.isNotNull()).groupBy(bucket).agg(F.min(ids), F.max(ids))
     ranges, previous = [], None
     for number, lowest, highest in sorted(buckets.collect()):
         if previous == number - 1:

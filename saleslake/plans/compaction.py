@@ -8,84 +8,88 @@ from pyspark.sql import functions as F
 from saleslake.functions.columns import column
 from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.schema import HOUR_COLUMNS
-from saleslake.sources.journal import Journal
-from saleslake.sources.lake import Lake
-from saleslake.sources.partitioned import grouped_by_folder, replace_folders
-from saleslake.sources.scratch import OwnFolder, Scratch
+from saleslake.sources.lake import Lake, folder_name, folder_of
+from saleslake.sources.rewrites import complete_interrupted, replace_files
+from saleslake.sources.scratch import Scratch
 from saleslake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_HOUR = list(HOUR_COLUMNS)
+_FILE = ["object_key", "size_bytes"]
+
 
 def compact_lake(lake: Lake, period: TimeRange = ALL_TIME) -> int:
     """Merge the small files of each hour that the period touches, and drop exact copies.
 
-    Rows that only share an id all stay. An hour with nothing to gain keeps its files. The rows
-    are saved beside the lake before any folder is replaced, so the next run can restore what an
-    interrupted one was swapping. Returns the number of rows rewritten.
+    Rows that only share an id all stay. Zero-padded folders are merged into the unpadded one, and
+    an hour with nothing to gain keeps its files. The files that a run leaves are recorded, so the
+    next reads only the hours that have changed since. Returns the number of rows rewritten.
     """
     complete_interrupted(lake)
     if lake.is_empty(period):
         return 0
-    rows = lake.read(period=period.whole_hours())
-    saved, distinct_rows = _save_distinct(lake, rows)
+    record, written = lake.root / "_compactions/checked", 0
+    record.make_folder()
+    checked = lake.spark.read.schema("object_key string, size_bytes bigint").parquet(record.uri)
     with Scratch(lake.spark) as scratch:
-        hours = scratch.materialize(_hours_to_rewrite(lake.files(period), distinct_rows))
-        # A large hour is dealt out by row hash, so each of its files has a writer of its own.
-        values = [column(name) for name in rows.columns]
-        file_no = F.pmod(F.xxhash64(*values), F.col("_files"))
-        dealt = distinct_rows.join(hours, list(HOUR_COLUMNS)).repartition(*HOUR_COLUMNS, file_no)
-        written = replace_folders(dealt.select(values), lake.root.uri, HOUR_COLUMNS)
-    _finish(lake, saved)
+        hours = scratch.materialize(_changed_hours(lake.files(period), checked))
+        folders = _folders(_keys(hours))
+        if not folders:
+            return 0
+        untidy = scratch.materialize(_untidy_hours(lake, hours))
+        if old_files := _keys(untidy):
+            rows = lake.read_folders(_folders(old_files))
+            rewrite = replace_files(lake, old_files, _distinct_in_files(rows, untidy))
+            folders, written = sorted({*folders, *_folders(rewrite.files)}), rewrite.rows
+    write_table(lake.files_in(folders).select(_FILE).hint("rebalance"), record.uri, "append")
     log.info("Compaction rewrote %d rows of %s", written, lake.root.uri)
     return written
 
 
-def complete_interrupted(lake: Lake) -> None:
-    """Put back the rows that unfinished runs saved, keeping whatever has been appended since."""
-    unfinished = list(_journal(lake).unfinished())
-    if not unfinished:
-        return
-    log.warning("Completing %d interrupted compactions of %s", len(unfinished), lake.root.uri)
-    copies = [(lake.root / "_compactions" / name).uri for name in unfinished]
-    rescued = lake.spark.read.parquet(*copies, mergeSchema=True).drop("_copies")
-    their_hours = rescued.select(*HOUR_COLUMNS).distinct()
-    present = lake.read().join(their_hours, list(HOUR_COLUMNS), "left_semi")
-    saved, rows = _save_distinct(lake, rescued.unionByName(present, allowMissingColumns=True))
-    rows = grouped_by_folder(rows.drop("_copies"), HOUR_COLUMNS)
-    replace_folders(rows, lake.root.uri, HOUR_COLUMNS)
-    for name in unfinished:
-        _journal(lake).finish(name)
-    _finish(lake, saved)
-
-
-def _hours_to_rewrite(files: DataFrame, distinct_rows: DataFrame) -> DataFrame:
-    """The hours with copies or too many files, and the number of `_files` that each should get.
+def _changed_hours(files: DataFrame, checked: DataFrame) -> DataFrame:
+    """The hours with an unchecked file: their `_keys`, and the number of `_files` each should have.
 
     A file should hold what one task reads, which is `spark.sql.files.maxPartitionBytes`.
     """
     file_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files_needed = F.ceil(F.sum("size_bytes") / file_bytes)
-    sizes = files.groupBy(*HOUR_COLUMNS).agg(
-        F.least(F.count("*"), files_needed).alias("_files"),
-        (F.count("*") > files_needed).alias("_fragmented"),
+    is_padded = F.substring_index("object_key", "/", len(_HOUR)) != folder_name()
+    return (
+        files.join(checked.distinct().withColumn("_checked", F.lit(True)), _FILE, "left")
+        .groupBy(_HOUR)
+        .agg(
+            F.collect_list("object_key").alias("_keys"),
+            F.least(F.count("*"), files_needed).alias("_files"),
+            ((F.count("*") > files_needed) | F.bool_or(is_padded)).alias("_misshapen"),
+            (F.count("_checked") < F.count("*")).alias("_changed"),
+        )
+        .where("_changed")
     )
-    copied = distinct_rows.groupBy(*HOUR_COLUMNS).agg((F.max("_copies") > 1).alias("_copied"))
-    return sizes.join(copied, list(HOUR_COLUMNS)).where("_fragmented OR _copied")
 
 
-def _save_distinct(lake: Lake, rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    saved = OwnFolder(lake.root / "_compactions")
-    counted = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    saved_rows = write_table(counted, saved.location.uri, "append")
-    _journal(lake).begin(saved.name, {})
-    return saved, saved_rows
+def _untidy_hours(lake: Lake, hours: DataFrame) -> DataFrame:
+    """The hours to rewrite. Those whose files are in shape are searched for copies by row hash."""
+    in_shape = _folders(_keys(hours.where(~F.col("_misshapen"))))
+    if not in_shape:
+        return hours
+    rows = lake.read_folders(in_shape)
+    hashes = rows.groupBy(*_HOUR, F.xxhash64(*map(column, rows.columns))).count()
+    copied = hashes.where(F.col("count") > 1).select(*_HOUR, F.lit(True).alias("_copied"))
+    return hours.join(copied.distinct(), _HOUR, "left").where("_misshapen OR _copied")
+
+
+def _distinct_in_files(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """One shuffle deals a large hour into its files by row hash, and brings copies together."""
+    values = [column(name) for name in rows.columns]
+    file_no = F.pmod(F.xxhash64(*values), F.col("_files")).alias("_file_no")
+    dealt = rows.join(hours.select(*_HOUR, "_files"), _HOUR).select(*values, file_no)
+    return dealt.repartition(*_HOUR, "_file_no").distinct().drop("_file_no")
 
 
-def _finish(lake: Lake, saved: OwnFolder) -> None:
-    _journal(lake).finish(saved.name)
-    saved.remove()
+def _keys(hours: DataFrame) -> list[str]:
+    return [key for (keys,) in hours.select("_keys").collect() for key in keys]
 
 
-def _journal(lake: Lake) -> Journal:
-    return Journal(lake.root / "_compactions")
+def _folders(keys: list[str]) -> list[str]:
+    return sorted(set(map(folder_of, keys)))

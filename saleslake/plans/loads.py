@@ -1,8 +1,9 @@
 """Load source sales into the lake, each transaction once. Every load is safe to run again.
 
 A load reads the source once, keeps the first upload of each transaction that the lake lacks,
-attaches its dimensions, cleans it and appends it. Existing files are never touched, so changes
-and deletions at the source do not reach the lake. Failures are raised.
+attaches its dimensions, cleans it and appends it. Known ids are looked up in the lake's index,
+so existing files are neither read nor changed; `plans.repair` brings in the source's corrections.
+Failures are raised.
 """
 
 import logging
@@ -16,13 +17,12 @@ from pyspark.sql.types import StructType
 from saleslake.functions.money import sum_or_zero
 from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.operators.cleaning import clean_sales
-from saleslake.operators.dedup import id_span, without_known_ids
 from saleslake.operators.star import INCOMPLETE, LOADABLE, ORPHANED, Star
-from saleslake.plans import compaction
-from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.catalog import register_lake
+from saleslake.sources.id_index import LakeIds, id_extent
 from saleslake.sources.journal import Journal, new_step_name
 from saleslake.sources.lake import Lake
+from saleslake.sources.rewrites import complete_interrupted
 from saleslake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -79,8 +79,9 @@ def backfill_load(
 
 def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     """Append the transactions among the source's uploads that are nowhere in the lake."""
-    # Ids in the folders that an interrupted compaction was swapping would look unknown.
-    compaction.complete_interrupted(lake)
+    # Ids in the folders that an interrupted rewrite was swapping would be missed by a new index.
+    complete_interrupted(lake)
+    lake_ids = LakeIds(lake)
     outcome, copies = F.col("_outcome"), F.col("_copies")
     rows_by_outcome = {
         name: sum_or_zero(F.when(outcome == name, copies))
@@ -88,15 +89,15 @@ def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     }
     with Scratch(lake.spark) as scratch:
         triaged, found = scratch.materialize_measured(
-            source.triaged(), **rows_by_outcome, span=id_span()
+            source.triaged(), **rows_by_outcome, **id_extent()
         )
         new, rows_new = triaged.where(outcome == LOADABLE), found[LOADABLE]
-        if rows_new and not lake.is_empty():
-            new = without_known_ids(new, lake.read(SALES_SCHEMA), found["span"])
+        if rows_new and not lake_ids.index.is_empty():
+            new = lake_ids.index.unknown(new, found)
             new, left = scratch.materialize_measured(new, rows=sum_or_zero(copies))
             rows_new = left["rows"]
         sales = clean_sales(source.with_uploads(new.drop("_outcome", "_copies")).joined())
-        rows_appended = lake.append(sales) if rows_new else 0
+        rows_appended = lake_ids.append(sales, new) if rows_new else 0
 
     return LoadCounts(
         rows_selected=found[ORPHANED] + found[INCOMPLETE] + found[LOADABLE],
@@ -130,21 +131,21 @@ def _load(
     counts = None
     for run, bounds in journal.unfinished().items():
         log.warning("Resuming the unfinished load %s", run)
-        resumed = _run(source, lake, run, bounds)
+        resumed = _run(source, lake, run, bounds, table)
         if _period(bounds).covers(period):
             counts = resumed
     if counts is None:
         times = {"mark": mark, "since": period.since, "until": period.until}
         run, bounds = new_step_name(), {key: at and at.isoformat() for key, at in times.items()}
         journal.begin(run, bounds)
-        counts = _run(source, lake, run, bounds)
-    if table:
-        register_lake(lake, table, loaded_schema(source))
+        counts = _run(source, lake, run, bounds, table)
     return counts
 
 
-def _run(source: Star, lake: Lake, run: str, bounds: dict) -> LoadCounts:
+def _run(source: Star, lake: Lake, run: str, bounds: dict, table: str | None) -> LoadCounts:
     counts = append_new_sales(source.where(_period(bounds).holds(F.col("sold_at"))), lake)
+    if table:
+        register_lake(lake, table, _period(bounds))
     _journal(lake).finish(run, {"run": run, **bounds, **asdict(counts)})
     log.info("Load %s with %s: %s", run, bounds, counts)
     return counts

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.dedup import first_per_key
+from saleslake.operators.dedup import first_per_key, id_span, without_known_ids
 from saleslake.schema import SALES_COLUMNS
+from saleslake.sources.scratch import Scratch
 from saleslake.sources.stored_tables import VersionedTable
 
+_MERGED = "one row per transaction"
+
 
 def merged_sales(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """One whole row per transaction of two sets of cleaned sales.
@@ -27,6 +30,19 @@ def merged_sales(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_batch(table: VersionedTable, batch: DataFrame) -> None:
-    """Replace the table with its merge with a cleaned batch. A failure leaves it as it was."""
+    """Publish the table's merge with a cleaned batch. A failure leaves it as it was.
+
+    Only the first merge rewrites the stored rows. From then on they are one per transaction and
+    win over any batch, so a merge looks up the batch's ids and adds a folder with the new ones.
+    """
     existing = table.read() if table.exists() else batch.where(F.lit(False))
-    table.replace(merged_sales(existing, batch))
+    has_ids = "transaction_id" in existing.columns and "transaction_id" in batch.columns
+    if not (table.exists() and has_ids and table.label() == _MERGED):
+        table.replace(merged_sales(existing, batch), _MERGED if has_ids else None)
+        return
+    with Scratch(batch.sparkSession) as scratch:
+        firsts = merged_sales(existing.limit(0), batch)
+        firsts, found = scratch.materialize_measured(firsts, span=id_span())
+        new = scratch.materialize(without_known_ids(firsts, existing, found["span"]))
+        if not new.isEmpty():
+            table.extend(new)

@@ -45,6 +45,9 @@ SALES_SCHEMA = StructType(
 )
 SALES_COLUMNS = tuple(SALES_SCHEMA.names)
 
+# Every column of the lake whose type is fixed.
+KNOWN_TYPES = StructType([*SALES_SCHEMA, UPLOAD_SCHEMA["uploaded_at"]])
+
 # A staged sale before cleaning: all text, plus the time of the run that extracted it.
 EXTRACT_SCHEMA = StructType(
     [StructField(name, StringType()) for name in SALES_COLUMNS]

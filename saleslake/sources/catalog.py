@@ -1,44 +1,63 @@
 """Expose the lake as a named SQL table, without copying its files."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.functions.times import TimeRange
+from saleslake.functions.times import ALL_TIME, TimeRange
 from saleslake.schema import HOUR_COLUMNS
-from saleslake.sources.lake import Lake
+from saleslake.sources.lake import Lake, folder_numbers, is_unpadded_hour
 
 # Remembers which lake a table was registered for.
 _LAKE_PROPERTY = "saleslake.root"
 
 
-def register_lake(lake: Lake, table: str, written: StructType | None = None) -> None:
-    """Create the table if needed, then add the columns and hour folders that it lacks.
+def register_lake(lake: Lake, table: str, period: TimeRange = ALL_TIME) -> None:
+    """Create the table if needed, or add the columns and the period's hour folders that it lacks.
 
-    Call it again after a load. Columns are discovered from the footers of all files; for an
-    existing table, passing the schema that was just `written` saves that scan. A table of that
-    name that belongs to something else is an error.
+    The columns are those that the lake recorded as they were written, so no data file is opened.
+    Only a lake without that record has the footers of the period read. A table of that name that
+    belongs to something else is an error.
     """
     spark, root = lake.spark, lake.root.qualified()
+    schema = lake.recorded_schema() or lake.read(period=period).schema
     if not spark.catalog.tableExists(table):
         lake.root.make_folder()
         spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({lake.read().schema.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(HOUR_COLUMNS)})"
+            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
+            f" OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY ({', '.join(HOUR_COLUMNS)})"
             f" LOCATION :root TBLPROPERTIES ('{_LAKE_PROPERTY}' = :root)",
             {"table": table, "root": root},
         )
+        period = ALL_TIME
     else:
-        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
-        if dict(properties.collect()).get(_LAKE_PROPERTY) != root:
+        if _lake_root(spark, table) != root:
             raise ValueError(f"Table {table} exists and is not the table of the lake at {root}")
-        known, schema = spark.table(table).columns, written or lake.read().schema
+        known = spark.table(table).columns
         if added := StructType([field for field in schema if field.name not in known]):
             statement = f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toDDL()})"
             spark.sql(statement, {"table": table})
-    spark.catalog.recoverPartitions(table)
+    _add_hours(lake, table, lake.hour_folders(period))
+    spark.catalog.refreshTable(table)
+
+
+def crawl_lake(lake: Lake, table: str) -> None:
+    """Register the lake with the columns found in all its footers, whoever wrote the files."""
+    if not lake.is_empty():
+        lake.record_columns(lake.read().schema)
+    register_lake(lake, table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table as its files are now. That of a lake first gains any new hours and columns."""
+    if root := _lake_root(spark, table):
+        register_lake(Lake(spark, root), table)
+    else:
+        spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def query_period(
@@ -55,3 +74,30 @@ def query_period(
     """
     sales = spark.table(table).where(period.touches_folder() & period.holds(F.col("sold_at")))
     return spark.sql(sql, dict(parameters or {}), sales=sales)
+
+
+def _lake_root(spark: SparkSession, table: str) -> str | None:
+    properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
+    return dict(properties.collect()).get(_LAKE_PROPERTY)
+
+
+def _add_hours(lake: Lake, table: str, folders: list[str]) -> None:
+    spellings = defaultdict(list)
+    for folder in folders:
+        values = ", ".join(map("{}={}".format, HOUR_COLUMNS, folder_numbers(folder)))
+        spellings[f"PARTITION ({values})"].append(folder)
+
+    def alter(change: str, **parameters: str) -> None:
+        lake.spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": table, **parameters})
+
+    usual = {hour for hour, names in spellings.items() if all(map(is_unpadded_hour, names))}
+    if usual:
+        alter(f"ADD IF NOT EXISTS {' '.join(usual)}")
+    # A partition has one location, so an hour with a padded folder must point at the one in use.
+    for hour in spellings.keys() - usual:
+        filled = [name for name in spellings[hour] if (lake.root / name).glob("*.parquet")]
+        if len(filled) > 1:
+            raise ValueError(f"{' and '.join(filled)} hold the same hour; compact the lake first")
+        place = (lake.root / (filled or spellings[hour])[0]).qualified()
+        alter(f"ADD IF NOT EXISTS {hour} LOCATION :place", place=place)
+        alter(f"{hour} SET LOCATION :place", place=place)

@@ -1,24 +1,47 @@
 """The lake: cleaned sales as Parquet in unpadded `year=/month=/day=/hour=` folders."""
 
+import json
 import math
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from saleslake.functions.times import ALL_TIME, TimeRange, hour_parts
 from saleslake.schema import HOUR_COLUMNS, SALES_SCHEMA
 from saleslake.session import session_settings
+from saleslake.sources.journal import Journal, new_step_name
 from saleslake.sources.location import Location
 from saleslake.sources.partitioned import append_to_folders, grouped_by_folder
 
 # Only such folders are read, which leaves out query results and other strays below the root.
 # A truck's clock can be set to any year, so the year need not have four digits.
 _HOUR_FOLDER = re.compile("year=(-?[0-9]+)/month=([0-9]+)/day=([0-9]+)/hour=([0-9]+)")
+_DATA_FILE = re.compile("year=-?[0-9]+/month=[0-9]+/day=[0-9]+(/hour=[0-9]+)?/[^_.][^/]*")
+
+
+def folder_name() -> Column:
+    """The unpadded folder that a row's folder columns stand for."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in HOUR_COLUMNS))
+
+
+def folder_of(key: str) -> str:
+    """The folder of a file that is named by its path below the lake's root."""
+    return key.rpartition("/")[0]
+
+
+def folder_numbers(folder: str) -> tuple[int, ...]:
+    """The year, month, day and hour in a folder's name, as far as it has them."""
+    return tuple(int(level.partition("=")[2]) for level in folder.split("/"))
+
+
+def is_unpadded_hour(folder: str) -> bool:
+    """Whether this is an hour folder, spelled as the lake spells it."""
+    return bool(_HOUR_FOLDER.fullmatch(folder)) and not re.search("=-?0[0-9]", folder)
 
 
 def with_hour_columns(sales: DataFrame) -> DataFrame:
@@ -39,11 +62,42 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        # Appends that the index of ids has not yet taken in.
+        self.arrivals = Journal(self.root / "_arrivals")
+        self._schemas = self.root / "_schemas"
 
     def append(self, sales: DataFrame) -> int:
         """Add cleaned sales to their hour folders, checking no keys. Returns the rows written."""
         rows = grouped_by_folder(with_hour_columns(sales), HOUR_COLUMNS)
-        return append_to_folders(rows, self.root.uri, HOUR_COLUMNS)
+        if not self._schemas.children() and self.data_files():
+            self.record_columns(self.read().schema)
+        self.record_columns(sales.schema)
+
+        note, touched = new_step_name(), Observation()
+        self.arrivals.begin(note, {})
+        rows = rows.observe(touched, F.collect_set(folder_name()).alias("folders"))
+        written = append_to_folders(rows, self.root.uri, HOUR_COLUMNS)
+        self.arrivals.begin(f"{note}-written", touched.get)
+        self.arrivals.finish(note)
+        return written
+
+    def record_columns(self, schema: StructType) -> None:
+        """Note the columns of files that are about to be added. A known one must keep its type."""
+        known = self.recorded_schema() or StructType()
+        stored = [field for field in schema if field.name not in HOUR_COLUMNS]
+        for field in stored:
+            wanted = (known[field.name] if field.name in known.names else field).simpleString()
+            if field.simpleString() != wanted:
+                raise ValueError(f"The lake stores {wanted}, not {field.simpleString()}")
+        if added := [field for field in stored if field.name not in known.names]:
+            text = StructType(added).toNullable().json()
+            (self._schemas / f"after-{len(known):06}-columns.json").write_text(text)
+
+    def recorded_schema(self) -> StructType | None:
+        """All columns that were ever written, and the folder columns, without opening a file."""
+        texts = [(self._schemas / name).read_text() for name in self._schemas.children()]
+        fields = [field for text in texts for field in StructType.fromJson(json.loads(text))]
+        return _with_hour_fields(StructType(fields)) if fields else None
 
     def mark(self, not_after: datetime | None = None) -> datetime | None:
         """The start of the newest hour that holds a file; None for a missing or empty lake.
@@ -57,7 +111,7 @@ class Lake:
 
     def is_empty(self, period: TimeRange = ALL_TIME) -> bool:
         """Whether no hour that the period touches holds a file."""
-        return not any(_holds_data(self.root / folder) for folder in self._hour_folders(period))
+        return not any(_holds_data(self.root / folder) for folder in self.hour_folders(period))
 
     def read(self, schema: StructType | None = None, period: TimeRange = ALL_TIME) -> DataFrame:
         """The sales of a period, with their folder columns.
@@ -65,33 +119,69 @@ class Lake:
         Without a schema the columns are discovered from the footers of its files, because later
         loads may have added some. With one, a column that a file lacks is null.
         """
-        reader, folders = self.spark.read.format("parquet"), self._hour_folders(period)
-        if schema is None and any(_holds_data(self.root / folder) for folder in folders):
-            reader = reader.option("mergeSchema", True)
-        else:
-            reader = reader.schema(_with_hour_fields(schema or SALES_SCHEMA))
-        return self._load(reader, folders).where(period.holds(F.col("sold_at")))
+        sales = self.read_folders(self.hour_folders(period), schema)
+        return sales.where(period.holds(F.col("sold_at")))
+
+    def read_folders(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        """Like `read`, for the hour folders with these names."""
+        reader = self.spark.read.format("parquet")
+        filled = next((folder for folder in folders if _holds_data(self.root / folder)), None)
+        if not self._schemas.children():
+            self._check_adopted(filled)
+        if schema is None and filled:
+            return self._load(reader.option("mergeSchema", True), folders)
+        return self._load(reader.schema(_with_hour_fields(schema or SALES_SCHEMA)), folders)
 
     def files(self, period: TimeRange = ALL_TIME) -> DataFrame:
         """`object_key`, `size_bytes`, `modified_at` and the folder columns of each data file.
 
         No file is opened. There must be at least one in the hours that the period touches.
         """
+        return self.files_in(self.hour_folders(period))
+
+    def files_in(self, folders: list[str]) -> DataFrame:
+        """Like `files`, for the hour folders with these names."""
         local_time = F.col("modificationTime").cast("timestamp_ntz")
-        return self._load(self.spark.read.format("binaryFile"), self._hour_folders(period)).select(
+        return self._load(self.spark.read.format("binaryFile"), folders).select(
             F.substring_index("path", "/", -len(HOUR_COLUMNS) - 1).alias("object_key"),
             F.col("length").alias("size_bytes"),
             F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
             *HOUR_COLUMNS,
         )
 
-    def _hour_folders(self, period: TimeRange) -> list[str]:
-        """The folders that a period touches, so that the files of others are not even listed."""
+    def data_files(self) -> list[str]:
+        """The keys of all Parquet files in hour folders, and of those directly in day folders."""
+        patterns = ("year=*/month=*/day=*/*.parquet", "year=*/month=*/day=*/hour=*/*.parquet")
+        keys = (key for pattern in patterns for key in self.root.glob(pattern))
+        return list(filter(_DATA_FILE.fullmatch, keys))
+
+    def hour_folders(self, period: TimeRange = ALL_TIME) -> list[str]:
+        """The folders that a period touches. Other years, months and days are not even listed."""
         last_moment = period.until and period.until - timedelta.resolution
         first = period.since.timetuple()[:4] if period.since else (-math.inf,)
         last = last_moment.timetuple()[:4] if last_moment else (math.inf,)
-        matches = map(_HOUR_FOLDER.fullmatch, self.root.glob("year=*/month=*/day=*/hour=*"))
-        return [m[0] for m in matches if m and first <= tuple(map(int, m.groups())) <= last]
+
+        def below(prefix: str, depth: int) -> Iterator[str]:
+            level = re.compile(HOUR_COLUMNS[depth - 1] + "=-?[0-9]+")
+            for name in filter(level.fullmatch, (self.root / prefix).children()):
+                folder, deeper = prefix + name, HOUR_COLUMNS[depth:]
+                if not first[:depth] <= (numbers := folder_numbers(folder)) <= last[:depth]:
+                    continue
+                if not deeper:
+                    yield folder
+                elif numbers in (first[:depth], last[:depth]):
+                    yield from below(f"{folder}/", depth + 1)
+                else:
+                    yield from self.root.glob("/".join([folder, *(f"{n}=*" for n in deeper)]))
+
+        return list(filter(_HOUR_FOLDER.fullmatch, below("", 1)))
+
+    def _check_adopted(self, filled_folder: str | None) -> None:
+        """Refuse another loader's lake, which would read as null times or as no sales at all."""
+        in_day_folders = self.root.glob("year=*/month=*/day=*/*.parquet")
+        sample = filled_folder and self._load(self.spark.read.format("parquet"), [filled_folder])
+        if in_day_folders or (sample and "sold_at" not in sample.columns):
+            raise ValueError(f"Files at {self.root.uri} lack sold_at or an hour; adopt the lake")
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         root = self.root.uri.rstrip("/")

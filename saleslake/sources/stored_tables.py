@@ -1,16 +1,20 @@
 """Update tables on plain Parquet so that a crash or a replayed batch does no harm."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from saleslake.sources.journal import Journal
+from saleslake.sources.journal import Journal, new_step_name
 from saleslake.sources.location import Location
-from saleslake.sources.partitioned import grouped_by_folder, replace_folders
+from saleslake.sources.partitioned import append_to_folders, grouped_by_folder, replace_folders
 from saleslake.sources.scratch import OwnFolder, Scratch
 from saleslake.sources.tables import write_table
 
+_SMALL_FILE_BYTES = 8 << 20
+
 
 class UpsertTable:
     """A table with one folder per value of a column, such as a date or a bucket number.
@@ -30,6 +34,29 @@ class UpsertTable:
         """The stored rows; none before the first batch."""
         return self._read([self._root.uri] if self._root.children() else [])
 
+    def read_folders(self, values: Iterable[int]) -> DataFrame:
+        """The rows of some numbered folders. No other folder is listed."""
+        folders = (self._root / f"{self._folder_column}={value}" for value in values)
+        paths = [folder.uri for folder in folders if folder.exists()]
+        return self._read(paths, **({"basePath": self._root.uri} if paths else {}))
+
+    def append(self, rows: DataFrame, sorted_by: str) -> None:
+        """Add rows as new, sorted files, for tables in which a repeated row does no harm."""
+        self._complete_interrupted()
+        append_to_folders(self._laid_out(rows, [sorted_by]), self._root.uri, [self._folder_column])
+
+    def merge_small_files(self, values: Iterable[int], tolerated: int, sorted_by: str) -> None:
+        """Rewrite those numbered folders that have over `tolerated` files more than they need."""
+
+        def is_crowded(value: int) -> bool:
+            folder = self._root / f"{self._folder_column}={value}"
+            surplus = len(folder.children()) - tolerated
+            return surplus > 0 and surplus > folder.size() // _SMALL_FILE_BYTES
+
+        self._complete_interrupted()
+        if crowded := list(filter(is_crowded, values)):
+            self._replace(new_step_name(), self.read_folders(crowded), [sorted_by])
+
     def apply(
         self, batch_id: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
@@ -37,8 +64,7 @@ class UpsertTable:
 
         `merge` must keep rows in their folders and leave no touched folder empty.
         """
-        for step, details in self._journal.unfinished().items():
-            self._publish(step, self._pending / details["saved_as"])
+        self._complete_interrupted()
         if self._journal.is_finished(batch_id):
             return
 
@@ -48,26 +74,40 @@ class UpsertTable:
             if not seen["folders"]:
                 return
             touched = self.read().where(folder.isin(seen["folders"]))
-            saved = OwnFolder(self._pending)
-            write_table(merge(touched, changes).to(touched.schema), saved.location.uri, "append")
-        self._journal.begin(batch_id, {"saved_as": saved.name})
-        self._publish(batch_id, saved.location)
+            self._replace(batch_id, merge(touched, changes).to(touched.schema), [])
+
+    def _replace(self, step: str, rows: DataFrame, order: list[str]) -> None:
+        saved = OwnFolder(self._pending)
+        write_table(rows, saved.location.uri, "append")
+        details = {"saved_as": saved.name, "order": order}
+        self._journal.begin(step, details)
+        self._publish(step, details)
         saved.remove()
 
-    def _publish(self, batch_id: str, saved: Location) -> None:
-        rows = grouped_by_folder(self._read([saved.uri]), [self._folder_column])
+    def _complete_interrupted(self) -> None:
+        for step, details in self._journal.unfinished().items():
+            self._publish(step, details)
+
+    def _publish(self, step: str, details: dict) -> None:
+        saved = self._read([(self._pending / details["saved_as"]).uri])
+        rows = self._laid_out(saved, details.get("order", []))
         replace_folders(rows, self._root.uri, [self._folder_column])
-        self._journal.finish(batch_id)
+        self._journal.finish(step)
+
+    def _laid_out(self, rows: DataFrame, order: list[str]) -> DataFrame:
+        grouped = grouped_by_folder(rows, [self._folder_column])
+        return grouped.sortWithinPartitions(self._folder_column, *order)
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self._root.spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, paths: list[str], **options: str) -> DataFrame:
+        return self._root.spark.read.schema(self._schema).options(**options).parquet(*paths)
 
 
 class VersionedTable:
-    """A table that is replaced as a whole. Readers get the newest complete version.
+    """A table that changes by whole versions. Readers get the newest complete one.
 
-    Earlier versions stay in place, so a failed write never harms the current one. Expiring
-    them is left to the storage's retention rules.
+    A version is a folder of new files and a manifest, which also names the earlier folders that it
+    shares. Nothing is changed in place, so a failed write never harms the current version. Folders
+    that its manifest does not name may be expired.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -79,16 +119,42 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
+        manifest = self._manifest()
+        reader = self._root.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(*((self._root / name).uri for name in manifest["folders"]))
+
+    def label(self) -> str | None:
+        """What the last `replace` said about the table's rows."""
+        return self._manifest()["label"]
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Write the rows as a new version. They may be computed from the current one."""
+        self._publish(rows, [], label)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Publish a version that adds rows, and perhaps columns, to the current one's files."""
+        manifest, current = self._manifest(), self.read()
+        aligned = current.limit(0).unionByName(rows, allowMissingColumns=True)
+        if not set(current.dtypes) <= set(aligned.dtypes):
+            self.replace(current.unionByName(rows, allowMissingColumns=True), manifest["label"])
+        else:
+            self._publish(aligned, manifest["folders"], manifest["label"])
+
+    def _publish(self, rows: DataFrame, shared: list[str], label: str | None) -> None:
+        name = f"v{max(self._numbers(), default=0) + 1}"
+        schema = write_table(rows, (self._root / name).uri).schema.jsonValue()
+        manifest = {"folders": [*shared, name], "schema": schema, "label": label}
+        (self._root / name / "_COMPLETE").write_text(json.dumps(manifest))
+
+    def _manifest(self) -> dict:
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"No complete version of a table at {self._root.uri}")
-        return self._root.spark.read.parquet(current.uri)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Write the rows as a new version. They may be computed from the current one."""
-        version = self._root / f"v{max(self._numbers(), default=0) + 1}"
-        write_table(rows, version.uri)
-        (version / "_COMPLETE").write_text("")
+        if text := (current / "_COMPLETE").read_text():
+            return json.loads(text)
+        # An empty manifest stands for a version that is only its own folder.
+        schema = self._root.spark.read.parquet(current.uri).schema.jsonValue()
+        return {"folders": [current.uri.rpartition("/")[2]], "schema": schema, "label": None}
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._root.children() if name[1:].isdecimal()]

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from saleslake.functions.money import amount_per, revenue_from_cents
 from saleslake.operators.balancing import with_known_key
 from saleslake.operators.cleaning import method_label
-from saleslake.operators.dedup import id_span, without_known_ids
 from saleslake.operators.star import Star
 from saleslake.schema import REQUIRED_COLUMNS
 from saleslake.session import session_settings
+from saleslake.sources.id_index import IdIndex, id_extent
 from saleslake.sources.journal import new_step_name
 from saleslake.sources.location import Location
 from saleslake.sources.scratch import Scratch
 from saleslake.sources.stored_tables import UpsertTable
-from saleslake.sources.tables import write_table
 from saleslake.streaming.landing import Landing, run_batches
 
 REPORTING_PERIOD = "3 hours"
@@ -30,7 +29,7 @@ _PERIODS_SCHEMA = """
 """
 
 # The totals are stored by ranges of truck ids, so a batch rewrites only the ranges it touches.
-_TRUCKS_PER_FOLDER = 100_000
+_TRUCKS_PER_FOLDER = 128
 _TRUCK_FOLDERS = 1024
 _TOTALS_SCHEMA = """
     truck_id bigint, transactions bigint, amounts bigint, revenue decimal(38,2),
@@ -87,8 +86,8 @@ class PeriodRevenue:
 class TruckTotals:
     """Running figures per truck, counting only the first upload of each transaction.
 
-    The ids seen so far grow without end, so they are kept in a Parquet ledger with one folder
-    per batch and not in the stream's state.
+    The ids seen so far grow without end, so they are kept in an index on shared storage and not
+    in the stream's state. A batch reads only the id ranges that it has.
     """
 
     def __init__(
@@ -96,7 +95,7 @@ class TruckTotals:
     ) -> None:
         self._source = Star(landing.stream(), trucks, payment_methods)
         self._table = UpsertTable(landing.spark, f"{folder}/totals", _TOTALS_SCHEMA, "truck_range")
-        self._ledger = Location(landing.spark, f"{folder}/ledger")
+        self._ledger = IdIndex(Location(landing.spark, f"{folder}/ledger"))
         self._checkpoint = f"{folder}/checkpoint"
 
     def run(self) -> None:
@@ -111,30 +110,24 @@ class TruckTotals:
         return named.select(*names.columns, "transactions", "revenue", mean, "last_sold_at")
 
     def _store(self, uploads: DataFrame, batch_no: int) -> None:
-        truck_range = F.pmod(F.floor(F.col("truck_id") / _TRUCKS_PER_FOLDER), F.lit(_TRUCK_FOLDERS))
-        changes = (
-            self._enter_in_ledger(uploads, batch_no)
-            .groupBy("truck_id", truck_range.cast("int").alias("truck_range"))
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count("total").alias("amounts"),
-                revenue_from_cents(),
-                F.max("sold_at").alias("last_sold_at"),
-            )
-        )
-        self._table.apply(str(batch_no), changes, _add_to_trucks)
-
-    def _enter_in_ledger(self, uploads: DataFrame, batch_no: int) -> DataFrame:
-        """Record and return the batch's new transactions. A replay records the same ones."""
-        spark, entry = uploads.sparkSession, self._ledger / f"batch={batch_no}"
-        with Scratch(spark) as scratch:
+        """A replayed batch looks only at the ids of earlier ones, and so finds the same sales."""
+        with Scratch(uploads.sparkSession) as scratch:
             firsts = self._source.with_uploads(uploads).first_uploads()
-            if self._ledger.children():
-                firsts, found = scratch.materialize_measured(firsts, span=id_span())
-                reader = spark.read.schema(f"{firsts.schema.toDDL()}, batch bigint")
-                earlier = reader.parquet(self._ledger.uri).where(F.col("batch") < batch_no)
-                firsts = without_known_ids(firsts, earlier, found["span"])
-            return write_table(firsts, entry.uri, "overwrite")
+            new, extent = scratch.materialize_measured(firsts, **id_extent())
+            if not self._ledger.is_empty():
+                new = scratch.materialize(self._ledger.unknown(new, extent, before_batch=batch_no))
+            self._ledger.add(new, batch_no)
+            self._table.apply(str(batch_no), _per_truck(new), _add_to_trucks)
+
+
+def _per_truck(uploads: DataFrame) -> DataFrame:
+    truck_range = F.pmod(F.floor(F.col("truck_id") / _TRUCKS_PER_FOLDER), F.lit(_TRUCK_FOLDERS))
+    return uploads.groupBy("truck_id", truck_range.cast("int").alias("truck_range")).agg(
+        F.count("*").alias("transactions"),
+        F.count("total").alias("amounts"),
+        revenue_from_cents(),
+        F.max("sold_at").alias("last_sold_at"),
+    )
 
 
 def _add_to_trucks(stored: DataFrame, changes: DataFrame) -> DataFrame:

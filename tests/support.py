@@ -1,7 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from saleslake.operators.star import Star
 from saleslake.schema import SALES_SCHEMA, UPLOAD_SCHEMA
+from saleslake.sources.location import Location
 from tests.awkward_tables import SCHEMAS
 
 
@@ -66,9 +70,35 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
-    """The modification time of each Parquet file below a folder, by relative path."""
-    files = Path(folder).rglob("*.parquet")
-    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
+    """The modification time of each Parquet file that readers of a folder see, by relative path."""
+    files = {str(file.relative_to(folder)): file for file in Path(folder).rglob("*.parquet")}
+    return {name: file.stat().st_mtime_ns for name, file in files.items() if name[0] != "_"}
+
+
+@contextmanager
+def unreadable(folder: str | Path) -> Iterator[None]:
+    """Fill a folder's data files with made-up bytes for a while, so that opening one fails."""
+    contents = {Path(folder, name): Path(folder, name).read_bytes() for name in data_files(folder)}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+@contextmanager
+def dying_at_rename(renames_done: int) -> Iterator[None]:
+    """Expect the block to fail, since the storage goes away once so many data files have moved."""
+    rename, calls = Location.rename, count()
+
+    def failing(source: Location, target: Location) -> None:
+        if source.uri.endswith(".parquet") and next(calls) >= renames_done:
+            raise ConnectionError
+        rename(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "rename", failing)
+        yield
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

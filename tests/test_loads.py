@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.times import TimeRange
 from saleslake.plans import loads
+from saleslake.plans.compaction import compact_lake
 from saleslake.plans.loads import LoadCounts
 from saleslake.queries.common import new_table_name
+from saleslake.sources import id_index
 from saleslake.sources.lake import Lake
-from tests.support import at, data_files, star, upload, values
+from tests.support import at, data_files, sale, sales_frame, star, unreadable, upload, values
 
 FIRST_SALES = [upload(1, "09:30"), upload(2, "10:00"), upload(3, "10:20")]
 
@@ -137,3 +139,55 @@ def test_files_that_a_killed_job_left_are_never_published(spark, lake, tmp_path)
     shutil.copytree(Path(elsewhere.root.uri, "year=2026"), leftover)
     loads.incremental_load(star(spark, FIRST_SALES), lake)
     assert ids(lake) == [1, 2, 3]
+
+
+def test_a_batch_of_new_old_and_huge_ids_opens_no_stored_sale(spark, lake):
+    history = [upload(no << 30, f"2025-0{no}-01 10:00") for no in range(1, 6)]
+    loads.historical_load(star(spark, history), lake)
+    compact_lake(lake)
+    batch = [upload(key, "10:00") for key in (1 << 30, (5 << 30) + 1, 2**63 - 1)]
+    (unrelated_ids,) = Path(lake.root.uri).glob(f"_ids/*/id_range={3 << 8}")
+    with unreadable(lake.root.uri), unreadable(unrelated_ids):
+        counts = loads.incremental_load(star(spark, batch), lake, new_table_name())
+    assert counts == LoadCounts(3, 0, 0, 1, 0, 2)
+
+
+def test_the_index_notices_plain_appends_and_reads_only_their_hours(spark, lake):
+    loads.historical_load(star(spark, FIRST_SALES), lake)
+    with unreadable(lake.root.uri):
+        lake.append(sales_frame(spark, [sale(4, "2020-01-01 00:00"), sale(None, "03:00")]))
+        counts = loads.incremental_load(star(spark, [upload(4, "11:00"), upload(5, "11:00")]), lake)
+    assert (counts.rows_known, counts.rows_appended) == (1, 1)
+
+
+def test_the_index_survives_a_crash_between_the_sales_and_their_ids(spark, lake, monkeypatch):
+    loads.historical_load(star(spark, FIRST_SALES[:1]), lake)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(id_index.IdIndex, "add")
+        loads.incremental_load(star(spark, FIRST_SALES), lake)
+    assert ids(lake) == [1, 2, 3]
+    assert loads.incremental_load(star(spark, FIRST_SALES), lake).rows_known == 3
+
+
+def test_an_append_that_died_before_naming_its_hours_has_the_index_rebuilt(spark, lake, tmp_path):
+    loads.historical_load(star(spark, FIRST_SALES), lake)
+    lake.append(sales_frame(spark, [sale(4, "01:00")]))
+    (note,) = Path(lake.root.uri).glob("_arrivals/begun/step-*")
+    note.unlink()
+    lake.arrivals.begin("died", {})
+    assert loads.incremental_load(star(spark, [upload(4, "11:00")]), lake).rows_known == 1
+
+
+def test_a_new_index_forgets_sales_that_were_removed_by_hand(spark, lake):
+    loads.historical_load(star(spark, FIRST_SALES), lake)
+    shutil.rmtree(Path(lake.root.uri, "year=2026/month=3/day=1/hour=9"))
+    id_index.reindex(lake)
+    assert loads.historical_load(star(spark, FIRST_SALES), lake).rows_appended == 1
+
+
+def test_small_loads_do_not_pile_up_index_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(id_index, "MAX_SMALL_FILES", 1)
+    for count in range(1, 5):
+        loads.incremental_load(star(spark, [upload(no, "10:00") for no in range(count)]), lake)
+    assert ids(lake) == [0, 1, 2, 3]
+    assert len(list(Path(lake.root.uri).glob("_ids/*/id_range=0/*.parquet"))) == 2

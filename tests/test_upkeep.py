@@ -10,10 +10,23 @@ from pyspark.sql import functions as F
 from saleslake.functions.times import TimeRange
 from saleslake.plans import compaction, loads
 from saleslake.plans.merging import merge_batch
+from saleslake.plans.repair import repair_lake
 from saleslake.plans.summaries import DailySummary
-from saleslake.sources import stored_tables
+from saleslake.queries.common import new_table_name
+from saleslake.sources import rewrites, stored_tables
+from saleslake.sources.catalog import register_lake
 from saleslake.sources.stored_tables import VersionedTable
-from tests.support import at, data_files, sale, sales_frame, star, upload, values
+from tests.support import (
+    at,
+    data_files,
+    dying_at_rename,
+    sale,
+    sales_frame,
+    star,
+    unreadable,
+    upload,
+    values,
+)
 
 
 def dying_after_removing(folder: Path):
@@ -59,7 +72,7 @@ def test_compaction_of_a_period_takes_whole_hours(fragmented):
 def test_an_interrupted_compaction_loses_nothing(spark, fragmented, monkeypatch):
     hour = Path(fragmented.root.uri, "year=2026/month=3/day=1/hour=10")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(compaction, "replace_folders", dying_after_removing(hour))
+        patch.setattr(rewrites, "swap_files", dying_after_removing(hour))
         compaction.compact_lake(fragmented)
     fragmented.append(sales_frame(spark, [sale(5)]).withColumn("till", F.lit(1)))
     compaction.compact_lake(fragmented)
@@ -70,12 +83,79 @@ def test_an_interrupted_compaction_loses_nothing(spark, fragmented, monkeypatch)
 def test_a_load_after_an_interrupted_compaction_adds_no_known_id(spark, fragmented, monkeypatch):
     hour = Path(fragmented.root.uri, "year=2026/month=3/day=1/hour=10")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(compaction, "replace_folders", dying_after_removing(hour))
+        patch.setattr(rewrites, "swap_files", dying_after_removing(hour))
         compaction.compact_lake(fragmented)
     assert loads.incremental_load(star(spark, [upload(2, "10:00")]), fragmented).rows_known == 1
     assert values(fragmented.read(), "transaction_id") == [1, 2, 3, 3, 4]
 
 
+@pytest.mark.parametrize("renames_done", [None, 0, 1, 2])
+def test_padded_and_unpadded_folders_of_one_hour_never_gain_a_row(spark, lake, renames_done):
+    lake.append(sales_frame(spark, [sale(1), sale(2)]))
+    day = Path(lake.root.uri, "year=2026/month=3/day=1")
+    day.rename(day.with_name("day=01"))
+    table = new_table_name()
+    register_lake(lake, table)
+    assert values(spark.table(table), "transaction_id") == [1, 2]
+    lake.append(sales_frame(spark, [sale(2), sale(3)]))
+    with pytest.raises(ValueError, match="compact the lake first"):
+        register_lake(lake, table)
+
+    if renames_done is not None:
+        with dying_at_rename(renames_done):
+            compaction.compact_lake(lake)
+        assert lake.read().count() <= 4
+    compaction.compact_lake(lake)
+    register_lake(lake, table)
+    assert values(lake.read(), "transaction_id") == [1, 2, 3]
+    assert values(spark.table(table), "transaction_id") == [1, 2, 3]
+    assert len(data_files(lake.root.uri)) == len(files_of_hour(lake, 10)) == 1
+
+
+def test_a_later_compaction_opens_only_the_hours_that_changed(spark, fragmented):
+    compaction.compact_lake(fragmented)
+    with unreadable(fragmented.root.uri):
+        assert compaction.compact_lake(fragmented) == 0
+        fragmented.append(sales_frame(spark, [sale(7, "15:00")] * 2))
+        assert compaction.compact_lake(fragmented) == 1
+    assert values(fragmented.read(), "transaction_id") == [1, 2, 3, 3, 4, 7]
+
+
+@pytest.mark.parametrize("renames_done", [None, 1, 3])
+def test_a_repair_moves_corrected_sales_and_leaves_the_rest(spark, lake, renames_done):
+    agreeing = [sale(1, "08:00", None), sale(1, "08:30"), sale(9, "08:00")]
+    stale = [sale(2, "09:00"), sale(3, total="1"), sale(3, total="2")]
+    lake.append(sales_frame(spark, [*agreeing, *stale, sale(4)]).withColumn("till", F.lit(1)))
+    untouched = files_of_hour(lake, 8)
+    corrections = [upload(2, "12:00"), upload(3, "10:00", 300, arrived="11:00"), upload(3, "10:00")]
+    source = star(spark, [upload(1, "08:00", None), *corrections, upload(5, "10:00")])
+
+    if renames_done is None:
+        assert repair_lake(source, lake) == 2
+    else:
+        with dying_at_rename(renames_done):
+            repair_lake(source, lake)
+    assert repair_lake(source, lake) == 0
+    assert files_of_hour(lake, 8) == untouched
+    assert values(lake.read().where("hour > 8"), "transaction_id", "hour", "total", "till") == [
+        (2, 12, 7, None),
+        (3, 10, 3, None),
+        (4, 10, 7, 1),
+    ]
+
+
+def test_a_later_merge_shares_the_stored_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    merge_batch(table, sales_frame(spark, [sale(no) for no in range(50)]))
+    stored = set(table.read().inputFiles())
+    merge_batch(table, sales_frame(spark, [sale(7, total="1"), sale(50)]).selectExpr("*", "1 till"))
+    added = set(table.read().inputFiles()) - stored
+    assert values(spark.read.parquet(*added), "transaction_id") == [50]
+    assert values(table.read(), "transaction_id", "total", "till") == [
+        (no, 7, 1 if no == 50 else None) for no in range(51)
+    ]
+
+
 def test_merging_aligns_columns_and_is_repeatable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "cleaned"))
     table.replace(sales_frame(spark, [sale(1, total="9"), sale(1, total=None)]).drop("fsa_rating"))
