@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions import parsing
+from saleslake.functions.columns import computed_once
 from saleslake.functions.money import CENTS, cents_to_units
 from saleslake.schema import REQUIRED_COLUMNS, UNKNOWN_METHOD
 
+_PARSED_KEYS = "_saleslake_parsed_keys"
+
 
 def method_label(payment_method: Column) -> Column:
     """The label untouched, or `unknown` if there is none."""
@@ -68,12 +71,18 @@ def clean_extracts(extracted: DataFrame, absent: Column | None = None) -> DataFr
     for name in _TEXT_RULES.keys() & extracted.columns:
         value = _TEXT_RULES[name](F.col(name))
         values[name] = value if absent is None else F.when(~F.array_contains(absent, name), value)
-    return extracted.where(_is_kept(extracted, absent)).withColumns(values)
+    # The required values decide which rows stay, so they are parsed before the filter, and once.
+    required = [name for name in REQUIRED_COLUMNS if name in values]
+    keys = F.struct(*(values[name].alias(name) for name in required))
+    values |= {name: F.col(_PARSED_KEYS)[name] for name in required}
+    parsed = extracted.withColumn(_PARSED_KEYS, computed_once(keys))
+    return parsed.where(_is_kept(extracted, values, absent)).withColumns(values).drop(_PARSED_KEYS)
 
 
 def dropped_rows(extracted: DataFrame) -> DataFrame:
     """The rows that `clean_extracts` drops, exactly as they came."""
-    return extracted.where(~_is_kept(extracted, None))
+    keys = {name: _TEXT_RULES[name](F.col(name)) for name in REQUIRED_COLUMNS}
+    return extracted.where(~_is_kept(extracted, keys, None))
 
 
 def rejected_rows(extracted: DataFrame) -> DataFrame:
@@ -89,12 +98,12 @@ def rejected_rows(extracted: DataFrame) -> DataFrame:
     return extracted.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _is_kept(extracted: DataFrame, absent: Column | None) -> Column:
+def _is_kept(extracted: DataFrame, parsed: dict[str, Column], absent: Column | None) -> Column:
     kept = F.lit(True)
     for name in REQUIRED_COLUMNS:
         if name in extracted.columns:
             excused = F.lit(False) if absent is None else F.array_contains(absent, name)
-            kept &= _TEXT_RULES[name](F.col(name)).isNotNull() | excused
+            kept &= parsed[name].isNotNull() | excused
     if "has_card_reader" not in extracted.columns:
         return kept
     # The check sits in the filter, where column pruning cannot remove it.

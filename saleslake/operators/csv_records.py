@@ -4,6 +4,7 @@ The input has one row per record: `file_name`, `record_no` and `record_text`. A
 record is its header. Records are parsed where they lie; only the headers are joined to them.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from saleslake.functions.columns import computed_once
 from saleslake.functions.csv_fields import raw_fields, unquoted
 from saleslake.functions.parsing import without_null_tokens
-from saleslake.schema import SALES_COLUMNS
+from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
 from saleslake.sources.scratch import materialize
 
-# More different header names than this mean that the files have no real headers.
-MAX_COLUMNS = 1000
+# Where a row came from. The stages carry these columns, and the lake does not store them.
+PROVENANCE = ("file_name", "record_no")
 
-_RESERVED = ("file_name", "record_no", "malformed", "absent_columns")
+_RESERVED = (*PROVENANCE, "malformed", "broken_quoting", "absent_columns", *HOUR_COLUMNS)
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -30,17 +31,16 @@ def file_headers(records: DataFrame) -> DataFrame:
     return first.withColumn("header", F.coalesce(names, F.array()))
 
 
-def all_columns(headers: DataFrame) -> dict[str, str]:
+def all_columns(headers: DataFrame, time_column: str = "sold_at") -> dict[str, str]:
     """A column name for each known column and for every other name in the headers.
 
-    Spark ignores case in column names, so a name that would clash gets underscores appended.
+    The files call the time of a sale `time_column`. Spark ignores case in column names, so a name
+    that would clash gets underscores appended.
     """
-    found = headers.select(F.explode("header").alias("name")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The CSV headers hold more than {MAX_COLUMNS} different names")
-    columns: dict[str, str] = {}
-    taken = {"", *_RESERVED}
-    for name in dict.fromkeys([*SALES_COLUMNS, *sorted(row.name for row in found)]):
+    found = headers.select(F.explode("header")).distinct().collect()
+    columns = {time_column if name == "sold_at" else name: name for name in SALES_COLUMNS}
+    taken = {"", *_RESERVED, *SALES_COLUMNS}
+    for name in sorted({name for (name,) in found} - columns.keys()):
         columns[name] = name
         while columns[name].lower() in taken:
             columns[name] += "_"
@@ -52,14 +52,14 @@ def parse_records(records: DataFrame, headers: DataFrame, columns: Mapping[str,
     """One row of text values per non-empty record below a header.
 
     `columns` maps header names to column names; of repeated names the first counts. Null tokens,
-    missing trailing fields and the file's `absent_columns` are null. A record with broken
-    quoting or more fields than its header is `malformed` and has no values.
+    missing trailing fields and the file's `absent_columns` are null. A record with
+    `broken_quoting` or more fields than its header is `malformed` and has no values.
 
     Pass `headers` as a written table. Spark then knows its size, and broadcasts it if it is
     small or else splits the records of a very large file.
     """
     header, fields = F.col("header"), F.col("fields")
-    wanted = F.lit(list(columns))
+    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int"))
     layouts = headers.select(
         "file_name",
@@ -79,10 +79,16 @@ def parse_records(records: DataFrame, headers: DataFrame, columns: Mapping[str,
     values = F.transform(F.transform(picked, unquoted), without_null_tokens)
     parsed = split.withColumn("values", computed_once(F.when(~F.col("malformed"), values)))
     named = [F.get("values", index).alias(name) for index, name in enumerate(columns.values())]
-    return parsed.select("file_name", "record_no", *named, "malformed", "absent_columns")
+    broken_quoting = fields.isNull().alias("broken_quoting")
+    # Renewing the file name keeps a later grouping by file from relying on the join's partitions,
+    # which would stop Spark from splitting a very large file.
+    return parsed.withColumn("file_name", computed_once(F.col("file_name"))).select(
+        *PROVENANCE, *named, "malformed", broken_quoting, "absent_columns"
+    )
 
 
 def scan_records(records: DataFrame, names: tuple[str, ...] = SALES_COLUMNS) -> DataFrame:
     """The named columns of all files as one table of text, with a `malformed` flag."""
     headers = materialize(file_headers(records))
-    return parse_records(records, headers, {name: name for name in names}).drop("absent_columns")
+    parsed = parse_records(records, headers, {name: name for name in names})
+    return parsed.drop("broken_quoting", "absent_columns")

@@ -16,18 +16,17 @@ from saleslake.functions.parsing import is_bad_flag
 from saleslake.functions.times import time_literal
 from saleslake.operators.balancing import spread
 from saleslake.operators.cleaning import clean_extracts, clean_sales
-from saleslake.operators.csv_records import all_columns, file_headers, parse_records
+from saleslake.operators.csv_records import PROVENANCE, all_columns, file_headers, parse_records
 from saleslake.operators.star import Star
-from saleslake.schema import SALES_SCHEMA, UPLOAD_SCHEMA
+from saleslake.schema import KNOWN_TYPES
 from saleslake.sources.csv_files import read_csv, write_csv
+from saleslake.sources.csv_splitting import read_records
 from saleslake.sources.lake import Lake
 from saleslake.sources.location import Location
-from saleslake.sources.scratch import Scratch
+from saleslake.sources.scratch import Scratch, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_CLEANED_TYPES = StructType([*SALES_SCHEMA, UPLOAD_SCHEMA["uploaded_at"]])
-
 
 @dataclass(frozen=True)
 class StageCounts:
@@ -40,7 +39,7 @@ class StageCounts:
 
 @dataclass(frozen=True)
 class TransformReport:
-    """The rows written by the transform stage, and the `file_name` of each file it rejected."""
+    """The rows that cleaning wrote, and the `file_name` and `reason` of each rejected file."""
 
     rows_written: int
     rejected_files: DataFrame
@@ -60,33 +59,49 @@ def extract_stage(source: Star, mark: datetime | None, output: str) -> int:
     return written
 
 
-def transform_stage(records: DataFrame, output: str) -> TransformReport:
+def transform_stage(
+    records: DataFrame, output: str, time_column: str = "sold_at"
+) -> TransformReport:
     """Clean the records of CSV files of any layout, and replace the CSV at `output`.
 
     A file with a malformed record or a flag that is not a number is rejected as a whole. Rows
     keep their `file_name` and `record_no`, and columns that only some files have pass through.
+    The files' `time_column` is written as `sold_at`.
     """
-    spark = records.sparkSession
-    with Scratch(spark) as scratch:
-        headers = scratch.materialize(file_headers(records))
-        parsed = parse_records(spread(records), headers, all_columns(headers))
-        flag = F.col("has_card_reader")
-        faults = parsed.where(F.col("malformed") | is_bad_flag(flag))
-        rejected, found = Scratch(spark).materialize_measured(
-            faults.select("file_name").distinct(), files=F.count("*")
-        )
-        # Spark may clean a row before the join removes it, so it must not hold a bad flag.
-        harmless = parsed.withColumn("has_card_reader", F.when(~is_bad_flag(flag), flag))
-        accepted = harmless.join(rejected, "file_name", "left_anti")
-        cleaned = clean_extracts(accepted, absent=F.col("absent_columns"))
-        written = write_csv(cleaned.drop("malformed", "absent_columns"), output)
-    log.info("Cleaned %d rows and rejected %d files", written, found["files"])
+    report = Scratch(records.sparkSession)
+    with scratch_scope():
+        headers = materialize(file_headers(records))
+        rejected = report.materialize(_faulty_files(spread(records), headers))
+        written = write_csv(_cleaned(spread(records), headers, rejected, time_column), output)
+    log.info("Cleaned %d rows", written)
     return TransformReport(written, rejected)
 
 
-def partition_stage(cleaned_csv: str, lake: Lake, types: StructType = _CLEANED_TYPES) -> int:
+def load_staged_files(folder: str, time_column: str, lake: Lake) -> TransformReport:
+    """Check, clean and append a folder of CSV extracts, as `transform_stage` would clean them.
+
+    A file without the time column is rejected too, since its sales belong to no hour.
+    """
+    report = Scratch(lake.spark)
+    with scratch_scope():
+        records = read_records(lake.spark, folder)
+        headers = materialize(file_headers(records))
+        rejected = report.materialize(_faulty_files(records, headers, required=time_column))
+        sales = _cleaned(records, headers, rejected, time_column).drop(*PROVENANCE)
+        if "uploaded_at" in sales.columns:
+            sales = sales.withColumn("uploaded_at", F.col("uploaded_at").try_cast("timestamp_ntz"))
+        written = lake.append(sales)
+    log.info("Appended %d rows to %s", written, lake.root.uri)
+    return TransformReport(written, rejected)
+
+
+def partition_stage(
+    cleaned_csv: str, lake: Lake, types: StructType = KNOWN_TYPES, time_column: str = "sold_at"
+) -> int:
     """Append cleaned CSV to hour folders. One bad time fails the stage, and nothing is added."""
-    written = lake.append(read_csv(lake.spark, cleaned_csv, types))
+    types = StructType([*types]).add(time_column, "timestamp_ntz")
+    sales = read_csv(lake.spark, cleaned_csv, types).withColumnRenamed(time_column, "sold_at")
+    written = lake.append(sales.drop(*PROVENANCE))
     log.info("Appended %d rows to %s", written, lake.root.uri)
     return written
 
@@ -107,3 +122,35 @@ def staged_run(source: Star, mark: datetime | None, staging: str, lake: Lake) ->
     log.info("Cleaned %d rows", rows_cleaned)
     rows_appended = partition_stage(cleaned_csv, lake, cleaned.schema)
     return StageCounts(rows_extracted, rows_cleaned, rows_appended)
+
+
+def _faulty_files(records: DataFrame, headers: DataFrame, required: str | None = None) -> DataFrame:
+    """The `file_name` of each file that cannot be cleaned, and the gravest `reason`."""
+    faults = (
+        parse_records(records, headers, {"has_card_reader": "flag"})
+        .groupBy("file_name")
+        .agg(
+            F.bool_or("broken_quoting").alias("broken_quoting"),
+            F.bool_or("malformed").alias("malformed"),
+            F.bool_or(is_bad_flag(F.col("flag"))).alias("bad_flag"),
+        )
+    )
+    lacks_time = ~F.array_contains("header", required) if required else F.lit(False)
+    reason = (
+        F.when(F.col("broken_quoting") | (F.size("header") == 0), "broken_quoting")
+        .when(F.col("malformed"), "surplus_fields")
+        .when(F.col("bad_flag"), "bad_flag")
+        .when(lacks_time, "no_time_column")
+    )
+    judged = headers.join(faults, "file_name", "left")
+    return judged.select("file_name", reason.alias("reason")).dropna()
+
+
+def _cleaned(
+    records: DataFrame, headers: DataFrame, rejected: DataFrame, time_column: str
+) -> DataFrame:
+    """The cleaned rows of the accepted files, with the columns that those files have."""
+    accepted = materialize(headers.join(rejected, "file_name", "left_anti"))
+    parsed = parse_records(records, accepted, all_columns(accepted, time_column))
+    cleaned = clean_extracts(parsed, absent=F.col("absent_columns"))
+    return cleaned.drop("malformed", "broken_quoting", "absent_columns")

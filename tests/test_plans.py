@@ -1,16 +1,20 @@
 """The shape of the plans: what reaches the scans, and that a hot key is not left to one task."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.audits import identity, storage
+from saleslake.audits import extracts, identity, storage
+from saleslake.models.tiers import spend_tiers
 from saleslake.operators.balancing import join_back, spread
+from saleslake.operators.cleaning import clean_extracts
+from saleslake.operators.components import component_roots
 from saleslake.operators.dedup import dedup_transactions, without_known_ids
-from saleslake.queries.common import lake_sales
+from saleslake.queries.common import lake_sales, staged_extracts
 from saleslake.reports import payments, rankings, revenue
 from saleslake.session import session_settings
 from saleslake.sources import scratch
@@ -69,9 +73,35 @@ def test_copies_are_reduced_before_the_shuffle(spark, sample_dir):
         identity.attribute_history,
     ],
 )
-def test_ordered_reports_have_no_single_task_step(spark, sample_dir, report):
-    result = report(lake_sales(spark, sample_dir))
-    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan(result))
+def test_ordered_reports_have_no_single_task_step(spark, sample_dir, monkeypatch, report):
+    plans, write_table = [], scratch.write_table
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(plan(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    plans.append(plan(report(lake_sales(spark, sample_dir))))
+    assert "Sort [" in "".join(plans) and "lake_transaction" in "".join(plans)
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", "".join(plans))
+
+
+def test_cleaning_parses_the_id_and_the_time_once(spark, sample_dir):
+    cleaning = plan(clean_extracts(staged_extracts(spark, sample_dir)))
+    assert cleaning.count("RLIKE(transaction_id") == cleaning.count("RLIKE(sold_at") == 1
+
+
+def test_validation_splits_a_hot_file_in_a_default_session(spark):
+    records = spark.range(90_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 500)) AS file_name",
+        "id AS record_no",
+        "sha(string(id)) AS record_text",
+    )
+    settings = LARGE_CLUSTER | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with session_settings(spark, settings):
+        files = extracts.validate_files(records)
+        assert len(files.collect()) == 500
+        assert "skew=true" in plan(files)
 
 
 def test_a_key_is_parsed_once_although_its_hour_is_filtered(spark, sample_dir):
@@ -118,6 +148,16 @@ def test_working_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert not work.location.exists()
 
 
+def test_iterations_keep_one_table_and_a_scope_keeps_none(spark, sample_dir):
+    folder = Path(scratch.shared_folder(spark).uri.removeprefix("file:"))
+    tables = len(list(folder.glob("*/table-*")))
+    with scratch.scratch_scope():
+        assert component_roots(spark.range(40).selectExpr("id", "id + 1 AS next")).count() == 40
+        assert spend_tiers(lake_sales(spark, sample_dir)).count() > 0
+        assert len(list(folder.glob("*/table-*"))) == tables + 3
+    assert len(list(folder.glob("*/table-*"))) == tables
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

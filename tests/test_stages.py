@@ -3,7 +3,9 @@
 import pytest
 
 from saleslake.plans import stages
+from saleslake.plans.compaction import compact_lake
 from saleslake.plans.stages import StageCounts
+from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
 from saleslake.sources.csv_files import read_csv
 from saleslake.sources.csv_splitting import read_records
 from tests.support import at, star, upload, values
@@ -52,3 +54,51 @@ def test_one_bad_time_fails_the_partition_stage(lake, tmp_path):
     with pytest.raises(Exception, match="'soon' .* cannot be cast to .TIMESTAMP_NTZ"):
         stages.partition_stage(str(tmp_path / "cleaned.csv"), lake)
     assert lake.is_empty()
+
+
+def test_any_number_of_columns_passes_and_a_broken_file_adds_none(spark, tmp_path):
+    staged, output = tmp_path / "staged", str(tmp_path / "cleaned")
+    staged.mkdir()
+    numbers = list(map(str, range(1001)))
+    (staged / "wide.csv").write_text(f"c{',c'.join(numbers)}\n{','.join(numbers)}\n")
+    (staged / "broken.csv").write_text(f"x{',x'.join(numbers)}\n\"open\n")
+    assert stages.transform_stage(read_records(spark, str(staged)), output).rows_written == 1
+    (row,) = read_csv(spark, output).collect()
+    assert [row[f"c{number}"] for number in numbers] == numbers and "x0" not in row
+
+
+def test_copies_that_came_through_two_stages_collapse(spark, lake, tmp_path):
+    copies = "1,2026-03-01 10:00:00\n" * 2
+    (tmp_path / "in.csv").write_text(f"transaction_id,at\n{copies}2,junk")
+    cleaned = str(tmp_path / "cleaned")
+    stages.transform_stage(read_records(spark, str(tmp_path / "in.csv")), cleaned, time_column="at")
+    assert stages.partition_stage(cleaned, lake) == 2
+    compact_lake(lake)
+    assert values(lake.read(), "transaction_id", "sold_at") == [(1, at("10:00"))]
+
+
+def test_cleaned_files_may_name_their_time_column(lake, tmp_path):
+    (tmp_path / "cleaned.csv").write_text("at,total\n2026-03-01 10:00:00,7.5\n")
+    stages.partition_stage(str(tmp_path / "cleaned.csv"), lake, time_column="at")
+    assert values(lake.read(), "sold_at", "total", "hour") == [(at("10:00"), 7.5, 10)]
+
+
+def test_a_folder_loads_without_its_rejected_files(lake, tmp_path):
+    staged, time = tmp_path / "staged", "2026-03-01 10:00:00"
+    files = {
+        "good": f'at,total,hour,sold_at\r\n{time},250,late,"two\r\nlines"\r\nNA,1\r\n',
+        "bad_flag": f"at,has_card_reader\n{time},yes\n",
+        "broken_quoting": f'at,truck_name\n{time},12" Subs\n',
+        "no_time_column": f"sold_at\n{time}\n",
+        "surplus_fields": f"at\n{time},1\n",
+    }
+    staged.mkdir()
+    for name, text in files.items():
+        (staged / name).write_bytes(text.encode())
+    report = stages.load_staged_files(str(staged), "at", lake)
+    reasons = {name.rpartition("/")[2]: reason for name, reason in report.rejected_files.collect()}
+    assert reasons == {name: name for name in files if name != "good"}
+    assert lake.read().columns == [*SALES_COLUMNS, "hour_", "sold_at_", *HOUR_COLUMNS]
+    assert values(lake.read(), "sold_at", "total", "hour_", "sold_at_") == [
+        (at("10:00"), 2.5, "late", "two\r\nlines")
+    ]
