@@ -29,10 +29,17 @@ def summarize(sales: DataFrame) -> DataFrame:
     Rows with `by_truck` hold one truck name each. The others hold one combination of day, hour,
     payment method and rating. Either kind adds up to the whole input.
     """
-    timed = sales.withColumns({"sale_date": day_of("sold_at"), "hour": F.hour("sold_at")})
-    return timed.groupingSets([["truck_name"], _CHART_KEYS], "truck_name", *_CHART_KEYS).agg(
-        (F.grouping("truck_name") == 0).alias("by_truck"), *_measures()
-    )
+    return _summary(sales, _measures())
+
+
+def sales_cells(sales: DataFrame) -> DataFrame:
+    """Totals for each combination of the columns that the dashboard groups or filters by."""
+    return sales.groupBy("sold_at", "truck_name", "payment_method", "fsa_rating").agg(*_measures())
+
+
+def summarize_cells(cells: DataFrame) -> DataFrame:
+    """Like `summarize`, from the result of `sales_cells`."""
+    return _summary(cells, _added_measures())
 
 
 def headline_of(summary: DataFrame) -> DataFrame:
@@ -131,6 +138,13 @@ def key_insights(sales: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, lines)
 
 
+def _summary(rows: DataFrame, measures: list[Column]) -> DataFrame:
+    timed = rows.withColumns({"sale_date": day_of("sold_at"), "hour": F.hour("sold_at")})
+    return timed.groupingSets([["truck_name"], _CHART_KEYS], "truck_name", *_CHART_KEYS).agg(
+        (F.grouping("truck_name") == 0).alias("by_truck"), *measures
+    )
+
+
 def _measures() -> list[Column]:
     return [F.count("*").alias("transactions"), F.count("total").alias("amounts"), revenue()]
 

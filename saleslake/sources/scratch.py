@@ -48,10 +48,10 @@ class OwnFolder:
 class Scratch(OwnFolder):
     """A working folder that goes with its `with` block, its `scratch_scope` or the application."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, scoped: bool = True) -> None:
         super().__init__(shared_folder(spark))
         self.location.storage.deleteOnExit(self.location.path)
-        if scope := _scope.get():
+        if scoped and (scope := _scope.get()):
             scope.callback(self.remove)
 
     def __enter__(self) -> Self:

@@ -52,7 +52,7 @@ class SnapshotCache:
         if self._snapshot is None or now - self._snapshot.loaded_at >= self._lifetime:
             self.release()
             rows = self._load()
-            self._scratch = Scratch(rows.sparkSession)
+            self._scratch = Scratch(rows.sparkSession, scoped=False)
             self._snapshot = Snapshot(self._scratch.materialize(rows).persist(), now)
         return self._snapshot
 

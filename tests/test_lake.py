@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from saleslake.audits.storage import lake_partitions
 from saleslake.functions.times import TimeRange
+from saleslake.plans.serving import Dashboard
 from saleslake.queries.common import new_table_name
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
 from saleslake.session import session_settings
-from saleslake.sources.catalog import query_period, register_lake
+from saleslake.sources.catalog import crawl_lake, query_period, register_lake
 from saleslake.sources.lake import Lake
+from saleslake.sources.location import Location
+from saleslake.sources.scratch import scratch_scope, shared_folder
 from saleslake.sources.snapshot import SnapshotCache
-from tests.support import at, data_files, sale, sales_frame, values
+from tests.support import at, data_files, sale, sales_frame, unreadable, values
 
 
 def test_append_adds_one_file_per_unpadded_hour_and_keeps_the_old(spark, lake):
@@ -133,3 +136,57 @@ def test_a_snapshot_ignores_appends_until_it_expires(spark, lake):
         assert (second.loaded_at, second.rows.count()) == (300, 2)
         assert not stored_at.exists()
     assert not second.rows.is_cached
+
+
+def test_a_column_cannot_change_its_type(spark, lake):
+    lake.append(sales_frame(spark, [sale(1)]))
+    with pytest.raises(ValueError, match="not total:double"):
+        lake.append(sales_frame(spark, [sale(2)]).withColumn("total", F.lit(7.0)))
+    assert values(lake.read(), "transaction_id") == [1]
+
+
+def test_crawling_finds_the_columns_of_other_writers(spark, lake):
+    lake.append(sales_frame(spark, [sale(1)]))
+    foreign = sales_frame(spark, [sale(2, "11:00")]).withColumn("till", F.lit(4))
+    foreign.write.parquet(f"{lake.root.uri}/year=2026/month=3/day=1/hour=11")
+    crawl_lake(lake, table := new_table_name())
+    assert values(spark.table(table), "transaction_id", "till") == [(1, None), (2, 4)]
+
+
+def test_a_period_lists_no_other_year_month_or_day(spark, lake, monkeypatch):
+    days = ["2025-03-01", "2026-02-01", "2026-03-01", "2026-03-02"]
+    lake.append(sales_frame(spark, [sale(1, f"{day} 10:00") for day in days]))
+    listed, children = [], Location.children
+    monkeypatch.delattr(Location, "glob")
+    monkeypatch.setattr(Location, "children", lambda own: listed.append(own.uri) or children(own))
+    (folder,) = lake.hour_folders(TimeRange(at("09:00"), at("12:00")))
+    assert folder == "year=2026/month=3/day=1/hour=10"
+    assert all((lake.root / folder).uri.startswith(uri) for uri in listed)
+
+
+@pytest.mark.parametrize("whole_hours", [False, True])
+def test_requests_share_one_scan_and_one_stored_table(spark, lake, whole_hours):
+    lake.append(sales_frame(spark, [sale(1, "09:10"), sale(2, "10:20")]))
+    register_lake(lake, table := new_table_name())
+    tables = len(shared_folder(spark).children())
+
+    def transactions(period: TimeRange) -> float:
+        with scratch_scope():
+            (count,) = values(dashboard.request(period).where("label LIKE '%actions'"), "value")
+        assert len(shared_folder(spark).children()) == tables + 1
+        return count
+
+    clock = iter([0, 100, 299, 300]).__next__
+    with Dashboard(spark, table, clock, whole_hours=whole_hours) as dashboard:
+        assert transactions(TimeRange()) == 2
+        lake.append(sales_frame(spark, [sale(3, "11:00")]))
+        with unreadable(lake.root.uri):
+            assert transactions(TimeRange(since=at("10:00" if whole_hours else "09:11"))) == 1
+            assert transactions(TimeRange()) == 2
+        assert transactions(TimeRange()) == 3
+    assert len(shared_folder(spark).children()) == tables
+
+
+def test_an_hourly_snapshot_refuses_a_period_that_it_cannot_answer(spark):
+    with pytest.raises(ValueError, match="only whole hours"):
+        Dashboard(spark, "sales", whole_hours=True).request(TimeRange(until=at("09:30")))
