@@ -1,5 +1,10 @@
-"""Expose the lake as a named SQL table, without copying its files."""
+"""Expose the lake as a named SQL table, without copying its files.
 
+Spark reads every file in a catalog partition, even a stray note. The name that users query is
+therefore a view of the Parquet files in the partitioned table `NAME_files`.
+"""
+
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -22,26 +27,33 @@ def register_lake(lake: Lake, table: str, period: TimeRange = ALL_TIME) -> None:
     Only a lake without that record has the footers of the period read. A table of that name that
     belongs to something else is an error.
     """
-    spark, root = lake.spark, lake.root.qualified()
+    spark, root, files = lake.spark, lake.root.qualified(), f"{table}_files"
+    if not re.fullmatch(r"\w+(\.\w+)*", table, re.ASCII):
+        raise ValueError(f"{table} is not a plain table name")
+    for name in filter(spark.catalog.tableExists, (table, files)):
+        if _lake_root(spark, name) != root:
+            raise ValueError(f"Table {name} exists and is not the table of the lake at {root}")
+
     schema = lake.recorded_schema() or lake.read(period=period).schema
-    if not spark.catalog.tableExists(table):
+    properties = f"TBLPROPERTIES ('{_LAKE_PROPERTY}' = :root)"
+    if not spark.catalog.tableExists(files):
         lake.root.make_folder()
         spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
-            f" OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY ({', '.join(HOUR_COLUMNS)})"
-            f" LOCATION :root TBLPROPERTIES ('{_LAKE_PROPERTY}' = :root)",
-            {"table": table, "root": root},
+            f"CREATE TABLE {files} ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({', '.join(HOUR_COLUMNS)}) LOCATION :root {properties}",
+            {"root": root},
         )
         period = ALL_TIME
-    else:
-        if _lake_root(spark, table) != root:
-            raise ValueError(f"Table {table} exists and is not the table of the lake at {root}")
-        known = spark.table(table).columns
-        if added := StructType([field for field in schema if field.name not in known]):
-            statement = f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toDDL()})"
-            spark.sql(statement, {"table": table})
-    _add_hours(lake, table, lake.hour_folders(period))
-    spark.catalog.refreshTable(table)
+    known = spark.table(files).columns
+    if added := StructType([field for field in schema if field.name not in known]):
+        spark.sql(f"ALTER TABLE {files} ADD COLUMNS ({added.toDDL()})")
+    _add_hours(lake, files, lake.hour_folders(period))
+    spark.catalog.refreshTable(files)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} {properties}"
+        f" AS SELECT * FROM {files} WHERE endswith(_metadata.file_name, '.parquet')",
+        {"root": root},
+    )
 
 
 def crawl_lake(lake: Lake, table: str) -> None:
@@ -88,7 +100,7 @@ def _add_hours(lake: Lake, table: str, folders: list[str]) -> None:
         spellings[f"PARTITION ({values})"].append(folder)
 
     def alter(change: str, **parameters: str) -> None:
-        lake.spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": table, **parameters})
+        lake.spark.sql(f"ALTER TABLE {table} {change}", parameters)
 
     usual = {hour for hour, names in spellings.items() if all(map(is_unpadded_hour, names))}
     if usual:

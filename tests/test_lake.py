@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saleslake.audits.storage import lake_partitions
 from saleslake.functions.times import TimeRange
 from saleslake.plans.serving import Dashboard
+from saleslake.plans.summaries import refresh_dashboard
 from saleslake.queries.common import new_table_name
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
 from saleslake.session import session_settings
@@ -74,6 +75,8 @@ def test_the_mark_follows_the_calendar_and_ignores_strays(spark, lake):
     ):
         (lake.root / stray).write_text("not sales")
     assert values(lake.read(), "transaction_id") == [1, 2]
+    register_lake(lake, table := new_table_name())
+    assert values(spark.table(table), "transaction_id") == [1, 2]
     (lake.root / "year=2026/month=11/day=31/hour=1/no-such-day.parquet").write_text("not sales")
     assert lake.mark() == at("2026-10-01 05:00")
     assert lake.mark(not_after=at("2026-10-01 04:59")) == at("2026-09-30 23:00")
@@ -138,6 +141,14 @@ def test_a_snapshot_ignores_appends_until_it_expires(spark, lake):
     assert not second.rows.is_cached
 
 
+def test_a_refresh_sees_new_files_in_known_hours(spark, lake):
+    lake.append(sales_frame(spark, [sale(1)]))
+    register_lake(lake, table := new_table_name())
+    assert spark.table(table).count() == 1
+    lake.append(sales_frame(spark, [sale(2)]))
+    assert ("kpi", "total_transactions", "", 2) in refresh_dashboard(spark, table).collect()
+
+
 def test_a_column_cannot_change_its_type(spark, lake):
     lake.append(sales_frame(spark, [sale(1)]))
     with pytest.raises(ValueError, match="not total:double"):
