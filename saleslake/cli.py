@@ -3,6 +3,7 @@
 import argparse
 import logging
 import os
+import sys
 import textwrap
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -18,17 +19,22 @@ from saleslake.operators.cleaning import clean_extracts, rejected_rows
 from saleslake.operators.dedup import dedup_transactions
 from saleslake.operators.star import Star
 from saleslake.plans import loads, stages
+from saleslake.plans.adoption import adopt_lake
 from saleslake.plans.compaction import compact_lake
 from saleslake.plans.merging import merge_batch
+from saleslake.plans.repair import repair_lake
+from saleslake.plans.serving import Dashboard
 from saleslake.plans.summaries import DailySummary, refresh_dashboard
 from saleslake.reports import dashboard, estimates, payments, rankings, ratings, revenue, trucks
 from saleslake.schema import EXTRACT_SCHEMA, SALES_SCHEMA
 from saleslake.session import build_session
-from saleslake.sources.catalog import query_period, register_lake
+from saleslake.sources.catalog import crawl_lake, query_period, register_lake
 from saleslake.sources.csv_files import read_csv
 from saleslake.sources.csv_splitting import read_records
 from saleslake.sources.database import Database
+from saleslake.sources.id_index import reindex
 from saleslake.sources.lake import Lake
+from saleslake.sources.scratch import scratch_scope
 from saleslake.sources.stored_tables import VersionedTable
 from saleslake.sources.tables import read_star, write_table
 from saleslake.streaming.activity import TradingSessions, UploadSilences
@@ -59,6 +65,7 @@ _OPTIONS = {
         "default": loads.LOOKBACK / timedelta(hours=1),
         "help": "how far before the lake's newest hour a load starts",
     },
+    "time-column": {"default": "sold_at", "help": "what the input calls the time of a sale"},
     "batch": {"help": "name of the batch, which is applied only once"},
     "query": {"help": "SQL in which {sales} stands for the sales of the period"},
 }
@@ -124,7 +131,7 @@ class Job:
     def table(self) -> str:
         """The SQL table. With `--lake` it is registered first, for a catalog that forgets."""
         if self.options.lake:
-            register_lake(self.existing_lake, self["table"])
+            register_lake(self.existing_lake, self["table"], self.period)
         return self["table"]
 
     @property
@@ -159,9 +166,32 @@ def _extract(job: Job) -> int:
 
 
 def _transform(job: Job) -> None:
-    report = stages.transform_stage(job.records, job["output"])
+    _log_rejected(stages.transform_stage(job.records, job["output"], job["time_column"]))
+
+
+def _load_files(job: Job) -> None:
+    _log_rejected(stages.load_staged_files(job["input"], job["time_column"], job.lake))
+
+
+def _log_rejected(report: stages.TransformReport) -> None:
     for file in report.rejected_files.toLocalIterator():
-        log.warning("Rejected %s", file.file_name)
+        log.warning("Rejected %s: %s", file.file_name, file.reason)
+
+
+def _partition(job: Job) -> int:
+    return stages.partition_stage(job["input"], job.lake, time_column=job["time_column"])
+
+
+def _insights(job: Job) -> DataFrame:
+    return dashboard.key_insights(read_csv(job.spark, job["input"], null_tokens=()))
+
+
+def _answer_requests(job: Job) -> None:
+    """Answer each line of standard input, `[since],[until]`, into a numbered output folder."""
+    with Dashboard(job.spark, job.table) as board:
+        for number, line in enumerate(sys.stdin, 1):
+            bounds = (_utc_time(text) if text else None for text in map(str.strip, line.split(",")))
+            write_table(board.request(TimeRange(*bounds)), f"{job['output']}/request={number}")
 
 
 def _merge(job: Job) -> None:
@@ -210,7 +240,8 @@ _STAGES: Commands = {
     "staged-run": _staged_run,
     "extract": _extract,
     "transform": _transform,
-    "partition": lambda job: stages.partition_stage(job["input"], job.lake),
+    "partition": _partition,
+    "load-files": _load_files,
     "append": lambda job: job.lake.append(clean_extracts(job.rows)),
 }
 
@@ -219,7 +250,10 @@ _UPKEEP: Commands = {
     "summarize": _summarize,
     "dedup": lambda job: dedup_transactions(job.sales_with_all_columns),
     "compact": lambda job: compact_lake(job.existing_lake, job.period),
-    "register": lambda job: register_lake(job.lake, job["table"]),
+    "repair": lambda job: repair_lake(job.source, job.existing_lake, job.options.table),
+    "adopt": lambda job: adopt_lake(job.existing_lake, job["time_column"], job.options.table),
+    "reindex": lambda job: reindex(job.existing_lake),
+    "register": lambda job: crawl_lake(job.lake, job["table"]),
 }
 
 _STREAMS: Commands = {
@@ -234,7 +268,8 @@ _STREAMS: Commands = {
 _DASHBOARD: Commands = {
     "sql": lambda job: query_period(job.spark, job.table, job.period, job["query"]),
     "dashboard": lambda job: refresh_dashboard(job.spark, job.table),
-    "insights": lambda job: dashboard.key_insights(read_csv(job.spark, job["input"])),
+    "dashboard-requests": _answer_requests,
+    "insights": _insights,
     "filter-cube": lambda job: dashboard.filter_cube(job.sales),
     "kpis": lambda job: rankings.kpi_summary(job.sales),
     "truck-revenue": lambda job: rankings.revenue_by_truck(job.sales),
@@ -327,11 +362,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or build_session(f"saleslake {options.command}")
-        result = COMMANDS[options.command](Job(spark, options))
-        if isinstance(result, DataFrame) and options.output:
-            write_table(result, options.output, "overwrite")
-        elif isinstance(result, DataFrame):
-            result.show(50, truncate=60)
+        with scratch_scope():
+            result = COMMANDS[options.command](Job(spark, options))
+            if isinstance(result, DataFrame) and options.output:
+                write_table(result, options.output, "overwrite")
+            elif isinstance(result, DataFrame):
+                result.show(50, truncate=60)
     except Exception:
         log.exception("%s failed", options.command)
         return 1

@@ -1,5 +1,8 @@
 """The command line, run in this process."""
 
+import io
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +11,26 @@ from saleslake.queries.common import new_table_name
 from saleslake.schema import SALES_COLUMNS, STAR_TABLES
 from saleslake.sources.csv_files import write_csv
 from saleslake.sources.lake import Lake
-from tests.support import star, upload, values
+from tests.support import star, unreadable, upload, values
 
-LAKE_WRITERS = {"migrate", "load", "backfill", "staged-run", "partition", "append", "ingest"}
+# The ids that each of these commands puts into an empty lake.
+LAKE_WRITERS = {
+    "migrate": [1, 2],
+    "load": [1, 2],
+    "backfill": [2],
+    "staged-run": [1, 2, 2],
+    "partition": [1, 2],
+    "load-files": [1, 2, 2],
+    "append": [1, 2, 2],
+    "ingest": [1, 2],
+}
+# The commands that write no Parquet table to their output, and those that find nothing to report.
+NO_REPORT = {*LAKE_WRITERS, "extract", "transform", "merge", "compact", "repair", "adopt"}
+NO_REPORT |= {"reindex", "register", "stream-clean"}
+NOTHING_FOUND = {"strays", "quarantine", "orphans", "unusual", "stream-silences", "revenue-drop"}
 INPUTS = {
-    "csv": {"transform", "partition", "insights", "validate"},
+    "csv": {"partition", "insights"},
+    "raw_csv": {"transform", "load-files", "validate"},
     "extracts": {"append", "merge", "stream-clean", "profile", "quarantine"},
     "listing": {"strays", "missing-hours"},
     "sales": {"summarize"},
@@ -44,11 +62,13 @@ def prepared(spark, tmp_path_factory):
     for kind, rows in inputs.items():
         rows.write.parquet(str(folder / kind))
     write_csv(lake.read().select(*SALES_COLUMNS), str(folder / "csv"))
+    write_csv(source.joined(), str(folder / "raw_csv"))
     return folder
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_every_command_runs(spark, prepared, tmp_path, command):
+def test_every_command_runs(spark, prepared, tmp_path, monkeypatch, command):
+    monkeypatch.setattr("sys.stdin", io.StringIO(",\n"))
     lake = (tmp_path if command in LAKE_WRITERS else prepared) / "lake"
     status = run(
         command,
@@ -64,7 +84,10 @@ def test_every_command_runs(spark, prepared, tmp_path, command):
         **{"input": prepared / kind for kind, commands in INPUTS.items() if command in commands},
     )
     assert status == 0
-    assert not Lake(spark, str(lake)).is_empty()
+    stored_ids = values(Lake(spark, str(lake)).read(), "transaction_id")
+    assert stored_ids == LAKE_WRITERS.get(command, [1, 2])
+    if command not in NO_REPORT:
+        assert spark.read.parquet(str(tmp_path / "output")).isEmpty() == (command in NOTHING_FOUND)
 
 
 def test_sql_answers_from_the_migrated_lake(spark, prepared, tmp_path):
@@ -73,6 +96,57 @@ def test_sql_answers_from_the_migrated_lake(spark, prepared, tmp_path):
     assert values(spark.read.parquet(str(output)), "revenue") == [14]
 
 
+def test_sql_opens_no_stray_file_and_none_outside_its_period(spark, prepared, tmp_path):
+    lake, output, query = tmp_path / "lake", tmp_path / "answer", "SELECT * FROM {sales}"
+    run("migrate", source=prepared, lake=lake)
+    (lake / "year=2026/month=3/day=1/hour=10/notes.txt").write_text("not sales")
+    period = {"since": "2026-03-01", "until": "2026-03-02"}
+    with unreadable(lake / "year=2026/month=2"):
+        for table in [new_table_name()] * 2:
+            assert run("sql", lake=lake, table=table, query=query, output=output, **period) == 0
+    assert values(spark.read.parquet(str(output)), "transaction_id") == [2]
+
+
+def test_insights_keep_a_truck_that_is_called_none(spark, tmp_path):
+    sales, output = tmp_path / "cleaned.csv", tmp_path / "insights"
+    sales.write_text("truck_name,payment_method,total\nNone,card,9\nNone,card,4\nAlpha,cash,7\n")
+    assert run("insights", input=sales, output=output) == 0
+    shown = {(row[0], row[1]): row[2] for row in spark.read.parquet(str(output)).collect()}
+    assert shown.items() >= {
+        (("", "top_truck"), "None"),
+        (("", "top_truck_revenue"), "$13.00"),
+        (("", "total_revenue"), "$20.00"),
+        (("card", "share"), "66.67%"),
+        (("card", "median"), "$6.50"),
+    }
+
+
+def test_chained_stages_end_in_the_same_dashboard_under_either_time_name(spark, tmp_path):
+    def dashboard(folder: Path, time_column: str) -> list:
+        folder.mkdir()
+        sales = "1,2026-03-01 10:00:00,250,Alpha,card\n" * 2 + "2,2026-03-02 11:00:00,100,Bravo,\n"
+        header = f"transaction_id,{time_column},total,truck_name,payment_method\n"
+        (folder / "raw.csv").write_text(header + sales + "3,junk,999,Alpha,card\n")
+        named = {"time-column": time_column}
+        run("transform", input=folder / "raw.csv", output=folder / "cleaned", **named)
+        run("partition", input=folder / "cleaned", lake=folder / "lake")
+        run("compact", lake=folder / "lake")
+        run("dashboard", lake=folder / "lake", table=new_table_name(), output=folder / "figures")
+        return sorted(spark.read.parquet(str(folder / "figures")).collect())
+
+    figures = dashboard(tmp_path / "old", "at")
+    assert figures == dashboard(tmp_path / "new", "sold_at")
+    assert ("kpi", "total_revenue", "", 3.5) in figures
+    assert ("daily_method_revenue", "2026-03-02", "unknown", 1) in figures
+
+
+def test_each_line_of_input_is_a_dashboard_request(spark, prepared, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.stdin", io.StringIO(",\n2026-03-01,\n,2020-01-01\n"))
+    run("dashboard-requests", lake=prepared / "lake", table=new_table_name(), output=tmp_path)
+    revenue = spark.read.parquet(str(tmp_path)).where("label = 'total_revenue'")
+    assert values(revenue, "request", "value") == [(1, 14), (2, 7), (3, 0)]
+
+
 def test_a_failure_gives_an_error_status(prepared, tmp_path, caplog):
     assert run("kpis", lake=tmp_path / "mistyped") == 1
     assert run("migrate", source=tmp_path / "nowhere", lake=tmp_path / "lake") == 1
