@@ -41,13 +41,15 @@ from saleslake.sources.scratch import Scratch, materialize
 class Matching:
     """What seeds a comparison, and what counts as a leak.
 
-    An n-gram of `seed_words` is a seed if its words have `rare_bits` of surprisal together, or if
-    it is in the rarer half of its item. An alignment must be worth `min_share` of the item's words,
-    but no fewer than `min_words`, or all of a shorter item, and `enough_words` always suffice.
+    An n-gram of `seed_words` is a seed if its words have `rare_bits` of surprisal together, unless
+    it occurs `template_uses` times in the benchmark, as an instruction above every question does.
+    The rarer half of each item is always seeded. An alignment must be worth `min_share` of the
+    item's words, but no fewer than `min_words` or all of a shorter item; `enough_words` suffice.
     """
 
     seed_words: int = 3
     rare_bits: float = 30.0
+    template_uses: int = 10
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -152,12 +154,13 @@ def _rare_seeds(
     word_bits = F.log2(((measured["total"] or 0) + 1) / (F.coalesce("count", F.lit(0)) + 1))
     item = Window.partitionBy("item")
     bits = F.sum(word_bits).over(item.orderBy("place").rowsBetween(0, matching.seed_words - 1))
+    grams = join_back(placed, counts, ["word"], "left").withColumn("bits", bits)
+    uses = placed.groupBy("gram").agg((F.count("*") >= matching.template_uses).alias("template"))
+    is_rare = (F.col("bits") >= matching.rare_bits) & ~F.col("template")
     return (
-        join_back(placed, counts, ["word"], "left")
-        .withColumn("bits", bits)
-        .where(F.col("gram").isNotNull())
-        .withColumn("rarer_share", F.percent_rank().over(item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= matching.rare_bits) | (F.col("rarer_share") <= 0.5))
+        join_back(grams, uses, ["gram"])
+        .withColumn("rarer_share", F.percent_rank().over(item.orderBy("template", F.desc("bits"))))
+        .where(is_rare | (F.col("rarer_share") <= 0.5))
         .select("gram", "item", "place")
     )
 

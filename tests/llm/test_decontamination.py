@@ -59,6 +59,13 @@ def test_an_item_in_a_third_of_the_corpus_is_still_found(spark):
     )
 
 
+def test_an_instruction_that_all_items_share_is_no_leak(spark):
+    instruction = prose("instruction", 15, "east")
+    items = benchmark(spark, [(no, f"{instruction} {text}") for no, text in ITEMS])
+    docs = documents(spark, [(1, f"{instruction} {prose(1, 3000)}"), (2, hidden(ITEMS[7][1], 2))])
+    assert values(find_leaks(docs, items), "doc_id", "item_id") == [(2, 7)]
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     shared, ending = rows[3][1], " ".join(rows[-1][1].split()[-20:])
