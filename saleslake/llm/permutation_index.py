@@ -95,10 +95,11 @@ class PermutationIndex:
                 {"block": _each_of(blocks), "segment": _one_of(segments)}
             )
             tiles = asked.groupBy("block", "segment").cogroup(stored.groupBy("block", "segment"))
-            found = materialize(tiles.applyInArrow(search_segment, _FOUND))
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            ranked = tiles.applyInArrow(search_segment, _FOUND).select(
+                "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
+            )
+            return materialize(ranked.where(F.col("rank") <= k))
 
     def recall(self, queries: DataFrame, k: int) -> float:
         """The share of the true `k` nearest that `search` finds; 1 if there are none."""
