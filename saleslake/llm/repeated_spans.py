@@ -39,7 +39,7 @@ from saleslake.llm.arrays import (
     sliding,
     whole_groups,
 )
-from saleslake.llm.documents import KEY, KEY_FIELDS, doc_id_of, keyed_texts
+from saleslake.llm.documents import KEY, KEY_FIELDS, content_digest, doc_id_of, keyed_texts
 from saleslake.sources.scratch import Scratch, materialize
 
 _ANCHOR_BYTES = 32
@@ -72,7 +72,9 @@ def remove_repeated_spans(
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with Scratch(docs.sparkSession) as scratch:
         suspects = scratch.materialize(_blocks_with_shared_anchors(texts, min_bytes))
-        blocks = texts.join(suspects, KEY).mapInArrow(partial(_cut_blocks, min_bytes), _BLOCKS)
+        # A later copy of a whole text has no new window, so its blocks need not be cut out.
+        to_sort = scratch.materialize(suspects.join(_first_copies(texts), KEY, "left_semi"))
+        blocks = texts.join(to_sort, KEY).mapInArrow(partial(_cut_blocks, min_bytes), _BLOCKS)
         new_windows = (
             _in_buckets(blocks, min_bytes, bucket_blocks, scratch)
             .repartition("bucket")
@@ -135,6 +137,11 @@ def _blocks_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _first_copies(texts: DataFrame) -> DataFrame:
+    same_text = texts.groupBy(content_digest(F.col("text")))
+    return same_text.agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
+
+
 def _list_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         found = [_find_blocks(batch["text"], rows, width) for rows in portions(batch["text"])]
