@@ -209,14 +209,16 @@ def _links_in_tiles(
     partners = F.when(in_main, side_blocks).otherwise(side_blocks + F.col("main_blocks"))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, method)
+        # In a fixed order, a task that is run again picks the same links.
+        return _link_tile(tile.sort_by("node"), method)
 
     return (
         join_back(members, layout, ["leader"])
         .join(texts.drop("size"), "node")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .where(F.col("block") != F.col("partner"))
-        .select("leader", F.array_sort(F.array("block", "partner")).alias("tile"), "root", "text")
+        .withColumn("tile", F.array_sort(F.array("block", "partner")))
+        .select("leader", "tile", "node", "root", "text")
         .groupBy("leader", "tile")
         .applyInArrow(link, _LINKS)
     )

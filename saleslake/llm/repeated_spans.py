@@ -71,7 +71,7 @@ def remove_repeated_spans(
         raise ValueError("min_bytes must be positive")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with Scratch(docs.sparkSession) as scratch:
-        suspects = scratch.materialize(_blocks_with_shared_anchors(texts, min_bytes))
+        suspects = _blocks_with_shared_anchors(texts, min_bytes, scratch)
         # A later copy of a whole text has no new window, so its blocks need not be cut out.
         to_sort = scratch.materialize(suspects.join(_first_copies(texts), KEY, "left_semi"))
         blocks = texts.join(to_sort, KEY).mapInArrow(partial(_cut_blocks, min_bytes), _BLOCKS)
@@ -124,17 +124,23 @@ def _anchor_bytes(width: int) -> int:
     return min(_ANCHOR_BYTES, (width + 1) // 2)
 
 
-def _blocks_with_shared_anchors(texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the `blocks` whose anchor occurs more than once in the corpus."""
-    anchors = texts.mapInArrow(partial(_list_anchors, width), _ANCHORS)
-    # Two occurrences per batch prove an anchor shared. The surplus is salted with its document.
-    same_anchor = Window.partitionBy("anchor", F.when(F.col("surplus"), F.col("doc")))
-    return (
-        anchors.withColumn("shared", F.col("surplus") | (F.count("*").over(same_anchor) > 1))
-        .where("shared")
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "windows", "lead")).alias("blocks"))
-    )
+def _blocks_with_shared_anchors(texts: DataFrame, width: int, result: Scratch) -> DataFrame:
+    """A table with, per document, the `blocks` whose anchor occurs more than once in the corpus.
+
+    Two occurrences in a batch prove an anchor shared, so the surplus is never shuffled by anchor.
+    Which ones those are depends on the order of the rows, and is therefore fixed by writing them.
+    """
+    with Scratch(texts.sparkSession) as scratch:
+        anchors = scratch.materialize(texts.mapInArrow(partial(_list_anchors, width), _ANCHORS))
+        occurrences = F.count("*").over(Window.partitionBy("anchor"))
+        return result.materialize(
+            anchors.where(~F.col("surplus"))
+            .withColumn("occurrences", occurrences)
+            .where(F.col("occurrences") > 1)
+            .unionByName(anchors.where("surplus"), allowMissingColumns=True)
+            .groupBy(*KEY)
+            .agg(F.collect_set(F.struct("start", "windows", "lead")).alias("blocks"))
+        )
 
 
 def _first_copies(texts: DataFrame) -> DataFrame:
