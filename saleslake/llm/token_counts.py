@@ -76,5 +76,6 @@ def count_tokens(
             cache.add(texts.join(misses, key, "left_semi").dropDuplicates(key))
 
     counts = cache.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    counted = join_back(rows, counts, ["digest"])
-    return counted.select(doc_id_of("doc").alias("doc_id"), "n_bytes", "n_tokens")
+    n_tokens = F.coalesce("n_tokens", F.raise_error("The token cache lost a count; run again"))
+    counted = join_back(rows, counts, ["digest"], "left")
+    return counted.select(doc_id_of("doc").alias("doc_id"), "n_bytes", n_tokens.alias("n_tokens"))
