@@ -45,11 +45,11 @@ def adopt_lake(lake: Lake, time_column: str = "at", table: str | None = None) ->
     interrupted run is simply repeated. Returns the number of rows rewritten.
     """
     complete_interrupted(lake)
-    foreign_files, converted, written = [], [], 0
+    native, foreign_files, converted, written = [], [], [], 0
     with session_settings(lake.spark, _READ_SETTINGS), batched_listing(lake.spark):
         for keys, rows in _alike_files(lake):
             if _is_native(rows) and is_unpadded_hour(folder_of(keys[0])):
-                lake.record_columns(rows.schema)
+                native.append(rows.schema)
             else:
                 foreign_files += keys
                 converted.append(_converted(rows, time_column, keys[0]))
@@ -59,6 +59,8 @@ def adopt_lake(lake: Lake, time_column: str = "at", table: str | None = None) ->
             lake.arrivals.begin(new_step_name(), {})
             placed = grouped_by_folder(with_hour_columns(sales), HOUR_COLUMNS)
             written = replace_files(lake, foreign_files, placed).rows
+    for schema in native:
+        lake.record_columns(schema)
     if table:
         register_lake(lake, table)
     log.info("Adopted %d rows from %d files of %s", written, len(foreign_files), lake.root.uri)

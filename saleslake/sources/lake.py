@@ -83,13 +83,13 @@ class Lake:
 
     def record_columns(self, schema: StructType) -> None:
         """Note the columns of files that are about to be added. A known one must keep its type."""
-        known = self.recorded_schema() or StructType()
+        known = {field.name.lower(): field for field in self.recorded_schema() or []}
         stored = [field for field in schema if field.name not in HOUR_COLUMNS]
         for field in stored:
-            wanted = (known[field.name] if field.name in known.names else field).simpleString()
-            if field.simpleString() != wanted:
-                raise ValueError(f"The lake stores {wanted}, not {field.simpleString()}")
-        if added := [field for field in stored if field.name not in known.names]:
+            old = known.get(field.name.lower(), field)
+            if field.dataType.simpleString() != old.dataType.simpleString():
+                raise ValueError(f"The lake has {old.simpleString()}, not {field.simpleString()}")
+        if added := [field for field in stored if field.name.lower() not in known]:
             text = StructType(added).toNullable().json()
             (self._schemas / f"after-{len(known):06}-columns.json").write_text(text)
 
