@@ -9,8 +9,10 @@ none is expanded into all its pairs:
 2. A bucket stays open if its other nodes still lie in several components. A node can join another
    component only if enough of its shingles occur outside its own. Counting those dismisses the
    documents that merely share boilerplate, and can lose no link.
-3. The open buckets of one leader hold much the same nodes, and are taken together. They are
-   compared across components in tiles of bounded size, which return only links that join something.
+3. The open buckets of one leader hold much the same nodes, and are dealt into blocks together. The
+   first block is compared with each other one, which joins up any dense group that the leader
+   missed. A task gets two blocks, and returns only the links that join something.
+4. Whatever still lies in different components is compared block by block.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.arrays import list_array, portions
@@ -84,22 +86,37 @@ def _classes(docs: DataFrame, method: OrderMinHash, tile_shingles: int) -> DataF
         involved = materialize(nodes.join(involved, "node").select("node", *KEY, "size"))
         texts = materialize(join_few(texts, involved, KEY).dropDuplicates(KEY).drop(*KEY))
 
-        roots = component_roots(_links_to_leaders(followers, texts, method))
-        members = _in_several_components(_with_roots(followers, roots), "bucket")
-        members = materialize(members.drop("bucket").distinct())
-        if not members.isEmpty():
-            members = members.join(_able_to_link(members, texts, method), "node")
-            members = materialize(_in_several_components(members, "leader"))
-        if not members.isEmpty():
-            links = _links_in_tiles(members, texts, method, tile_shingles)
-            roots = component_roots(roots.union(links))
-
+        roots = _components(followers, texts, method, tile_shingles)
         rooted = _with_roots(nodes.select("node", "digest", *KEY), roots)
         firsts = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"))
         class_of = join_back(rooted, firsts, ["root"]).select("digest", "first")
         return result.materialize(rows.join(class_of, "digest").select(*KEY, "first"))
 
 
+def _components(
+    followers: DataFrame, texts: DataFrame, method: OrderMinHash, tile_shingles: int
+) -> DataFrame:
+    """Rows of `node` and `root` for the candidates that align."""
+    roots = component_roots(_links_to_leaders(followers, texts, method))
+    members = _in_several_components(_with_roots(followers, roots), "bucket")
+    members = materialize(members.drop("bucket").distinct())
+    if members.isEmpty():
+        return roots
+
+    members = members.join(_able_to_link(members, texts, method), "node")
+    with_first_block = F.when(F.col("block") == 0, F.col("blocks")).otherwise(1)
+    # There is no tile for two blocks of the main component, which come last.
+    with_all_blocks = F.when(F.col("in_main"), F.col("side_blocks")).otherwise(F.col("blocks"))
+    for partners in (with_first_block, with_all_blocks):
+        members = materialize(_in_blocks(members, tile_shingles / 2))
+        if members.isEmpty():
+            break
+        roots = component_roots(roots.union(_links_in_tiles(members, partners, texts, method)))
+        unfinished = members.where(F.col("block") > 0).select("leader", "node", "size")
+        members = _with_roots(unfinished, roots)
+    return roots
+
+
 def _sketch(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in portions(batch["text"]):
@@ -183,39 +200,47 @@ def _able_to_link(members: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     return materialize(outside.join(texts, "node").where(enough).select("node", "size"))
 
 
-def _links_in_tiles(
-    members: DataFrame, texts: DataFrame, method: OrderMinHash, tile_shingles: int
-) -> DataFrame:
-    """Links between roots, from comparing the members under each leader across components.
+def _in_blocks(members: DataFrame, block_shingles: float) -> DataFrame:
+    """Deal each leader's members into blocks, unless they all lie in one component.
 
-    Members are dealt into blocks, those of the largest component into the last ones. A tile is
-    two blocks, and there is none for two blocks of that component.
+    The largest component is the main one. The others share the first `side_blocks`.
     """
-    weight = F.sum(F.col("size") + _SHINGLES_PER_TEXT) / (tile_shingles / 2)
+    weight = F.sum(F.col("size") + _SHINGLES_PER_TEXT)
     layout = (
         members.groupBy("leader", "root")
         .agg(weight.alias("weight"))
         .groupBy("leader")
         .agg(
             F.max(F.struct("weight", "root"))["root"].alias("main_root"),
-            F.ceil(F.max("weight")).alias("main_blocks"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("side_blocks"),
+            F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
+            F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("side_blocks"),
         )
+        .where(F.col("side_blocks") > 0)
     )
     side_blocks, draw = F.col("side_blocks"), F.xxhash64("node")
     in_main = F.col("root") == F.col("main_root")
     main_block = side_blocks + F.pmod(draw, "main_blocks")
-    block = F.when(in_main, main_block).otherwise(F.pmod(draw, side_blocks))
-    partners = F.when(in_main, side_blocks).otherwise(side_blocks + F.col("main_blocks"))
+    return join_back(members, layout, ["leader"]).withColumns(
+        {
+            "in_main": in_main,
+            "blocks": side_blocks + F.col("main_blocks"),
+            "block": F.when(in_main, main_block).otherwise(F.pmod(draw, side_blocks)),
+        }
+    )
+
+
+def _links_in_tiles(
+    members: DataFrame, partners: Column, texts: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Links between roots, from pairing each member's block with the first `partners` blocks."""
 
     def link(tile: pa.Table) -> pa.Table:
         # In a fixed order, a task that is run again picks the same links.
         return _link_tile(tile.sort_by("node"), method)
 
     return (
-        join_back(members, layout, ["leader"])
-        .join(texts.drop("size"), "node")
-        .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
+        members.join(texts.drop("size"), "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where(F.col("block") != F.col("partner"))
         .withColumn("tile", F.array_sort(F.array("block", "partner")))
         .select("leader", "tile", "node", "root", "text")

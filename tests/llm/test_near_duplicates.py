@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from saleslake.llm import near_duplicates
 from saleslake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from saleslake.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import (
@@ -43,8 +44,7 @@ def brute_force(texts: list[str]) -> list[int]:
     return classes
 
 
-def agreeing_sketches(one: str, other: str) -> float:
-    method = OrderMinHash(sketches=400)
+def agreeing_sketches(one: str, other: str, method=OrderMinHash(sketches=400)) -> float:
     first, second = method.sketch(method.shingle(pa.array([one, other])))
     return np.mean(first == second)
 
@@ -75,6 +75,20 @@ def test_classes_match_all_pairs(spark, tile_shingles):
     ]
 
 
+def test_a_dense_group_that_its_leader_misses_needs_only_the_linear_pass(spark, monkeypatch):
+    passes, links_in_tiles = [], near_duplicates._links_in_tiles
+    monkeypatch.setattr(
+        near_duplicates, "_links_in_tiles", lambda *args: passes.append(1) or links_in_tiles(*args)
+    )
+    base = prose("base", 104)
+    texts = [f"{base} {prose('appendix', 40)}", *(base + "!" * no for no in range(200))]
+    single_sketches = (OrderMinHash(sketches=1, seed=seed) for seed in range(99))
+    method = next(method for method in single_sketches if agreeing_sketches(*texts[:2], method))
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), method, 12_000)
+    assert values(classes, "class_id") == [0] + [1] * 200
+    assert len(passes) == 1
+
+
 def test_the_threshold_is_inclusive_and_order_counts(spark):
     bases = [prose(no, 104) for no in range(3)]
     words = bases[2].split()
