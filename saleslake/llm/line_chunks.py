@@ -95,9 +95,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         .groupBy(*KEY)
         .agg(places.alias("originals"))
     )
-    copies = F.coalesce(F.array_except("suspects", "originals"), "suspects", F.array())
     marked = texts.join(suspects, KEY, "left").join(originals, KEY, "left")
-    return _without_copies(marked.withColumn("copies", computed_once(F.array_sort(copies))))
+    return _without_copies(marked.withColumn("copies", computed_once(_copies())))
 
 
 def _with_lines(texts: DataFrame) -> DataFrame:
@@ -108,6 +107,21 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
+def _copies() -> Column:
+    """The suspects that are no originals, in order. Spark subtracts numbers in linear time."""
+
+    def packed(name: str) -> Column:
+        places = F.coalesce(name, F.array())
+        return F.transform(places, lambda at: F.shiftleft(at.first.cast("long"), 32) + at.length)
+
+    def unpacked(number: Column) -> Column:
+        first, length = F.shiftright(number, 32), number % 2**32
+        return F.struct(first.cast("int").alias("first"), length.cast("int").alias("length"))
+
+    copies = F.array_except(packed("suspects"), packed("originals"))
+    return F.transform(F.sort_array(copies), unpacked)
+
+
 def _without_copies(marked: DataFrame) -> DataFrame:
     def lines_before(index: Column) -> Column:
         previous, following = F.get("copies", index - 1), F.get("copies", index)

@@ -1,5 +1,6 @@
 """Line-chunk deduplication against a loop over the lines."""
 
+from collections import deque
 from random import Random
 
 import pytest
@@ -13,12 +14,12 @@ SPARK_HASH_SEED = 42
 
 
 def chunks_of(text: str, chunking: Chunking) -> list[list[str]]:
-    chunks, hashes = [[]], []
+    chunks, hashes = [[]], deque(maxlen=chunking.window_lines)
     for line in text.split("\n"):
         chunks[-1].append(line)
-        hashes.insert(0, xxhash.xxh64_intdigest(line.encode(), SPARK_HASH_SEED))
+        hashes.appendleft(xxhash.xxh64_intdigest(line.encode(), SPARK_HASH_SEED))
         rolling = 0
-        for back, value in enumerate(hashes[: chunking.window_lines]):
+        for back, value in enumerate(hashes):
             rolling ^= (value << back | value >> 64 - back) % 2**64
         if (rolling - (rolling >> 63 << 64)) % chunking.average_lines == 0:
             chunks.append([])
@@ -69,6 +70,13 @@ def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
     assert removed[0] == 0 and min(removed[1:]) >= 40
 
 
+def test_a_copy_with_very_many_chunks(spark):
+    text = "\n".join(map(str, range(400_000)))
+    rows = [(1, text), (2, f"one more line\n{text}")]
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert by_id(result.collect()) == brute_force(rows, Chunking())
+
+
 def test_the_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, shuffled_passages()).write.parquet(str(tmp_path / "docs"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -118,6 +118,7 @@ def test_huge_runs_and_very_many_spans(spark, model):
     docs = documents(spark, list(enumerate([*runs, "é 10.0.0.1, " * 20_000])))
     counts = find_pii(docs, model).select("doc_id", F.size("spans"))
     assert sorted(counts.collect()) == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 20_000)]
+    assert redacted(spark, model, ["é 10.0.0.1, " * 20_000]) == ["é [IP], " * 20_000]
 
 
 def test_odd_rows(spark, model):
