@@ -179,19 +179,28 @@ def _subwords(words: Words, chosen: np.ndarray, buckets: int) -> tuple[np.ndarra
     return (hashes[fits] // np.uint64(2**64 // buckets)).astype(np.int64), offsets_of(counts)
 
 
-def _descend(
-    examples: list[tuple[str, int]], classes: int, training: Training, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the softmax loss one example at a time, at a rate that falls to zero."""
-    size = 2**training.bucket_bits
-    bags = []
+def _bags_of_subwords(examples: list[tuple[str, int]], size: int) -> list[tuple]:
+    """For each example with a word: its different buckets, the share of each, and its label."""
+    # One allocation goes back to the system afterwards, which thousands of small ones would not.
+    room = sum(min(_LONGEST_GRAM * len(text), size) for text, _ in examples)
+    free, bags = np.empty(room, [("bucket", "i4"), ("share", "f4")]), []
     for text, label in examples:
         words = split_words(pa.array([text]), LETTERS)
         subwords, _ = _subwords(words, np.arange(len(words.hashes)), size)
         if len(subwords):
             buckets, counts = np.unique(subwords, return_counts=True)
-            bags.append((buckets.astype(np.int32), (counts / counts.sum()).astype("f4"), label))
+            bag, free = free[: len(buckets)], free[len(buckets) :]
+            bag["bucket"], bag["share"] = buckets, counts / len(subwords)
+            bags.append((bag["bucket"], bag["share"], label))
+    return bags
+
 
+def _descend(
+    examples: list[tuple[str, int]], classes: int, training: Training, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the softmax loss one example at a time, at a rate that falls to zero."""
+    size = 2**training.bucket_bits
+    bags = _bags_of_subwords(examples, size)
     # Embeddings start at zero, so subwords that training never saw speak for no language.
     embeddings = np.zeros((size, training.dimensions), np.float32)
     weights = random.normal(0, 0.5, (training.dimensions, classes)).astype(np.float32)
