@@ -75,9 +75,10 @@ class Lake:
 
         note, touched = new_step_name(), Observation()
         self.arrivals.begin(note, {})
-        rows = rows.observe(touched, F.collect_set(folder_name()).alias("folders"))
+        rows = rows.observe(touched, F.collect_set(_hour_digits()).alias("hours"))
         written = append_to_folders(rows, self.root.uri, HOUR_COLUMNS)
-        self.arrivals.begin(f"{note}-written", touched.get)
+        folders = list(map(_folder_from_digits, touched.get["hours"]))
+        self.arrivals.begin(f"{note}-written", {"folders": folders})
         self.arrivals.finish(note)
         return written
 
@@ -190,6 +191,17 @@ class Lake:
             return reader.load([f"{root}/{folder}" for folder in folders], **options)
 
 
+def _hour_digits() -> Column:
+    """A row's folder as the number YYYYMMDDHH, which is cheaper to gather than its name."""
+    year, month, day, hour = map(F.col, HOUR_COLUMNS)
+    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
+
+
+def _folder_from_digits(digits: int) -> str:
+    numbers = digits // 10**6, digits // 10**4 % 100, digits // 100 % 100, digits % 100
+    return "/".join(map("{}={}".format, HOUR_COLUMNS, numbers))
+
+
 def _holds_data(folder: Location) -> bool:
     return any(name.endswith(".parquet") for name in folder.children())
 
