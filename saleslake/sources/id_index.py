@@ -8,7 +8,7 @@ from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.journal import new_step_name
 from saleslake.sources.lake import Lake
 from saleslake.sources.location import Location
-from saleslake.sources.stored_tables import UpsertTable
+from saleslake.sources.partitioned import append_to_folders, grouped_by_folder
 
 # A folder takes a range of four million ids. Ranges wrap around, so that scattered ids cannot make
 # a folder each.
@@ -16,7 +16,8 @@ _RANGE_BITS = 22
 _FOLDERS = 4096
 # Every batch adds a file to the folders that it touches. This many small ones are merged.
 MAX_SMALL_FILES = 32
-_ENTRIES = "transaction_id bigint, batch_no bigint, id_range int"
+_SMALL_FILE_BYTES = 8 << 20
+_ENTRIES = "transaction_id bigint, batch_no bigint"
 
 
 def _id_range() -> Column:
@@ -34,29 +35,49 @@ class IdIndex:
 
     def __init__(self, root: Location) -> None:
         self._root = root
-        self._table = UpsertTable(root.spark, root.uri, _ENTRIES, "id_range")
 
     def is_empty(self) -> bool:
         """Whether nothing was ever entered."""
-        return not self._root.glob("{id_range=*,_pending}")
+        return not self._root.glob("id_range=*")
 
     def add(self, rows: DataFrame, batch_no: int = 0) -> None:
         """Enter the rows' ids. Entering one twice does no harm."""
-        entries = rows.where(F.col("transaction_id").isNotNull()).select(
-            F.col("transaction_id").cast("bigint"),
-            F.lit(batch_no).cast("bigint").alias("batch_no"),
-            _id_range().alias("id_range"),
-        )
-        self._table.append(entries, sorted_by="transaction_id")
+        ids = rows.select(F.col("transaction_id").cast("bigint")).dropna()
+        self._write(ids.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
     def unknown(self, batch: DataFrame, extent: dict, before_batch: int | None = None) -> DataFrame:
         """The rows whose id was not entered, or not before a batch, given their `id_extent`."""
-        self._table.merge_small_files(extent["id_ranges"], MAX_SMALL_FILES, "transaction_id")
-        entries = self._table.read_folders(extent["id_ranges"])
+        folders = (self._root / f"id_range={number}" for number in extent["id_ranges"])
+        folders = [folder for folder in folders if folder.exists()]
+        self._merge_files(list(filter(_is_crowded, folders)))
+        entries = self._read(folders)
         if before_batch is not None:
             entries = entries.where(F.col("batch_no") < before_batch)
         return without_known_ids(batch, entries, extent["id_span"])
 
+    def _merge_files(self, folders: list[Location]) -> None:
+        """Enter the folders' ids again before setting their old files aside, so none is missed."""
+        small_files = [(folder, name) for folder in folders for name in folder.children()]
+        if small_files:
+            self._write(self._read(folders))
+            superseded = self._root / "_superseded" / new_step_name()
+            superseded.make_folder()
+            for number, (folder, name) in enumerate(small_files):
+                (folder / name).rename(superseded / f"{number}-{name}")
+
+    def _read(self, folders: list[Location]) -> DataFrame:
+        return self._root.spark.read.schema(_ENTRIES).parquet(*(folder.uri for folder in folders))
+
+    def _write(self, entries: DataFrame) -> None:
+        ranged = grouped_by_folder(entries.withColumn("id_range", _id_range()), ["id_range"])
+        in_order = ranged.sortWithinPartitions("id_range", "transaction_id")
+        append_to_folders(in_order, self._root.uri, ["id_range"])
+
+
+def _is_crowded(folder: Location) -> bool:
+    surplus = len(folder.children()) - MAX_SMALL_FILES
+    return surplus > 0 and surplus > folder.size() // _SMALL_FILE_BYTES
+
 
 class LakeIds:
     """The index of all ids in a lake, which opening brings up to date.
