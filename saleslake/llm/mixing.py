@@ -8,7 +8,7 @@ table, so there may be any number of sources, and applying it needs no shuffle b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.documents import attach, spare_name, whole_text
+from saleslake.llm.documents import attach, key_columns, spare_name, whole_text
 from saleslake.operators.cumulative import with_running_total
 from saleslake.operators.ranking import with_position
 from saleslake.sources.scratch import Scratch, materialize
@@ -16,10 +16,15 @@ from saleslake.sources.scratch import Scratch, materialize
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def document_sizes(docs: DataFrame, size: Column) -> DataFrame:
+    """A table of every row's `doc_id`, `source`, `size`, and a `fingerprint` of its id and text."""
+    measured = size.cast("long").alias("size"), _fingerprint().alias("fingerprint")
+    return materialize(docs.select("doc_id", "source", *measured))
+
+
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """The `doc_id`, `source` and `size` in words of every row, as a table; a null text has none."""
-    size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
-    return materialize(docs.select("doc_id", "source", size.alias("size")))
+    """The `document_sizes` in words; a null text has none."""
+    return document_sizes(docs, F.regexp_count(whole_text(), F.lit(WORD_PATTERN)))
 
 
 def cyclic_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
@@ -34,20 +39,20 @@ def plan_mix(
 ) -> DataFrame:
     """Per source: its `source_size`, `target`, whole `epochs`, and the `cutoff` of the draw.
 
-    `sizes` has a `doc_id`, `source` and `size` per document, and `weights` a `source` and `weight`.
+    `sizes` comes from `document_sizes`, and `weights` has a `source` and a `weight` in each row.
     The sources share `budget_share` times all sizes by weight. No target exceeds `max_epochs` times
     its source, and the excess goes to the others; what none of them can take is left unused.
     Documents are never cut, so a source misses its target by at most half of one document.
 
     Null is a source like any other. A source without a positive weight or without words gets
-    nothing. Repeated rows all count, and rows of a source that share an id, or have none, are drawn
-    together. The same seed gives the same mix under any partitioning.
+    nothing. Rows of a source that repeat both id and text all count, and are drawn as one document.
+    Other rows are drawn singly, also without an id. A seed gives one mix under any partitioning.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("The budget must not be negative, and max_epochs must be positive")
     sizes = sizes.select(
         _source_key().alias("key"),
-        _draw(F.lit(seed)).alias("draw"),
+        _draw(F.lit(seed), F.col("fingerprint")).alias("draw"),
         F.coalesce("size", F.lit(0)).alias("size"),
     )
     weights = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
@@ -70,17 +75,18 @@ def plan_mix(
         return materialize(plan.withColumn("seed", F.lit(seed)))
 
 
-def with_repeats(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the `source_size` and `target` of each row's source, and how many `repeats` it gets."""
-    planned, name = _with_plan(docs, plan)
+def with_repeats(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to `document_sizes` the `source_size` and `target` of the source, and the `repeats`."""
+    planned, name = _with_plan(sizes, plan)
     added = {field: F.col(name)[field] for field in ("source_size", "target")}
-    return planned.withColumns({**added, "repeats": _repeats(F.col(name))}).drop(name)
+    repeats = _repeats(F.col(name), F.col("fingerprint"))
+    return planned.withColumns({**added, "repeats": repeats}).drop(name)
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row, unchanged, as many times as the plan takes it."""
     planned, name = _with_plan(docs, plan)
-    copies = F.array_repeat(F.lit(True), _repeats(F.col(name)).cast("int"))
+    copies = F.array_repeat(F.lit(True), _repeats(F.col(name), _fingerprint()).cast("int"))
     return planned.withColumn(name, F.explode(copies)).drop(name)
 
 
@@ -89,9 +95,13 @@ def _source_key() -> Column:
     return F.array("source")
 
 
-def _draw(seed: Column) -> Column:
+def _fingerprint() -> Column:
+    return F.xxhash64(*key_columns().values())
+
+
+def _draw(seed: Column, fingerprint: Column) -> Column:
     """A document's seeded place in its source, uniform over the non-negative 63-bit numbers."""
-    return F.shiftrightunsigned(F.xxhash64(seed.cast("long"), F.col("doc_id").cast("long")), 1)
+    return F.shiftrightunsigned(F.xxhash64(seed.cast("long"), fingerprint), 1)
 
 
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
@@ -130,5 +140,6 @@ def _with_plan(docs: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
     return attach(docs, facts, {"key": _source_key()}), name
 
 
-def _repeats(plan: Column) -> Column:
-    return plan["epochs"] + F.when(_draw(plan["seed"]) <= plan["cutoff"], 1).otherwise(0)
+def _repeats(plan: Column, fingerprint: Column) -> Column:
+    is_drawn = _draw(plan["seed"], fingerprint) <= plan["cutoff"]
+    return plan["epochs"] + F.when(is_drawn, 1).otherwise(0)

@@ -14,12 +14,17 @@ def weights(spark, **by_source):
 
 
 @pytest.fixture(scope="module")
-def sizes(spark):
+def docs(spark):
     """Sources of 1,000, 2,000 and 7,000 words, and one of 10,000 that will get no weight."""
     counts = {"small": 100, "middle": 200, "large": 700, "unlisted": 1000}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(no, "w " * (5 + no % 2 * 10), None, source) for no, source in enumerate(sources)]
-    return word_sizes(documents(spark, rows))
+    return documents(spark, rows)
+
+
+@pytest.fixture(scope="module")
+def sizes(docs):
+    return word_sizes(docs)
 
 
 @pytest.mark.parametrize(
@@ -43,11 +48,20 @@ def test_excess_is_shared_until_no_source_overflows(spark, sizes, share, targets
         assert abs(taken - target) <= 15 / 2
 
 
-def test_only_the_seed_decides_the_draw(spark, sizes):
+def test_only_the_seed_decides_the_draw(spark, docs):
     def drawn(rows, seed):
-        return values(mix(rows, plan_mix(rows, weights(spark, large=1.0), 0.1, 2, seed)), "doc_id")
+        plan = plan_mix(word_sizes(rows), weights(spark, large=1.0), 0.1, 2, seed)
+        return values(mix(rows, plan), "doc_id")
+
+    assert drawn(docs, 1) == drawn(docs.repartition(5), 1) != drawn(docs, 2)
+
 
-    assert drawn(sizes, 1) == drawn(sizes.repartition(5), 1) != drawn(sizes, 2)
+def test_sources_without_distinct_ids_meet_their_targets(spark):
+    ids = {"unnamed": None, "alike": 7}
+    rows = [(ids[source], f"text {no}", None, source) for source in ids for no in range(100)]
+    docs = documents(spark, rows)
+    plan = plan_mix(word_sizes(docs), weights(spark, unnamed=1.0, alike=3.0), 1.0, 2)
+    assert values(mix(docs, plan), "source") == ["alike"] * 150 + ["unnamed"] * 50
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
@@ -76,9 +90,11 @@ def test_odd_rows(spark):
     assert dict(values(plan, "source", "source_size")) == words
     assert sum(values(plan, "target")) == pytest.approx(1.5 * sum(words.values()))
 
-    repeats = {(row.doc_id, row.source): row.repeats for row in with_repeats(sizes, plan).collect()}
+    planned = with_repeats(sizes, plan).collect()
+    repeats = {(row.doc_id, row.size, row.source): row.repeats for row in planned}
+    counts = [repeats[row[0], len((row[1] or "").split()), row[3]] for row in odd_rows()]
     assert by_id(mix(docs, plan).collect()) == by_id(
-        [(*row, *CLASHING) for row in odd_rows() for _ in range(repeats[row[0], row[3]])]
+        [(*row, *CLASHING) for row, count in zip(odd_rows(), counts) for _ in range(count)]
     )
 
 
