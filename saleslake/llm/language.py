@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.arrays import MULTIPLIER, offsets_of, portions, ranges
@@ -36,9 +36,14 @@ _HALF_TRUST = (0, 5, 10, 20, 40, 80, 160)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. `sample_rows` bounds the labelled rows that are collected."""
+    """How a model is fitted.
+
+    `sample_rows` bounds the labelled rows that are collected, and `sample_bytes` their text. No
+    text is cut: where the rows drawn are too large, the largest languages give up their longest.
+    """
 
     sample_rows: int = 4000
+    sample_bytes: int = 32 << 20
     bucket_bits: int = 17
     dimensions: int = 16
     epochs: int = 3
@@ -139,11 +144,12 @@ def _balanced_sample(docs: DataFrame, training: Training) -> dict[str, list[str]
     labelled = docs.select(*keys, F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     key = [*KEY, "lang"]
-    rows = labelled.select(*key).distinct()
+    rows = labelled.select(*key, F.octet_length("text").alias("bytes")).distinct()
     # A uniform draw times the size of its language puts equally many of each below any bound.
     draw = (F.xxhash64(F.lit(training.seed), *KEY) / 2.0**64 + 0.5) * F.col("count")
     sized = join_back(rows, rows.groupBy("lang").count(), ["lang"])
-    chosen = sized.orderBy(draw, *key).limit(training.sample_rows).select(*key)
+    drawn = sized.orderBy(draw, *key).limit(training.sample_rows)
+    chosen = _within_bytes(drawn, training.sample_bytes).select(*key)
     found = labelled.join(F.broadcast(chosen), key, "left_semi").dropDuplicates(key).collect()
     sample: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda row: (row.variant, row.doc)):
@@ -151,6 +157,15 @@ def _balanced_sample(docs: DataFrame, training: Training) -> dict[str, list[str]
     return sample
 
 
+def _within_bytes(drawn: DataFrame, limit: int) -> DataFrame:
+    """Let the languages grow evenly, by their shortest texts first, until the limit is reached."""
+    in_language = F.sum("bytes").over(Window.partitionBy("lang").orderBy("bytes", *KEY))
+    # This window has no partition key, and sees at most `sample_rows` narrow rows.
+    in_all = F.sum("bytes").over(Window.orderBy("in_language", "lang"))
+    totals = drawn.withColumn("in_language", in_language).withColumn("in_all", in_all)
+    return totals.where(F.col("in_all") <= limit)
+
+
 def _excerpt(text: str, random: np.random.Generator) -> str:
     """A few consecutive words, so that the model also learns from short texts."""
     words, length = text.split(), random.choice(_EXCERPT_WORDS)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from saleslake.llm import language
 from saleslake.llm.language import Training, drop_rejected, predicted_language, train_language_model
 from tests.llm.corpus import (
     CLASHING,
@@ -65,6 +66,17 @@ def test_partitioning_and_repeated_rows_do_not_change_the_model(labelled, model)
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
+def test_the_sample_holds_whole_texts_of_every_language_within_its_bytes(spark):
+    lengths = {"north": 20, "south": 200, "east": 200}
+    rows = [(no, prose(no, lengths[lang]), lang) for no, lang in enumerate(list(lengths) * 20)]
+    docs = documents(spark, [*rows, (99, prose("very long", 20_000), "north")])
+    sample = language._balanced_sample(docs, Training(sample_bytes=30_000))
+    sizes = {lang: len("".join(texts).encode()) for lang, texts in sample.items()}
+    assert 27_000 < sum(sizes.values()) <= 30_000
+    assert len(sample["north"]) == 20 and sizes["south"] == pytest.approx(sizes["east"], rel=0.2)
+    assert {text for texts in sample.values() for text in texts} < {row[1] for row in rows}
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     lettered = [row for row in odd_rows() if any(map(str.isalpha, row[1] or ""))]
