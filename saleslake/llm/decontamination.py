@@ -80,7 +80,7 @@ def contamination(
     """
     best = F.min(F.struct((-F.col("score")).alias("order"), "item_id", "score")).alias("best")
     found = _leaks(docs, benchmark, matching).groupBy(*KEY).agg(best, F.count("*").alias("items"))
-    return keyed_texts(docs).select(*KEY).join(found, KEY, "left").select(
+    return join_back(keyed_texts(docs).select(*KEY), found, KEY, "left").select(
         doc_id_of("doc").alias("doc_id"),
         F.col("items").isNotNull().alias("contaminated"),
         F.coalesce("items", F.lit(0)).alias("n_items"),

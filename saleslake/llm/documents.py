@@ -7,7 +7,7 @@ one document, and rows without an id come after all others.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.columns import column
@@ -15,6 +15,11 @@ from saleslake.functions.columns import column
 KEY = ["doc", "variant"]
 KEY_FIELDS = "doc long, variant long"
 _NO_ID = 2**63 - 1
+# By default JSON cuts times to milliseconds, and different rows would then look alike.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def whole_text() -> Column:
@@ -27,6 +32,14 @@ def content_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def row_digest(docs: DataFrame) -> Column:
+    """A SHA-256 that is the same only for rows that are equal in every column."""
+    others = (column(name) for name in docs.columns if name != "text")
+    fields = F.struct(content_digest(F.col("text").cast("string")).alias("text"), *others)
+    # Unless Spark can see that it is never null, a join computes it once more to check that.
+    return F.coalesce(content_digest(F.to_json(fields, _EXACT_TIMES)), F.lit(b""))
+
+
 def key_columns() -> dict[str, Column]:
     """The parts of `KEY`, computed from `doc_id` and `text`. Neither is ever null."""
     return {
@@ -40,10 +53,10 @@ def doc_id_of(doc: Column | str) -> Column:
     return F.nullif(doc, F.lit(_NO_ID))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The `KEY` and the non-null `text` of every row."""
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """The `KEY`, any `more` columns, and the non-null `text` of every row."""
     keys = (value.alias(name) for name, value in key_columns().items())
-    return docs.select(*keys, whole_text().alias("text"))
+    return docs.select(*keys, *more, whole_text().alias("text"))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -60,19 +73,20 @@ def attach(
     facts: DataFrame,
     keys: Mapping[str, Column],
     how: str = "inner",
-    repeat_no: str | None = None,
+    first_by: Column | None = None,
 ) -> DataFrame:
     """Join facts to rows whose columns may have any names.
 
     `keys` maps each join column of `facts` to its value on `docs`. The other columns of `facts`
-    are added. `repeat_no` names a further column that counts the rows of one key from 0.
+    are added. With `first_by`, only the row of each key with the least such value is joined. Every
+    task drops the others before the shuffle, so a key may have any number of rows.
     """
     theirs = {name: spare_name(docs, name) for name in facts.columns}
     on = [theirs[name] for name in keys]
     keyed = docs.withColumns({theirs[name]: value for name, value in keys.items()})
+    if first_by is not None:
+        first = F.min_by(F.struct(*map(column, docs.columns)), first_by)
+        keyed = keyed.groupBy(*on).agg(first.alias("first")).select("first.*", *on)
     joined = keyed.join(facts.toDF(*theirs.values()), on, how)
     added = {name: F.col(theirs[name]) for name in facts.columns if name not in keys}
-    if repeat_no:
-        others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text")))
-        added[repeat_no] = F.row_number().over(Window.partitionBy(*on).orderBy(others)) - 1
     return joined.withColumns(added).drop(*theirs.values())

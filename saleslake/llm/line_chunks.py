@@ -84,8 +84,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         lines = F.slice("lines", place["first"] + 1, place["length"])
         return place.withField("bytes", F.array_join(lines, "\n"))
 
-    # Both joins below read this one shuffle of the texts.
-    texts = texts.repartition(*KEY)
+    # Both joins with the texts ask for the same shuffle, which Spark runs once and may split.
     originals = (
         _with_lines(texts.join(suspects, KEY))
         .select(*KEY, F.inline(F.transform("suspects", with_bytes)))
@@ -95,7 +94,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         .groupBy(*KEY)
         .agg(places.alias("originals"))
     )
-    marked = texts.join(suspects, KEY, "left").join(originals, KEY, "left")
+    marked = join_back(texts, suspects.join(originals, KEY, "left"), KEY, "left")
     return _without_copies(marked.withColumn("copies", computed_once(_copies())))
 
 

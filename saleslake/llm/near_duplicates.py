@@ -32,7 +32,7 @@ from saleslake.llm.documents import (
     doc_id_of,
     key_columns,
     keyed_texts,
-    spare_name,
+    row_digest,
 )
 from saleslake.llm.hash_filter import join_few
 from saleslake.llm.order_minhash import ROUNDING, OrderMinHash
@@ -66,11 +66,12 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_shingles: int = 500_000
 ) -> DataFrame:
-    """One row, unchanged, of each class of `near_duplicate_classes`: that with the smallest id."""
+    """One row, unchanged, of each class of `near_duplicate_classes`: that with the smallest id.
+
+    Of rows that repeat an id and a text, the same one stays under any partitioning.
+    """
     firsts = _classes(docs, method, tile_shingles).select("first.*").distinct()
-    repeat_no = spare_name(docs, "repeat_no")
-    kept = attach(docs, firsts, key_columns(), repeat_no=repeat_no)
-    return kept.where(F.col(repeat_no) == 0).drop(repeat_no)
+    return attach(docs, firsts, key_columns(), first_by=row_digest(docs))
 
 
 def _classes(docs: DataFrame, method: OrderMinHash, tile_shingles: int) -> DataFrame:

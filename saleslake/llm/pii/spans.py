@@ -7,6 +7,7 @@ from saleslake.functions.columns import computed_once
 from saleslake.llm.documents import KEY, attach, doc_id_of, key_columns, keyed_texts, spare_name
 from saleslake.llm.pii.candidates import KINDS, propose_spans
 from saleslake.llm.pii.model import PiiModel
+from saleslake.operators.balancing import join_back
 from saleslake.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     in_order = F.array_sort(F.collect_list(fields))
     listed = F.transform(in_order, lambda span: span.dropFields("order"))
     found = _selected(texts, model).groupBy(*KEY).agg(listed.alias("spans"))
-    return texts.select(*KEY).join(found, KEY, "left").select(
+    return join_back(texts.select(*KEY), found, KEY, "left").select(
         doc_id_of("doc").alias("doc_id"), F.coalesce("spans", F.array()).alias("spans")
     )
 

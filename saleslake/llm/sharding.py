@@ -10,18 +10,10 @@ import heapq
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.documents import (
-    KEY,
-    attach,
-    content_digest,
-    doc_id_of,
-    key_columns,
-    keyed_texts,
-    spare_name,
-)
+from saleslake.llm.documents import attach, content_digest, doc_id_of, keyed_texts, row_digest
 from saleslake.operators.ranking import with_position
 from saleslake.sources.scratch import Scratch, materialize
 
@@ -29,6 +21,8 @@ from saleslake.sources.scratch import Scratch, materialize
 RECORD_OVERHEAD_BYTES = 16
 _UNBUNDLED_BLOCKS = 2
 _LAST_LEVEL_BLOCKS = 4
+# The copies of one row are made in pieces of this many, so that tasks can share them.
+_COPIES_PER_PIECE = 256
 
 
 def assign_shards(docs: DataFrame, shards: int, block_groups: int = 2048) -> DataFrame:
@@ -39,18 +33,20 @@ def assign_shards(docs: DataFrame, shards: int, block_groups: int = 2048) -> Dat
     group's shard. A group larger than a fair share gets a shard to itself, and with fewer groups
     than shards the last shards stay empty. The result does not depend on partitioning.
     """
-    return _slots(docs, shards, block_groups).select(
+    return _slots(keyed_texts(docs), shards, block_groups).select(
         doc_id_of("doc").alias("doc_id"), "size", "text_crc32", "shard", "slot"
     )
 
 
 def with_shards(docs: DataFrame, shards: int, block_groups: int = 2048) -> DataFrame:
-    """The rows with the `shard` and `slot` that `assign_shards` gives them."""
-    places = _slots(docs, shards, block_groups).groupBy(*KEY, "shard")
-    first_slots = materialize(places.agg(F.min("slot").alias("slot")))
-    repeat_no = spare_name(docs, "repeat_no")
-    placed = attach(docs, first_slots, key_columns(), repeat_no=repeat_no)
-    return placed.withColumn("slot", F.col("slot") + F.col(repeat_no)).drop(repeat_no)
+    """The rows with the `shard` and `slot` that `assign_shards` gives them.
+
+    Rows that are equal in every column, as a mix's repeats are, are shuffled as one.
+    """
+    slots = _slots(keyed_texts(docs, row_digest(docs).alias("row")), shards, block_groups)
+    run = F.struct(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    runs = materialize(slots.groupBy("row", "shard").agg(run.alias("slot")))
+    return _once_per_slot(attach(docs, runs, {"row": row_digest(docs)}, first_by=F.lit(0)))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
@@ -91,25 +87,45 @@ def largest_differencing(sizes: Sequence[int], parts: int) -> list[int]:
     return part_of
 
 
-def _slots(docs: DataFrame, shards: int, block_groups: int) -> DataFrame:
+def _slots(texts: DataFrame, shards: int, block_groups: int) -> DataFrame:
+    """The `shard` and `slot` of each text. Slots follow the columns that stand beside it."""
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    measured = keyed_texts(docs).select(
-        *KEY,
+    order = texts.drop("text").columns
+    measured = texts.select(
+        *order,
+        # A sort can cut a run of equal rows between tasks only if something tells them apart.
+        F.monotonically_increasing_id().alias("row_no"),
         content_digest(F.col("text")).alias("item"),
         (F.octet_length("text").cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(texts.sparkSession) as scratch:
         rows = scratch.materialize(measured)
         groups = rows.groupBy("item").agg(F.sum("size").alias("size"))
         # A level shrinks only if a block has many more items than the bundles that it becomes.
         shard_of = _balance(groups, shards, max(block_groups, 8 * shards), scratch)
         placed = rows.join(scratch.materialize(shard_of), "item").drop("item")
-        numbered = with_position(placed, KEY, within=["shard"])
+        numbered = with_position(placed, [*order, "row_no"], within=["shard"])
     return numbered.withColumn("slot", F.col("position") - 1)
 
 
+def _once_per_slot(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every slot from its `slot.first` to its `slot.last`."""
+    first, last = F.col("slot.first"), F.col("slot.last")
+
+    def piece(start: Column) -> Column:
+        end = F.least(start + _COPIES_PER_PIECE - 1, last)
+        return F.struct(start.alias("first"), end.alias("last"))
+
+    pieces = F.transform(F.sequence(first, last, F.lit(_COPIES_PER_PIECE)), piece)
+    is_one_piece = last - first < _COPIES_PER_PIECE
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cut = rows.where(~is_one_piece).withColumn("slot", F.explode(pieces)).repartition(cores, "slot")
+    runs = rows.where(is_one_piece).union(cut)
+    return runs.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
 def _balance(items: DataFrame, shards: int, block_items: int, scratch: Scratch) -> DataFrame:
     """Rows of (`item`, `shard`) for rows of (`item`, `size`)."""
     items, measured = scratch.materialize_measured(items, count=F.count("*"))

@@ -18,7 +18,7 @@ SYLLABLES = {
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "doc variant _doc _variant digest size bucket item node key _key count start end kind _plan "
-    "_repeat_no _cuts _characters spans score first position draw Target a.b"
+    "row _row row_no _cuts _characters spans score first position draw fingerprint bytes Target a.b"
 ).split()
 
 

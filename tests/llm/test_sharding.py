@@ -73,6 +73,19 @@ def test_odd_rows(spark):
     )
 
 
+def test_rows_that_differ_only_slightly_all_keep_their_values(spark):
+    docs = spark.range(16).selectExpr(
+        "7L AS doc_id",
+        "IF(bit_get(id, 0) = 0, '', NULL) AS text",
+        "timestamp_micros(bit_get(id, 1)) AS fetched_at",
+        "CAST(timestamp_micros(bit_get(id, 2)) AS timestamp_ntz) AS stored_at",
+        "map('revision', bit_get(id, 3)) AS tags",
+    )
+    placed = with_shards(docs, 2).collect()
+    assert sorted(str(row[:-2]) for row in placed) == sorted(str(row[:]) for row in docs.collect())
+    assert_gapless(placed)
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     rows = [(no, "x" * no) for no in range(30)]
     write_shards(documents(spark, rows), str(tmp_path / "shards"), 3)
