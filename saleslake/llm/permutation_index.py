@@ -6,8 +6,8 @@ its nearest pivots in order, and posted under each of them with that pivot's pla
 the postings of its own nearest pivots only, which add up to Spearman's footrule distance. The
 vectors that are closest by that distance are then reranked by their true cosine.
 
-The index is cut by id into segments of bounded size, each with its own inverted file, so neither a
-popular pivot nor a crowd of equal vectors makes a large task. Queries visit the segments in blocks.
+The distinct rows are dealt into segments of bounded size, each with its own inverted file, so no
+popular pivot, vector or id makes a large task. Queries visit the segments in blocks.
 """
 
 from dataclasses import dataclass
@@ -67,7 +67,7 @@ class PermutationIndex:
         pivots = _unit(_matrix(sample.sort_by("draw")["embedding"], length)).astype(np.float32)
         pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
         entries, measured = Scratch(vectors.sparkSession).materialize_measured(
-            _with_nearest_pivots(usable, pivots, settings.prefix), rows=F.count("*")
+            _entries(usable, pivots, settings.prefix), rows=F.count("*")
         )
         return cls(entries, pivots, measured["rows"], settings)
 
@@ -86,7 +86,7 @@ class PermutationIndex:
 
         with Scratch(queries.sparkSession) as scratch:
             asked, measured = scratch.materialize_measured(
-                _with_nearest_pivots(usable, self.pivots, settings.prefix), rows=F.count("*")
+                _entries(usable, self.pivots, settings.prefix), rows=F.count("*")
             )
             blocks = max(1, -(-measured["rows"] // settings.segment_rows))
             segments = max(1, -(-self.size // settings.segment_rows))
@@ -95,8 +95,10 @@ class PermutationIndex:
                 {"block": _each_of(blocks), "segment": _one_of(segments)}
             )
             tiles = asked.groupBy("block", "segment").cogroup(stored.groupBy("block", "segment"))
+            found = tiles.applyInArrow(search_segment, _FOUND).repartition("query_id")
+            pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-            ranked = tiles.applyInArrow(search_segment, _FOUND).select(
+            ranked = pairs.select(
                 "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
             )
             return materialize(ranked.where(F.col("rank") <= k))
@@ -138,7 +140,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _one_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(parts))
+    return F.pmod(F.hash("vec_id", "embedding"), F.lit(parts))
 
 
 def _each_of(parts: int) -> Column:
@@ -161,7 +163,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / norms[:, None]
 
 
-def _with_nearest_pivots(rows: DataFrame, pivots: Broadcast[np.ndarray], prefix: int) -> DataFrame:
+def _entries(rows: DataFrame, pivots: Broadcast[np.ndarray], prefix: int) -> DataFrame:
+    """Each distinct row with its `nearest_pivots`."""
     count, length = pivots.value.shape
     prefix = min(prefix, count)
 
@@ -178,7 +181,7 @@ def _with_nearest_pivots(rows: DataFrame, pivots: Broadcast[np.ndarray], prefix:
         offsets = pa.array(np.arange(len(vectors) + 1) * prefix, pa.int32())
         return pa.ListArray.from_arrays(offsets, nearest.ravel())
 
-    return rows.withColumn("nearest_pivots", nearest_pivots("embedding"))
+    return rows.distinct().withColumn("nearest_pivots", nearest_pivots("embedding"))
 
 
 def _search_segment(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from saleslake.llm import permutation_index
 from saleslake.llm.permutation_index import Indexing, InvertedFile, PermutationIndex
 from tests.support import frame, values
 
@@ -59,6 +60,25 @@ def test_a_crowd_of_equal_vectors_is_ranked_by_id(spark):
     assert values(found, "rank", "vec_id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
+def test_an_id_on_most_rows_makes_no_large_task(spark, monkeypatch):
+    search_segment, limit = permutation_index._search_segment, 1.2 * SMALL.segment_rows
+
+    def bounded(asked, segment, *settings):
+        if max(len(asked), len(segment)) > limit:
+            raise MemoryError
+        return search_segment(asked, segment, *settings)
+
+    monkeypatch.setattr(permutation_index, "_search_segment", bounded)
+    rows = [(no, [1, no]) for no in range(1, 9)]
+    rows += [(0, [1, -no]) for no in range(900)] + [(0, [1, 0])] * 900
+    vectors = embeddings(spark, rows)
+    found = PermutationIndex.build(vectors, SMALL).search(vectors.where("vec_id < 2"), 9)
+    assert [(query, other) for query, _, other in values(found, "query_id", "rank", "vec_id")] == [
+        *((0, other) for other in range(1, 9)),
+        *((1, other) for other in [*range(2, 9), 0]),
+    ]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [3e200, 4e200]), (2, [-1e-200, 0]), (2, [0, 1])]
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
