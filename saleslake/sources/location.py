@@ -94,7 +94,7 @@ class Location:
 
     def _relative_paths(self, statuses: JavaObject) -> list[str]:
         """Fetch a listing as one text, `{folder/a,folder/b}`, and not in several calls a name."""
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = "," + getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(listing.split(f",{self.qualified().rstrip('/')}/")[1:])
