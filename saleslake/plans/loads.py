@@ -21,7 +21,7 @@ from saleslake.operators.star import INCOMPLETE, LOADABLE, ORPHANED, Star
 from saleslake.sources.catalog import register_lake
 from saleslake.sources.id_index import LakeIds, id_extent
 from saleslake.sources.journal import Journal, new_step_name
-from saleslake.sources.lake import Lake
+from saleslake.sources.lake import Lake, hours_touched
 from saleslake.sources.rewrites import complete_interrupted
 from saleslake.sources.scratch import Scratch
 
@@ -89,15 +89,17 @@ def append_new_sales(source: Star, lake: Lake) -> LoadCounts:
     }
     with Scratch(lake.spark) as scratch:
         triaged, found = scratch.materialize_measured(
-            source.triaged(), **rows_by_outcome, **id_extent()
+            source.triaged(), **rows_by_outcome, **id_extent(), hours=hours_touched()
         )
-        new, rows_new = triaged.where(outcome == LOADABLE), found[LOADABLE]
+        new, rows_new, hours = triaged.where(outcome == LOADABLE), found[LOADABLE], found["hours"]
         if rows_new and not lake_ids.index.is_empty():
             new = lake_ids.index.unknown(new, found)
-            new, left = scratch.materialize_measured(new, rows=sum_or_zero(copies))
-            rows_new = left["rows"]
+            new, left = scratch.materialize_measured(
+                new, rows=sum_or_zero(copies), hours=hours_touched()
+            )
+            rows_new, hours = left["rows"], left["hours"]
         sales = clean_sales(source.with_uploads(new.drop("_outcome", "_copies")).joined())
-        rows_appended = lake_ids.append(sales, new) if rows_new else 0
+        rows_appended = lake_ids.append(sales, new, hours) if rows_new else 0
 
     return LoadCounts(
         rows_selected=found[ORPHANED] + found[INCOMPLETE] + found[LOADABLE],

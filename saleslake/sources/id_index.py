@@ -82,9 +82,10 @@ def _is_crowded(folder: Location) -> bool:
 class LakeIds:
     """The index of all ids in a lake, which opening brings up to date.
 
-    Every append leaves a note in the lake's `arrivals` before it writes, and then says which
-    folders it wrote. Those are read for their ids. If a note has no folders, because its writer
-    died, the index is built anew. Rewrites change no id and need no note.
+    Every append leaves a note in the lake's `arrivals` before it writes. A load names its folders
+    there at once, and a plain append when it is done. Those are read for their ids. If a note has
+    no folders, because its writer died, the index is built anew. Rewrites change no id and need no
+    note.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -93,7 +94,8 @@ class LakeIds:
         built = [name for name in folder.children() if (folder / name / "_COMPLETE").exists()]
         if built and all("folders" in note for note in notes):
             self.index = IdIndex(folder / built[-1])
-            self._enter(sorted({name for note in notes for name in note["folders"]}))
+            noted = sorted({name for note in notes for name in note["folders"]})
+            self._enter([name for name in noted if (lake.root / name).exists()])
         else:
             fresh = folder / f"{len(folder.children()):06}-{new_step_name()}"
             self.index = IdIndex(fresh)
@@ -101,9 +103,9 @@ class LakeIds:
             (fresh / "_COMPLETE").write_text("")
         self._close_notes()
 
-    def append(self, sales: DataFrame, ids: DataFrame) -> int:
+    def append(self, sales: DataFrame, ids: DataFrame, hours: list[int]) -> int:
         """Append sales to the lake, and enter their ids from rows that are cheaper to read."""
-        written = self._lake.append(sales)
+        written = self._lake.append(sales, hours)
         self.index.add(ids)
         self._close_notes()
         return written

@@ -50,6 +50,12 @@ def with_hour_columns(sales: DataFrame) -> DataFrame:
     return sales.withColumns(hour_parts(sold_at))
 
 
+def hours_touched() -> Column:
+    """Aggregate: the sales' hours as numbers YYYYMMDDHH, which are cheaper to gather than names."""
+    year, month, day, hour = hour_parts(F.col("sold_at").try_cast("timestamp_ntz")).values()
+    return F.collect_set(((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core, where Spark would start one per folder."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -66,19 +72,25 @@ class Lake:
         self.arrivals = Journal(self.root / "_arrivals")
         self._schemas = self.root / "_schemas"
 
-    def append(self, sales: DataFrame) -> int:
-        """Add cleaned sales to their hour folders, checking no keys. Returns the rows written."""
+    def append(self, sales: DataFrame, hours: list[int] | None = None) -> int:
+        """Add cleaned sales to their hour folders, checking no keys. Returns the rows written.
+
+        Pass `hours` if the `hours_touched` are known, or a superset of them. Should the append die,
+        the next load then searches only those for its ids, and not the whole lake.
+        """
         rows = grouped_by_folder(with_hour_columns(sales), HOUR_COLUMNS)
         if not self._schemas.children() and self.data_files():
             self.record_columns(self.read().schema)
         self.record_columns(sales.schema)
 
         note, touched = new_step_name(), Observation()
+        if hours is not None:
+            self.arrivals.begin(note, _arrival(hours))
+            return append_to_folders(rows, self.root.uri, HOUR_COLUMNS)
         self.arrivals.begin(note, {})
-        rows = rows.observe(touched, F.collect_set(_hour_digits()).alias("hours"))
+        rows = rows.observe(touched, hours_touched().alias("hours"))
         written = append_to_folders(rows, self.root.uri, HOUR_COLUMNS)
-        folders = list(map(_folder_from_digits, touched.get["hours"]))
-        self.arrivals.begin(f"{note}-written", {"folders": folders})
+        self.arrivals.begin(f"{note}-written", _arrival(touched.get["hours"]))
         self.arrivals.finish(note)
         return written
 
@@ -191,10 +203,8 @@ class Lake:
             return reader.load([f"{root}/{folder}" for folder in folders], **options)
 
 
-def _hour_digits() -> Column:
-    """A row's folder as the number YYYYMMDDHH, which is cheaper to gather than its name."""
-    year, month, day, hour = map(F.col, HOUR_COLUMNS)
-    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
+def _arrival(hours: list[int]) -> dict[str, list[str]]:
+    return {"folders": list(map(_folder_from_digits, hours))}
 
 
 def _folder_from_digits(digits: int) -> str:

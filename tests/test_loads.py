@@ -16,6 +16,7 @@ from saleslake.plans.loads import LoadCounts
 from saleslake.queries.common import new_table_name
 from saleslake.sources import id_index
 from saleslake.sources.lake import Lake
+from saleslake.sources.partitioned import append_to_folders
 from tests.support import at, data_files, sale, sales_frame, star, unreadable, upload, values
 
 FIRST_SALES = [upload(1, "09:30"), upload(2, "10:00"), upload(3, "10:20")]
@@ -28,8 +29,8 @@ def ids(lake: Lake) -> list[int]:
 class HalfWritingLake(Lake):
     """Commits only the afternoon, and then fails."""
 
-    def append(self, sales):
-        super().append(sales.where(F.hour("sold_at") >= 12))
+    def append(self, sales, hours=None):
+        super().append(sales.where(F.hour("sold_at") >= 12), hours)
         raise ConnectionError
 
 
@@ -169,6 +170,21 @@ def test_the_index_survives_a_crash_between_the_sales_and_their_ids(spark, lake,
     assert loads.incremental_load(star(spark, FIRST_SALES), lake).rows_known == 3
 
 
+def test_a_load_that_dies_while_writing_is_finished_from_its_own_hours(spark, lake, monkeypatch):
+    def write_half(rows, *place):
+        append_to_folders(rows.where("hour = 11"), *place)
+        raise ConnectionError
+
+    loads.historical_load(star(spark, FIRST_SALES), lake)
+    source = star(spark, [*FIRST_SALES, upload(4, "11:00"), upload(5, "12:00")])
+    with unreadable(lake.root.uri):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr("saleslake.sources.lake.append_to_folders", write_half)
+            loads.incremental_load(source, lake)
+        assert loads.incremental_load(source, lake) == LoadCounts(5, 0, 0, 4, 0, 1)
+    assert ids(lake) == [1, 2, 3, 4, 5]
+
+
 def test_an_append_that_died_before_naming_its_hours_has_the_index_rebuilt(spark, lake, tmp_path):
     loads.historical_load(star(spark, FIRST_SALES), lake)
     lake.append(sales_frame(spark, [sale(4, "01:00")]))
