@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.cleaning import clean_sales
-from saleslake.operators.dedup import first_per_key, id_span, with_ids_of
+from saleslake.operators.dedup import first_per_key, with_ids_of
 from saleslake.operators.star import UPLOAD_ORDER, Star
 from saleslake.schema import HOUR_COLUMNS, SALES_SCHEMA
 from saleslake.sources.catalog import register_lake
-from saleslake.sources.lake import Lake, with_hour_columns
+from saleslake.sources.id_index import IdIndex, LakeIds, id_extent
+from saleslake.sources.lake import Lake, sale_hour, with_hour_columns
 from saleslake.sources.partitioned import grouped_by_folder
 from saleslake.sources.rewrites import complete_interrupted, replace_files
 from saleslake.sources.scratch import Scratch
@@ -26,13 +27,15 @@ def repair_lake(source: Star, lake: Lake, table: str | None = None) -> int:
     """Replace each stale transaction by its first loadable upload. Returns how many there were.
 
     A transaction is stale if it has loadable uploads and none agrees with any of its stored rows.
-    No id is added or removed, and a corrected time moves the sale to its hour. Only the folders
-    that lose a row are rewritten. Repeating a repair, finished or interrupted, is safe.
+    No id is added or removed, and a corrected time moves the sale to its hour. Only the hours in
+    which the lake's index has the uploads' ids are read, and only those that lose a row are
+    rewritten. Repeating a repair, finished or interrupted, is safe.
     """
     complete_interrupted(lake)
+    index = LakeIds(lake).index
     with Scratch(lake.spark) as scratch:
-        uploads, found = scratch.materialize_measured(source.loadable(), span=id_span())
-        stored = scratch.materialize(_stored_versions(lake, uploads, found["span"]))
+        uploads, extent = scratch.materialize_measured(source.loadable(), **id_extent())
+        stored = scratch.materialize(_stored_versions(lake, index, uploads, extent))
         uploaded = clean_sales(uploads).select(_ID, F.struct(*_COMPARED).alias("version"))
         confirmed = stored.join(uploaded.distinct(), [_ID, "version"]).select(_ID).distinct()
         stale, found = scratch.materialize_measured(
@@ -43,6 +46,7 @@ def repair_lake(source: Star, lake: Lake, table: str | None = None) -> int:
         )
         if folders := sorted(found["folders"]):
             firsts = first_per_key(uploads.join(stale_ids, _ID, "left_semi"), [_ID], UPLOAD_ORDER)
+            index.add(firsts, hour=sale_hour())
             mended = with_hour_columns(clean_sales(source.with_uploads(firsts).joined()))
             others = lake.read_folders(folders).join(stale_ids, _ID, "left_anti")
             rows = others.unionByName(mended, allowMissingColumns=True)
@@ -54,9 +58,10 @@ def repair_lake(source: Star, lake: Lake, table: str | None = None) -> int:
     return counted["ids"]
 
 
-def _stored_versions(lake: Lake, uploads: DataFrame, span: int | None) -> DataFrame:
+def _stored_versions(lake: Lake, index: IdIndex, uploads: DataFrame, extent: dict) -> DataFrame:
     """The different `version`s that the lake has of the uploads' ids, and the `folder` of each."""
     key = F.substring_index("_metadata.file_path", "/", -len(HOUR_COLUMNS) - 1)
     folder = F.substring_index(key, "/", len(HOUR_COLUMNS)).alias("folder")
-    versions = lake.read(SALES_SCHEMA).select(_ID, F.struct(*_COMPARED).alias("version"), folder)
-    return with_ids_of(versions, uploads, span).distinct()
+    sales = lake.read_folders(lake.folders_of(index.hours_of(uploads, extent)), SALES_SCHEMA)
+    versions = sales.select(_ID, F.struct(*_COMPARED).alias("version"), folder)
+    return with_ids_of(versions, uploads, extent["id_span"]).distinct()

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.dedup import id_span, without_known_ids
+from saleslake.operators.dedup import id_span, with_ids_of, without_known_ids
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources.journal import new_step_name
-from saleslake.sources.lake import Lake
+from saleslake.sources.lake import Lake, folder_hour, sale_hour
 from saleslake.sources.location import Location
 from saleslake.sources.partitioned import append_to_folders, grouped_by_folder
 
@@ -17,7 +17,7 @@ _FOLDERS = 4096
 # Every batch adds a file to the folders that it touches. This many small ones are merged.
 MAX_SMALL_FILES = 32
 _SMALL_FILE_BYTES = 8 << 20
-_ENTRIES = "transaction_id bigint, batch_no bigint"
+_ENTRIES = "transaction_id bigint, batch_no bigint, hour bigint"
 
 
 def _id_range() -> Column:
@@ -26,12 +26,12 @@ def _id_range() -> Column:
 
 
 def id_extent() -> dict[str, Column]:
-    """Aggregates that tell `IdIndex.unknown` where a batch's ids lie."""
+    """Aggregates that tell an `IdIndex` where a batch's ids lie."""
     return {"id_ranges": F.collect_set(_id_range()), "id_span": id_span()}
 
 
 class IdIndex:
-    """Sorted transaction ids in folders by range, with the batch that brought each."""
+    """Sorted transaction ids in folders by range, with the batch that brought each and its hour."""
 
     def __init__(self, root: Location) -> None:
         self._root = root
@@ -40,21 +40,31 @@ class IdIndex:
         """Whether nothing was ever entered."""
         return not self._root.glob("id_range=*")
 
-    def add(self, rows: DataFrame, batch_no: int = 0) -> None:
-        """Enter the rows' ids. Entering one twice does no harm."""
-        ids = rows.select(F.col("transaction_id").cast("bigint")).dropna()
-        self._write(ids.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    def add(self, rows: DataFrame, batch_no: int = 0, hour: Column | None = None) -> None:
+        """Enter the rows' ids, with their `hour` if it will be asked for. Repeats do no harm."""
+        fields = {"transaction_id": F.col("transaction_id"), "batch_no": batch_no, "hour": hour}
+        entry = [F.lit(value).cast("bigint").alias(name) for name, value in fields.items()]
+        self._write(rows.select(entry).dropna(subset="transaction_id"))
 
     def unknown(self, batch: DataFrame, extent: dict, before_batch: int | None = None) -> DataFrame:
         """The rows whose id was not entered, or not before a batch, given their `id_extent`."""
-        folders = (self._root / f"id_range={number}" for number in extent["id_ranges"])
-        folders = [folder for folder in folders if folder.exists()]
-        self._merge_files(list(filter(_is_crowded, folders)))
-        entries = self._read(folders)
+        entries = self._entries_near(extent)
         if before_batch is not None:
             entries = entries.where(F.col("batch_no") < before_batch)
         return without_known_ids(batch, entries, extent["id_span"])
 
+    def hours_of(self, batch: DataFrame, extent: dict) -> list[int]:
+        """Every hour under which one of the rows' ids was entered, given their `id_extent`."""
+        entries = with_ids_of(self._entries_near(extent), batch, extent["id_span"])
+        hour = F.coalesce("hour", F.raise_error("The index has ids without an hour; reindex"))
+        return entries.agg(F.collect_set(hour)).first()[0]
+
+    def _entries_near(self, extent: dict) -> DataFrame:
+        folders = (self._root / f"id_range={number}" for number in extent["id_ranges"])
+        folders = [folder for folder in folders if folder.exists()]
+        self._merge_files(list(filter(_is_crowded, folders)))
+        return self._read(folders)
+
     def _merge_files(self, folders: list[Location]) -> None:
         """Enter the folders' ids again before setting their old files aside, so none is missed."""
         small_files = [(folder, name) for folder in folders for name in folder.children()]
@@ -85,7 +95,7 @@ class LakeIds:
     Every append leaves a note in the lake's `arrivals` before it writes. A load names its folders
     there at once, and a plain append when it is done. Those are read for their ids. If a note has
     no folders, because its writer died, the index is built anew. Rewrites change no id and need no
-    note.
+    note, but one that moves a sale to another hour enters it there first.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -106,13 +116,13 @@ class LakeIds:
     def append(self, sales: DataFrame, ids: DataFrame, hours: list[int]) -> int:
         """Append sales to the lake, and enter their ids from rows that are cheaper to read."""
         written = self._lake.append(sales, hours)
-        self.index.add(ids)
+        self.index.add(ids, hour=sale_hour())
         self._close_notes()
         return written
 
     def _enter(self, folders: list[str]) -> None:
         if folders:
-            self.index.add(self._lake.read_folders(folders, SALES_SCHEMA))
+            self.index.add(self._lake.read_folders(folders, SALES_SCHEMA), hour=folder_hour())
 
     def _close_notes(self) -> None:
         for note in self._lake.arrivals.unfinished():

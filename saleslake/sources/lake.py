@@ -50,10 +50,19 @@ def with_hour_columns(sales: DataFrame) -> DataFrame:
     return sales.withColumns(hour_parts(sold_at))
 
 
+def sale_hour() -> Column:
+    """The hour of a sale as the number YYYYMMDDHH, which is cheaper to keep than a folder name."""
+    return _hour_digits(*hour_parts(F.col("sold_at").try_cast("timestamp_ntz")).values())
+
+
+def folder_hour() -> Column:
+    """Like `sale_hour`, for the folder in which a stored row lies."""
+    return _hour_digits(*map(F.col, HOUR_COLUMNS))
+
+
 def hours_touched() -> Column:
-    """Aggregate: the sales' hours as numbers YYYYMMDDHH, which are cheaper to gather than names."""
-    year, month, day, hour = hour_parts(F.col("sold_at").try_cast("timestamp_ntz")).values()
-    return F.collect_set(((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour)
+    """Aggregate: the different values of `sale_hour`."""
+    return F.collect_set(sale_hour())
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -189,6 +198,20 @@ class Lake:
 
         return list(filter(_HOUR_FOLDER.fullmatch, below("", 1)))
 
+    def folders_of(self, hours: list[int]) -> list[str]:
+        """The folders, padded or not, of some `sale_hour`s. Only their parents are listed."""
+        folders = [""]
+        for depth, level in enumerate(HOUR_COLUMNS, 1):
+            wanted = {_numbers_from_digits(hour)[:depth] for hour in hours}
+            below = (
+                f"{parent}/{name}".lstrip("/")
+                for parent in folders
+                for name in (self.root / parent).children()
+                if re.fullmatch(f"{level}=-?[0-9]+", name)
+            )
+            folders = [folder for folder in below if folder_numbers(folder) in wanted]
+        return folders
+
     def _check_adopted(self, filled_folder: str | None) -> None:
         """Refuse another loader's lake, which would read as null times or as no sales at all."""
         in_day_folders = self.root.glob("year=*/month=*/day=*/*.parquet")
@@ -207,9 +230,16 @@ def _arrival(hours: list[int]) -> dict[str, list[str]]:
     return {"folders": list(map(_folder_from_digits, hours))}
 
 
+def _hour_digits(year: Column, month: Column, day: Column, hour: Column) -> Column:
+    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
+
+
+def _numbers_from_digits(digits: int) -> tuple[int, ...]:
+    return digits // 10**6, digits // 10**4 % 100, digits // 100 % 100, digits % 100
+
+
 def _folder_from_digits(digits: int) -> str:
-    numbers = digits // 10**6, digits // 10**4 % 100, digits // 100 % 100, digits % 100
-    return "/".join(map("{}={}".format, HOUR_COLUMNS, numbers))
+    return "/".join(map("{}={}".format, HOUR_COLUMNS, _numbers_from_digits(digits)))
 
 
 def _holds_data(folder: Location) -> bool:

@@ -15,6 +15,7 @@ from saleslake.plans.summaries import DailySummary
 from saleslake.queries.common import new_table_name
 from saleslake.sources import rewrites, stored_tables
 from saleslake.sources.catalog import register_lake
+from saleslake.sources.id_index import reindex
 from saleslake.sources.stored_tables import VersionedTable
 from tests.support import (
     at,
@@ -204,3 +205,15 @@ def test_an_interrupted_upsert_is_completed(spark, tmp_path, monkeypatch, next_b
         summary.add("b", one_sale)
     summary.add(next_batch, one_sale)
     assert values(summary.read(), "transactions") == [transactions]
+
+
+def test_a_repair_reads_only_the_hours_of_its_ids_and_follows_a_moved_sale(spark, lake):
+    stored = [sale(1, "2025-01-01 10:00"), sale(2, "09:00"), sale(2, "12:00"), sale(3, "13:00")]
+    lake.append(sales_frame(spark, stored))
+    day = Path(lake.root.uri, "year=2026/month=3/day=1")
+    (day / "hour=9").rename(day / "hour=09")
+    reindex(lake)
+    with unreadable(Path(lake.root.uri, "year=2025")), unreadable(day / "hour=13"):
+        for time in ("15:00", "16:00"):
+            assert repair_lake(star(spark, [upload(2, time)]), lake) == 1
+    assert values(lake.read(), "transaction_id", "hour") == [(1, 10), (2, 16), (3, 13)]
