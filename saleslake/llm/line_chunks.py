@@ -1,11 +1,13 @@
 """Remove runs of lines that the corpus repeats, cut at boundaries that their content chooses.
 
-A rolling hash over the last few line hashes ends a chunk wherever it is divisible by the average
-chunk length. A boundary depends on those lines alone, so a shared passage falls into the same
-chunks wherever it stands. Only fingerprints are shuffled to find the chunks that may repeat; the
-bytes of those are then compared, and the first of each stays.
+A rolling hash over the last few line hashes offers a boundary wherever it is divisible by
+`average_lines`. It is taken unless it leaves too short a chunk, so a shared passage falls into the
+same chunks between the first and the last boundary that its copies have in common. Only
+fingerprints are shuffled to find the chunks that may repeat; the bytes of those are then compared,
+and the first of each stays.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +22,7 @@ from saleslake.sources.scratch import Scratch, materialize
 
 @dataclass(frozen=True)
 class Chunking:
-    """How lines are cut into chunks. Only chunks with `min_lines` non-blank lines can go."""
+    """How lines are cut into chunks. Every chunk has at least `min_lines` non-blank lines."""
 
     window_lines: int = 2
     average_lines: int = 3
@@ -29,37 +31,36 @@ class Chunking:
 
 
 def line_chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The multi-line chunks of keyed texts: `first` line from 0, `length` and `fingerprint`."""
+    """The multi-line chunks of keyed texts: `first` line from 0, `length` and `fingerprint`.
+
+    They cover every line of a text. Only a text that is shorter than one chunk has none.
+    """
     lines, hashes, ends = F.col("lines"), F.col("hashes"), F.col("ends")
 
-    def ends_chunk(count: Column) -> Column:
+    def may_end_chunk(count: Column) -> Column:
         # A cyclic polynomial: each line's hash is rotated by its distance from the boundary.
         window = (
             _rotated(F.coalesce(F.get(hashes, count - 1 - back), F.lit(0)), back)
             for back in range(chunking.window_lines)
         )
         rolling = reduce(lambda a, b: a.bitwiseXOR(b), window)
-        return (F.pmod(rolling, F.lit(chunking.average_lines)) == 0) | (count == F.size(hashes))
+        return F.pmod(rolling, F.lit(chunking.average_lines)) == 0
 
     def chunk(end: Column, index: Column) -> Column:
         first = F.coalesce(F.get(ends, index - 1), F.lit(0))
         digest = F.xxhash64(F.slice(hashes, first + 1, end - first))
-        filled = F.filter(F.slice(lines, first + 1, end - first), lambda line: line.rlike(r"\S"))
         return F.struct(
             first.alias("first"),
             (end - first).alias("length"),
             F.shiftrightunsigned(digest, 64 - chunking.fingerprint_bits).alias("fingerprint"),
-            F.size(filled).alias("filled"),
         )
 
-    line_counts = F.sequence(F.lit(1), F.size(lines))
     return (
         _with_lines(texts)
+        .where(F.size(F.filter(lines, _is_filled)) >= chunking.min_lines)
         .withColumn("hashes", computed_once(F.transform(lines, lambda line: F.xxhash64(line))))
-        .withColumn("ends", computed_once(F.filter(line_counts, ends_chunk)))
+        .withColumn("ends", computed_once(_chunk_ends(lines, may_end_chunk, chunking.min_lines)))
         .select(*KEY, F.inline(F.transform(ends, chunk)))
-        .where(F.col("filled") >= chunking.min_lines)
-        .drop("filled")
     )
 
 
@@ -102,6 +103,27 @@ def _with_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", computed_once(F.split("text", "\n")))
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _chunk_ends(lines: Column, may_end: Callable[[Column], Column], min_lines: int) -> Column:
+    """The line counts at which chunks end, with `min_lines` non-blank lines in every chunk.
+
+    A text is outlined as an x per non-blank line and a number per offered end, as in "x1,xx3,x".
+    A pattern walks that in linear time, where a fold would copy its list of ends at every step.
+    """
+
+    def mark(line: Column, index: Column) -> Column:
+        end = F.concat((index + 1).cast("string"), F.lit(","))
+        return F.concat_ws("", F.when(_is_filled(line), "x"), F.when(may_end(index + 1), end))
+
+    outline = F.array_join(F.transform(lines, mark), "")
+    enough = f"(?:[^x]*+x){{{min_lines}}}"
+    ends = F.regexp_extract_all(outline, F.lit(rf"\G{enough}\D*+(\d++)(?={enough})"))
+    return F.array_union(ends.cast("array<int>"), F.array(F.size(lines)))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 

@@ -13,6 +13,10 @@ from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashing_co
 SPARK_HASH_SEED = 42
 
 
+def is_long_enough(chunk: list[str], chunking: Chunking) -> bool:
+    return sum(bool(line.strip()) for line in chunk) >= chunking.min_lines
+
+
 def chunks_of(text: str, chunking: Chunking) -> list[list[str]]:
     chunks, hashes = [[]], deque(maxlen=chunking.window_lines)
     for line in text.split("\n"):
@@ -21,8 +25,11 @@ def chunks_of(text: str, chunking: Chunking) -> list[list[str]]:
         rolling = 0
         for back, value in enumerate(hashes):
             rolling ^= (value << back | value >> 64 - back) % 2**64
-        if (rolling - (rolling >> 63 << 64)) % chunking.average_lines == 0:
+        is_divisible = (rolling - (rolling >> 63 << 64)) % chunking.average_lines == 0
+        if is_divisible and is_long_enough(chunks[-1], chunking):
             chunks.append([])
+    if len(chunks) > 1 and not is_long_enough(chunks[-1], chunking):
+        chunks[-2:] = [chunks[-2] + chunks[-1]]
     return [chunk for chunk in chunks if chunk]
 
 
@@ -63,6 +70,26 @@ def test_later_copies_of_chunks_go(spark, chunking):
     assert by_id(result.collect()) == expected
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 4, 3)], ids=["default", "longer"])
+def test_a_later_exact_copy_loses_all_its_lines(spark, chunking):
+    texts = [
+        gap.join(prose((length, gap, ending, line), 5) for line in range(length)) + ending
+        for length in range(chunking.min_lines, 12)
+        for gap in ("\n", "\n\n \n")
+        for ending in ("", "\n\n")
+    ]
+    rows = list(enumerate(texts * 2))
+    result = by_id(remove_repeated_chunks(documents(spark, rows), chunking).collect())
+    assert [row[1] for row in result] == texts + [""] * len(texts)
+    assert all(removed == lines for _, _, lines, removed, _ in result[len(texts) :])
+
+
+def test_a_single_repeated_line_stays(spark):
+    rows = list(enumerate(["a heading", "\na heading\n \n"] * 2))
+    result = by_id(remove_repeated_chunks(documents(spark, rows)).collect())
+    assert [row[:2] for row in result] == rows
+
+
 def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
     passage = [prose(line, 5) for line in range(60)]
     rows = [(no, "\n".join([*(f"own {no} {k}" for k in range(no)), *passage])) for no in range(6)]
