@@ -1,13 +1,13 @@
 """Find benchmark items in training documents, also where they were edited.
 
 1. The benchmark's words are counted over the whole corpus, which tells how surprising each of its
-   n-grams is. The rare ones become seeds.
+   n-grams is. The rare ones become seeds, and so does the rarest in every few words of an item.
 2. Documents are joined to the seeds. A bit table of fixed size spares nearly all of their n-grams
    the shuffle, and the join removes its false alarms, so the benchmark may be of any size.
 3. Each hit says where the item would lie. That passage is aligned with it by Smith-Waterman.
 
-Rarity is judged by words and not by n-gram counts, so an item stays findable however often it
-has leaked.
+A passage that many documents share makes its own words common. Seeds are therefore spread over the
+whole item, so that an excerpt stays findable however often it has leaked.
 """
 
 from collections.abc import Iterator
@@ -43,8 +43,9 @@ class Matching:
 
     An n-gram of `seed_words` is a seed if its words have `rare_bits` of surprisal together, unless
     it occurs `template_uses` times in the benchmark, as an instruction above every question does.
-    The rarer half of each item is always seeded. An alignment must be worth `min_share` of the
-    item's words, but no fewer than `min_words` or all of a shorter item; `enough_words` suffice.
+    The rarer half of each item is always seeded, and so is the rarest n-gram that is no template in
+    every `stretch_words` of it. An alignment must be worth `min_share` of the item's words, but no
+    fewer than `min_words` or all of a shorter item; `enough_words` suffice.
     """
 
     seed_words: int = 3
@@ -54,6 +55,11 @@ class Matching:
     min_words: int = 8
     enough_words: int = 13
 
+    @property
+    def stretch_words(self) -> int:
+        """How many words in a row even the shortest leak keeps if an edit splits it in two."""
+        return max(min(self.min_words, self.enough_words) // 2 + 1, self.seed_words)
+
     def needed_score(self, item_words: int) -> float:
         """The least Smith-Waterman score at which an item of this length has leaked."""
         words = max(self.min_share * item_words, min(self.min_words, item_words))
@@ -157,10 +163,20 @@ def _rare_seeds(
     grams = join_back(placed, counts, ["word"], "left").withColumn("bits", bits)
     uses = placed.groupBy("gram").agg((F.count("*") >= matching.template_uses).alias("template"))
     is_rare = (F.col("bits") >= matching.rare_bits) & ~F.col("template")
+
+    # Each whole stretch notes its rarest n-gram on its first row, where that n-gram looks it up.
+    reach = matching.stretch_words - matching.seed_words
+    ahead = item.orderBy("place").rowsBetween(0, reach)
+    behind = item.orderBy("place").rowsBetween(-reach, 0)
+    candidate = F.when(~F.col("template"), F.struct("bits", "place"))
+    rarest = F.when(F.count("*").over(ahead) > reach, F.max(candidate).over(ahead)["place"])
+    is_rarest = F.array_contains(F.collect_list("rarest").over(behind), F.col("place"))
     return (
         join_back(grams, uses, ["gram"])
+        .withColumn("rarest", rarest)
+        .withColumn("is_rarest", is_rarest)
         .withColumn("rarer_share", F.percent_rank().over(item.orderBy("template", F.desc("bits"))))
-        .where(is_rare | (F.col("rarer_share") <= 0.5))
+        .where(is_rare | F.col("is_rarest") | (F.col("rarer_share") <= 0.5))
         .select("gram", "item", "place")
     )
 

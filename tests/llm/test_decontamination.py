@@ -59,6 +59,20 @@ def test_an_item_in_a_third_of_the_corpus_is_still_found(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("item_words", "start", "length", "edits"),
+    [(40, 0, 13, []), (60, 40, 20, []), (16, 4, 8, []), (40, 10, 16, [5, 10])],
+    ids=["first words", "last words", "half of a short item", "edited twice"],
+)
+def test_an_excerpt_in_a_third_of_the_corpus_is_found(spark, item_words, start, length, edits):
+    item = prose("excerpted", item_words)
+    excerpt = edited(" ".join(item.split()[start : start + length]), edits)
+    rows = [(no, f"{prose(no, 30, 'south')} {'' if no % 3 else excerpt}") for no in range(300)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [*ITEMS, (99, item)]))
+    score = (2 * length - 3 * len(edits)) / (2 * item_words)
+    assert sorted(leaks.collect()) == [(no, 99, score) for no in range(0, 300, 3)]
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = prose("instruction", 15, "east")
     items = benchmark(spark, [(no, f"{instruction} {text}") for no, text in ITEMS])
