@@ -1,5 +1,7 @@
 """Trace the trucks' names and details, of which the source keeps only the current values."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,20 @@ from saleslake.sources.scratch import materialize
 
 TRACKED = ("truck_name", "fsa_rating", "has_card_reader")
 
+# Sorting this many sales takes a few hundred megabytes.
+SLICE_ROWS = 1_000_000
+
 
-def attribute_history(sales: DataFrame) -> DataFrame:
+def attribute_history(sales: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One numbered `version` per unbroken run of a truck's sales with equal TRACKED values.
 
     A window per truck would sort all sales of the busiest truck in one task. Instead the sales
-    are cut into slices of even size, runs are found inside each slice, and one summary row per
-    truck and slice tells how the runs continue across the cuts.
+    are cut into even slices of up to about `slice_rows`, runs are found inside each slice, and
+    one summary row per truck and slice tells how the runs continue across the cuts.
     """
-    pieces = materialize(_runs_inside_slices(sales))
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(sales.count() / slice_rows))
+    pieces = materialize(_runs_inside_slices(sales, slices))
     timeline = Window.partitionBy("truck_id").orderBy("slice")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(timeline)).cast("int")
     offsets = (
@@ -75,7 +82,7 @@ def identity_groups(sales: DataFrame, trucks: DataFrame) -> DataFrame:
     return join_back(members, sizes, ["group_id"]).select("truck_id", *sizes.columns)
 
 
-def _runs_inside_slices(sales: DataFrame) -> DataFrame:
+def _runs_inside_slices(sales: DataFrame, slices: int) -> DataFrame:
     order = ["sold_at", "transaction_id", *map(F.asc_nulls_last, TRACKED)]
     in_slice = Window.partitionBy("truck_id", "slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,8 +91,10 @@ def _runs_inside_slices(sales: DataFrame) -> DataFrame:
         # Exact copies sort alike; the split that each came from lets a cut fall between them.
         sales.select("truck_id", "sold_at", "transaction_id", *TRACKED)
         .withColumn("split", F.spark_partition_id())
-        .repartitionByRange("truck_id", *order, "split")
+        .repartitionByRange(slices, "truck_id", *order, "split")
         .withColumns({"slice": F.spark_partition_id(), "values": F.struct(*TRACKED)})
+        # One task per slice. The window's own shuffle would pack them into a fixed number of tasks.
+        .repartitionById(slices, "slice")
         .withColumn("changed", changed)
         .withColumn("run", F.count_if("changed").over(so_far))
         .groupBy("truck_id", "slice", "run", "values")

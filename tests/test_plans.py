@@ -1,6 +1,7 @@
 """The shape of the plans: what reaches the scans, and that a hot key is not left to one task."""
 
 import re
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -134,6 +135,33 @@ def test_one_run_of_copies_is_one_version_across_slices(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [30_000, 90_000])
+def test_a_history_task_sorts_one_slice_however_many_sales_there_are(spark, monkeypatch, size):
+    sales = spark.range(size, numPartitions=8).selectExpr(
+        "1L AS truck_id",
+        "TIMESTAMP_NTZ '2026-03-01 10:00:00' + INTERVAL 1 HOUR * (id DIV 10000) AS sold_at",
+        "id AS transaction_id",
+        "'Alpha' AS truck_name",
+        "int(id DIV 10000 % 2) AS fsa_rating",
+        "true AS has_card_reader",
+    )
+    sorted_by_task, write_table = [], scratch.write_table
+
+    def recording(runs: DataFrame, path: str) -> DataFrame:
+        tasks = runs.withColumn("task", F.spark_partition_id()).groupBy("task").sum("rows")
+        sorted_by_task.extend(rows for _, rows in tasks.collect())
+        return write_table(runs, path)
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    history = identity.attribute_history(sales, slice_rows=2_000)
+    assert sum(sorted_by_task) == size and max(sorted_by_task) < 3_000
+    starts = [at(f"{10 + no}:00") for no in range(size // 10_000)]
+    assert sorted(history.collect()) == [
+        (1, no + 1, "Alpha", no % 2, True, start, end, 10_000)
+        for no, (start, end) in enumerate(pairwise([*starts, None]))
+    ]
+
+
 def test_only_an_input_of_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
