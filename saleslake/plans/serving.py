serve_dashboard: summarize the snapshot once per request

Symptom: Each dashboard request aggregated the whole snapshot three times, for the headline, the truck figures and the charts.
Evidence: On 4.4 million sales, three requests made 9 passes over the snapshot, and the three branches also raced to fill its cache, rereading at least 1.3 million rows.
Fix: Cache the request's small summary in place of the last one and build all figures from it. The summary is now a plain groupBy, because Spark found the cached grouping sets only for the first branch.
Effect: at 1 GB of input CPU 1345 -> 1131 s, shuffle 5.08 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 28.56 -> 8.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6706 -> 5306 s, shuffle 32.67 -> 30.10 GB, spill 5.87 -> 5.26 GB, read 118.33 -> 45.52 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1341 -> 1091 s, shuffle 4.93 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 8.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.times import ALL_TIME, TimeRange, hour_from_parts, hour_parts
 from saleslake.reports.dashboard import datasets_of, sales_cells, summarize_cells
+from saleslake.session import EXECUTION_SETTINGS, session_settings
 from saleslake.sources.catalog import current_table
 from saleslake.sources.lake import batched_listing
 from saleslake.sources.snapshot import SNAPSHOT_SECONDS, SnapshotCache
 
+_CACHE_SETTINGS = {
+    **EXECUTION_SETTINGS,
+    # By default a cached result keeps all its shuffle partitions, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class Dashboard:
     """All figures of the dashboard for any period, reading the lake once per `lifetime` seconds.
@@ -32,23 +39,36 @@ class Dashboard:
     ) -> None:
         self._spark, self._table, self._whole_hours = spark, table, whole_hours
         self._cache = SnapshotCache(self._load, lifetime, clock)
+        self._summary: DataFrame | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self._release_summary()
         self._cache.release()
 
     def request(self, period: TimeRange = ALL_TIME) -> DataFrame:
         """Rows of (`dataset`, `label`, `series`, `value`), all from one snapshot.
 
-        A request stores nothing. Use its answer before a later one renews the snapshot.
+        A request reads the snapshot once and caches its summary in place of the last one. Use its
+        answer before a later one renews the snapshot.
         """
         if self._whole_hours and period != period.whole_hours():
             raise ValueError(f"This dashboard knows only whole hours, not {period}")
+        self._release_summary()
         with batched_listing(self._spark):
             cells = self._cache.current().rows
-        return datasets_of(summarize_cells(cells.where(period.holds(F.col("sold_at")))))
+        with session_settings(self._spark, _CACHE_SETTINGS):
+            self._summary = summarize_cells(cells.where(period.holds(F.col("sold_at")))).persist()
+            # Fill the cache now, or each branch of the answer would start a job to fill it.
+            self._summary.write.save(format="noop", mode="append")
+        return datasets_of(self._summary)
+
+    def _release_summary(self) -> None:
+        if self._summary is not None:
+            self._summary.unpersist()
+        self._summary = None
 
     def _load(self) -> DataFrame:
         sales = current_table(self._spark, self._table)

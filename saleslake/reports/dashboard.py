@@ -140,9 +140,14 @@ def key_insights(sales: DataFrame) -> DataFrame:
 
 def _summary(rows: DataFrame, measures: list[Column]) -> DataFrame:
     timed = rows.withColumns({"sale_date": day_of("sold_at"), "hour": F.hour("sold_at")})
-    return timed.groupingSets([["truck_name"], _CHART_KEYS], "truck_name", *_CHART_KEYS).agg(
-        (F.grouping("truck_name") == 0).alias("by_truck"), *measures
-    )
+    # Not grouping sets: Spark finds their cached result only for the first branch of a union.
+    both_kinds = timed.withColumn("by_truck", F.explode(F.lit([True, False])))
+    by_truck = F.col("by_truck")
+    return both_kinds.groupBy(
+        F.when(by_truck, F.col("truck_name")).alias("truck_name"),
+        *(F.when(~by_truck, F.col(key)).alias(key) for key in _CHART_KEYS),
+        by_truck,
+    ).agg(*measures)
 
 
 def _measures() -> list[Column]:

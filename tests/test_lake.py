@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from saleslake.audits.storage import lake_partitions
 from saleslake.functions.times import TimeRange
+from saleslake.plans import serving
 from saleslake.plans.serving import Dashboard
 from saleslake.plans.summaries import refresh_dashboard
 from saleslake.queries.common import new_table_name
+from saleslake.reports.dashboard import dashboard_datasets, summarize_cells
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
 from saleslake.session import session_settings
 from saleslake.sources.catalog import crawl_lake, query_period, register_lake
@@ -198,6 +200,36 @@ def test_requests_share_one_scan_and_one_stored_table(spark, lake, whole_hours):
     assert len(shared_folder(spark).children()) == tables
 
 
+def test_a_request_reads_each_cell_of_the_snapshot_once(spark, lake, monkeypatch):
+    lake.append(sales_frame(spark, [sale(1, "09:10"), sale(2, "10:20")]))
+    register_lake(lake, table := new_table_name())
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean")("sold_at")
+    monkeypatch.setattr(
+        serving, "summarize_cells", lambda cells: summarize_cells(cells.where(counted))
+    )
+    with Dashboard(spark, table) as dashboard:
+        assert ("kpi", "total_transactions", "", 2) in dashboard.request().collect()
+    assert reads.value == 2
+
+
+def test_answers_on_odd_sales_outlast_later_requests_and_caches_do_not_pile_up(spark, lake):
+    blank = sale(None, "09:10", total=None, name=None, rating=None, by=None)
+    odd = [sale(2, "10:20", "-3", name=""), sale(3, "11:00", total=None, name="Bravo", rating=1)]
+    lake.append(sales_frame(spark, [sale(1), sale(1), blank, blank, *odd]))
+    register_lake(lake, table := new_table_name())
+    periods = [TimeRange(), TimeRange(since=at("12:00")), TimeRange(until=at("10:20"))]
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    others = set(cached())
+    with Dashboard(spark, table, clock=lambda: 0) as dashboard:
+        answers = [dashboard.request(period) for period in periods]
+        for period, answer in zip(periods, answers):
+            expected = dashboard_datasets(lake.read(period=period))
+            assert sorted(answer.collect()) == sorted(expected.collect())
+        assert len(set(cached()) - others) <= 2
+    assert set(cached()) <= others
+
+
 def test_an_hourly_snapshot_refuses_a_period_that_it_cannot_answer(spark):
     with pytest.raises(ValueError, match="only whole hours"):
         Dashboard(spark, "sales", whole_hours=True).request(TimeRange(until=at("09:30")))
