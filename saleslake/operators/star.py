@@ -45,6 +45,22 @@ class Star:
         known = [name for name in SALES_COLUMNS if name in rows.columns]
         return rows.select(*known, *(column(name) for name in rows.columns if name not in known))
 
+    def has_sales(self) -> bool:
+        """Whether `joined` has any row.
+
+        Once a dimension is too large to broadcast, the join shuffles all uploads before it yields
+        a row. One upload with known keys is proof enough, so it runs only if the first is orphaned.
+        """
+        dimensions = {"truck_id": self.trucks, "payment_method_id": self.payment_methods}
+        first = self.uploads.select(*dimensions).first()
+        if first is None:
+            return False
+        is_known = all(
+            dimension.select(key).where(F.col(key) == first[key]).collect()
+            for key, dimension in dimensions.items()
+        )
+        return is_known or not self.joined().isEmpty()
+
     def loadable(self) -> DataFrame:
         """The uploads that have an id, a time and a row in both dimensions, repeats included."""
         return (

@@ -47,13 +47,13 @@ class TransformReport:
 
 def sales_after(source: Star, mark: datetime | None) -> DataFrame:
     """The joined, uncleaned sales strictly after a mark; without a mark, all of them."""
-    return (source.where(F.col("sold_at") > time_literal(mark)) if mark else source).joined()
+    return _after(source, mark).joined()
 
 
 def extract_stage(source: Star, mark: datetime | None, output: str) -> int:
     """Replace the CSV at `output` with the sales after the mark, if there are any."""
     written = 0
-    if not sales_after(source, mark).isEmpty():
+    if _after(source, mark).has_sales():
         written = write_csv(sales_after(source.with_uploads(spread(source.uploads)), mark), output)
     log.info("Extracted %d rows after the mark %s", written, mark)
     return written
@@ -124,6 +124,10 @@ def staged_run(source: Star, mark: datetime | None, staging: str, lake: Lake) ->
     return StageCounts(rows_extracted, rows_cleaned, rows_appended)
 
 
+def _after(source: Star, mark: datetime | None) -> Star:
+    return source.where(F.col("sold_at") > time_literal(mark)) if mark else source
+
+
 def _faulty_files(records: DataFrame, headers: DataFrame, required: str | None = None) -> DataFrame:
     """The `file_name` of each file that cannot be cleaned, and the gravest `reason`."""
     faults = (

@@ -1,11 +1,13 @@
 """The stages that hand over through CSV. The broken files here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.plans import stages
 from saleslake.plans.compaction import compact_lake
 from saleslake.plans.stages import StageCounts
 from saleslake.schema import HOUR_COLUMNS, SALES_COLUMNS
+from saleslake.session import session_settings
 from saleslake.sources.csv_files import read_csv
 from saleslake.sources.csv_splitting import read_records
 from tests.support import at, star, upload, values
@@ -26,6 +28,28 @@ def test_without_new_rows_nothing_is_written(spark, lake, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_extract_reads_the_uploads_once_when_no_dimension_is_broadcast(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean")("transaction_id")
+    uploads = spark.range(800, numPartitions=8).selectExpr(
+        "id AS transaction_id", "id % 2 + 1 AS truck_id", "id DIV 400 + 1 AS payment_method_id"
+    )
+    source = star(spark, []).with_uploads(uploads.where(counted))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert stages.extract_stage(source, None, str(tmp_path / "extracted")) == 800
+    # Looking for a first upload opens one of the eight splits again.
+    assert 800 <= reads.value <= 900
+
+
+@pytest.mark.parametrize("keys", [{"truck": 9}, {"truck": None}, {"method": 9}, {"method": None}])
+def test_orphans_neither_hide_later_sales_nor_replace_the_last_extract(spark, tmp_path, keys):
+    orphan, output = upload(7, "12:00", **keys), str(tmp_path / "extracted")
+    assert stages.extract_stage(star(spark, [orphan, *UPLOADS]), at("10:00"), output) == 3
+    assert stages.extract_stage(star(spark, [orphan, *UPLOADS]), at("11:00"), output) == 0
+    assert stages.extract_stage(star(spark, []), None, output) == 0
+    assert values(read_csv(spark, output), "transaction_id") == [2, 2, None]
+
+
 def test_transform_cleans_each_file_by_its_own_header(spark, tmp_path):
     staged, output = tmp_path / "staged", str(tmp_path / "cleaned")
     staged.mkdir()
